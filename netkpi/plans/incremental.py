@@ -4,10 +4,11 @@ Layout under ``store``:
 
 * ``partials``: per-batch weekly counts, one row per (yearweek, city, technology) with the
   complaint count and the fourteen fault-type counts of that batch alone, partitioned by
-  ``yearweek`` and ``batch``. A run overwrites exactly its own batch's partitions, so running
-  a batch again replaces it with identical rows instead of adding to it.
-* ``report``: the report, partitioned by ``yearweek``. A run rewrites only the weeks its
-  batch touched; their counts are re-summed from the partials of every batch for those
+  ``batch``. A run overwrites exactly its own batch's partition, so running a batch again
+  replaces it with identical rows instead of adding to it. Partials are aggregates (at most
+  one row per key and batch), so re-reading them all for the touched weeks stays cheap.
+* ``report``: the report, partitioned by ``yearweek``. The first run writes every week and
+  then leaves a marker file; later runs rewrite only the weeks their batch touched; their counts are re-summed from the partials of every batch for those
   weeks, so late rows correct old weeks and all other weeks stay as they are.
 
 Everything is an aggregate per key, so a run reads the batch once plus a small slice of
@@ -23,12 +24,16 @@ from netkpi.config import DEFAULT_CONFIG, KEY, PIVOT_FAULT_COLUMNS, ReportConfig
 from netkpi.operators.complaints import weekly_complaints
 from netkpi.operators.outages import weekly_fault_pivot
 from netkpi.operators.spine import report_spine
-from netkpi.plans.report import assemble_report, sort_report
-from netkpi.plans.storage import committed
+from netkpi.plans.report import report_columns, sort_report
+from netkpi.plans.storage import path_exists, write_marker
 from netkpi.schemas import REPORT, REPORT_COLUMNS
 
 COUNT_COLUMNS = ("complaint_count", *PIVOT_FAULT_COLUMNS)
 
+# Marks a stored report whose first, complete write has finished; until it exists every run
+# writes all weeks.
+INITIALIZED_MARKER = "_INITIALIZED"
+
 
 def batch_counts(
     complaints: DataFrame, sites: DataFrame, outages: DataFrame, config: ReportConfig = DEFAULT_CONFIG
@@ -78,19 +83,28 @@ def refresh_report(
     """
     partials_path = f"{store}/partials"
     report_path = f"{store}/report"
-    counts = batch_counts(complaints, sites, outages, config).withColumn("batch", F.lit(batch_id))
-    _write_partitions(counts.select("batch", *KEY, *COUNT_COLUMNS), partials_path, "yearweek", "batch")
+    counts = batch_counts(complaints, sites, outages, config).select(
+        F.lit(batch_id).alias("batch"), *KEY, *COUNT_COLUMNS
+    )
+    _write_partitions(counts, partials_path, "batch")
 
-    partial_schema = counts.select("batch", *KEY, *COUNT_COLUMNS).schema
-    partials = spark.read.schema(partial_schema).parquet(partials_path)
+    partials = spark.read.schema(counts.schema).parquet(partials_path)
     spine = report_spine(availability, config)
-    first_run = not committed(spark, report_path)
-    if not first_run:
+    initialized = f"{report_path}/{INITIALIZED_MARKER}"
+    if path_exists(spark, initialized):
+        # The weeks this batch touched: a short list of partition keys, at most one per
+        # week of history. Weeks before the first report week hold no report rows.
         touched = partials.where(F.col("batch") == F.lit(batch_id)).select("yearweek").distinct()
-        partials = partials.join(touched, "yearweek", "left_semi")
-        spine = spine.join(touched, "yearweek", "left_semi")
+        weeks = sorted(
+            row["yearweek"]
+            for row in touched.collect()
+            if row["yearweek"] is not None and row["yearweek"] >= config.first_week
+        )
+        if not weeks:
+            return
+        partials = partials.where(F.col("yearweek").isin(*weeks))
+        spine = spine.where(F.col("yearweek").isin(*weeks))
     totals = partials.groupBy(*KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-    complaint_totals = totals.select(*KEY, "complaint_count")
-    fault_totals = totals.select(*KEY, *PIVOT_FAULT_COLUMNS)
-    rows = assemble_report(spine, complaint_totals, fault_totals)
+    rows = report_columns(spine.join(totals, list(KEY), "left")).select(*REPORT_COLUMNS)
     _write_partitions(rows, report_path, "yearweek")
+    write_marker(spark, initialized)

@@ -84,3 +84,9 @@ def latest_committed_version(spark: SparkSession, store: str) -> str | None:
         if committed(spark, path):
             return path
     return None
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (names starting with _ are ignored by readers)."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.create(hadoop_path, True).close()
