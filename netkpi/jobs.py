@@ -20,6 +20,7 @@ from netkpi.plans import report as Q
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice, store_report
 from netkpi.plans.sql_report import weekly_report_sql as report_from_sql
 from netkpi.plans.storage import workspace
+from netkpi.sources.records import wire_schema, write_records
 from netkpi.sources import tables as T
 
 
@@ -223,6 +224,13 @@ def report_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return stored_city_slice(spark, path, S.DEFAULT_CITY)
 
 
+def report_records_export(spark: SparkSession, base: str) -> DataFrame:
+    """The report written as JSON records under its wire names, as read back from the files."""
+    path = workspace(spark, "report_records")
+    write_records(_report(spark, base), path)
+    return spark.read.schema(wire_schema()).json(path)
+
+
 # Selections
 
 
@@ -324,6 +332,5 @@ def kpi_panels_all_cities(spark: SparkSession, base: str) -> DataFrame:
 def dashboard_first_load(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard's first view: default selection and its panels, from a stored report."""
     stored = snapshot_report(spark, _report(spark, base), workspace(spark, "dashboard_report"))
-    chosen = S.default_selection(stored)
-    return R.kpi_panels(stored.join(chosen, ["city", "technology"], "left_semi"))
+    return R.kpi_panels(S.default_slice(stored))
 

@@ -18,16 +18,7 @@ from pyspark.sql import functions as F
 from netkpi.config import DEFAULT_CONFIG, ReportConfig
 from netkpi.functions.labels import complaint_technology, network_indicator
 from netkpi.functions.weeks import yearweek_key
-
-
-def ntz(day: date) -> Column:
-    """Timestamp-without-zone literal at midnight of ``day``."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
-def in_period(ts: Column, start: date, end: date) -> Column:
-    """``start <= ts < end``; NULL timestamps fail. Written as a range so Parquet can skip data."""
-    return (ts >= ntz(start)) & (ts < ntz(end))
+from netkpi.operators.predicates import in_cities, in_period
 
 
 def classify_feedback(complaints: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -140,7 +131,7 @@ def weekly_complaints(
     per_site = _complaint_counts_by_site(
         complaints, config, with_class=False, counted_only=True, opened_from=opened_from
     )
-    report_sites = sites.where(F.col("city").isin(*config.cities)).select("site_id", "city")
+    report_sites = in_cities(sites, config.cities).select("site_id", "city")
     return (
         per_site.join(report_sites, "site_id", "inner")
         .groupBy("yearweek", "city", "technology")

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from netkpi.config import DEFAULT_CONFIG, KEY, ReportConfig
 from netkpi.functions.labels import fault_count_columns
 from netkpi.functions.weeks import yearweek_key
-from netkpi.operators.complaints import ntz
+from netkpi.operators.predicates import in_cities, in_technologies, ntz
 
 
 def listed_outages(outages: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Outages in a report city and a report generation, compared exactly; all columns."""
-    return outages.where(
-        F.col("city").isin(*config.cities) & F.col("technology").isin(*config.technologies)
-    )
+    return in_technologies(in_cities(outages, config.cities), config.technologies)
 
 
 def weekly_outages(outages: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -68,6 +66,26 @@ def weekly_fault_pivot(
     )
 
 
+def pivot_fault_counts(weekly_outage_counts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fourteen zero-filled fault-type columns per key from per-type weekly outage counts.
+
+    The two-step form of weekly_fault_pivot for callers that already hold the output of
+    weekly_outages: each column sums outage_count over the key's rows of that exact type;
+    a key with only other or NULL types gets a row of zeros.
+    """
+    return weekly_outage_counts.groupBy(*KEY).agg(
+        *[
+            F.coalesce(
+                F.sum(F.when(F.col("fault_type") == F.lit(label), F.col("outage_count")).otherwise(0)),
+                F.lit(0),
+            )
+            .cast("long")
+            .alias(column)
+            for column, label in config.fault_types
+        ]
+    )
+
+
 def outage_disposition(
     outages: DataFrame, spine_keys: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

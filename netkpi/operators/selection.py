@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, KEY, REPORT_FAULT_COLUMNS, ReportConfig
+from netkpi.operators.predicates import in_list
 
 DEFAULT_CITY = "Riyadh"
 DEFAULT_TECHS = ("4G", "5G")
@@ -20,9 +21,7 @@ DEFAULT_TECHS = ("4G", "5G")
 
 def report_slice(report: DataFrame, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS) -> DataFrame:
     """Report rows of one city (exact match) and the listed technologies; [] gives no rows."""
-    techs = list(techs)
-    in_techs = F.col("technology").isin(*techs) if techs else F.lit(False)
-    return report.where((F.col("city") == F.lit(city)) & in_techs)
+    return report.where((F.col("city") == F.lit(city)) & in_list(F.col("technology"), techs))
 
 
 def slice_fault_columns(slice_df: DataFrame, wanted: Sequence[str] = REPORT_FAULT_COLUMNS) -> DataFrame:
@@ -94,3 +93,12 @@ def default_selection(report: DataFrame, config: ReportConfig = DEFAULT_CONFIG)
         .otherwise(F.col("first_tech.technology"))
         .alias("technology"),
     )
+
+
+def default_slice(report: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report rows of the default selection; empty when the chosen pair matches no row.
+
+    The one-row selection is applied with a semi join, so the slice stays one lazy plan.
+    """
+    chosen = default_selection(report, config)
+    return report.join(chosen, ["city", "technology"], "left_semi").select(*report.columns)

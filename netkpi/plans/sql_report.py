@@ -37,6 +37,19 @@ def report_parameters(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, object
     }
 
 
+def run_sql(
+    spark: SparkSession, text: str, tables: dict[str, DataFrame], args: dict[str, object] | None = None
+) -> DataFrame:
+    """Evaluate ``text`` with ``tables`` exposed as temporary views and ``args`` bound.
+
+    Parameters are referenced as ``:name`` in the text and bound as literals, so values
+    never become part of the query text.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args or {})
+
+
 def weekly_report_sql(
     spark: SparkSession,
     complaints: DataFrame,
@@ -46,8 +59,10 @@ def weekly_report_sql(
     config: ReportConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The weekly report from the parameterised statement over the four inputs."""
-    complaints.createOrReplaceTempView("complaints")
-    sites.createOrReplaceTempView("sites")
-    outages.createOrReplaceTempView("outages")
-    availability.createOrReplaceTempView("availability")
-    return spark.sql(report_statement(), args=report_parameters(config))
+    tables = {
+        "complaints": complaints,
+        "sites": sites,
+        "outages": outages,
+        "availability": availability,
+    }
+    return run_sql(spark, report_statement(), tables, report_parameters(config))

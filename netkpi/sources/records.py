@@ -40,6 +40,12 @@ def _wire_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def wire_schema() -> T.StructType:
+    """Schema of exported records: wire names with the report's own types."""
+    types = {field.name: field.dataType for field in REPORT.fields}
+    return T.StructType([T.StructField(wire, types[name]) for name, wire in WIRE_NAMES])
+
+
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read JSON report records with a declared schema and map wire names to columns."""
     raw = spark.read.schema(_wire_schema()).option("mode", "FAILFAST").json(path)

@@ -26,7 +26,8 @@ from netkpi import schemas
 from netkpi.config import DEFAULT_CONFIG, KEY, ReportConfig
 from netkpi.functions.labels import complaint_technology, fault_count_columns, network_indicator
 from netkpi.functions.weeks import yearweek_key
-from netkpi.operators.complaints import in_period, is_network_complaint
+from netkpi.operators.complaints import is_network_complaint
+from netkpi.operators.predicates import in_cities, in_period
 from netkpi.operators.outages import listed_outages
 from netkpi.plans.incremental import refresh_report
 from netkpi.plans.storage import latest_committed_version, version_path
@@ -49,7 +50,7 @@ def streaming_weekly_complaints(
 
     The static roster is filtered to report cities and joined to each micro-batch.
     """
-    report_sites = sites.where(F.col("city").isin(*config.cities)).select("site_id", "city")
+    report_sites = in_cities(sites, config.cities).select("site_id", "city")
     rows = complaints.where(
         in_period(F.col("opened_at"), config.period_start, config.period_end)
     ).select(
