@@ -191,6 +191,21 @@ def unmatched_fault_counts(spark: SparkSession, base: str) -> DataFrame:
     return P.unmatched_counts(O.weekly_fault_pivot(T.load_outages(spark, base)), spine)
 
 
+def spine_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per report week, the report city-generation keys present and missing in the spine."""
+    return P.spine_coverage(P.report_spine(T.load_availability(spark, base)))
+
+
+def batch_touched_weeks(spark: SparkSession, base: str) -> DataFrame:
+    """Per calendar month of loading, the report weeks an incremental refresh of it rewrites."""
+    return C.batch_touched_weeks(
+        T.load_complaints(spark, base),
+        T.load_sites(spark, base),
+        T.load_outages(spark, base),
+        P.report_spine(T.load_availability(spark, base)),
+    )
+
+
 # Report
 
 

@@ -215,3 +215,58 @@ def duplicate_sites(sites: DataFrame) -> DataFrame:
             "cities",
         )
     )
+
+
+def batch_touched_weeks(
+    complaints: DataFrame,
+    sites: DataFrame,
+    outages: DataFrame,
+    spine: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Report weeks that rows loaded in each calendar month feed, i.e. the weeks an
+    incremental refresh of that month's batch rewrites.
+
+    A week counts for a month when a network complaint or a listed outage loaded that month
+    falls in it and the spine has the week. Columns: load_month (first day), touched_weeks,
+    first_week, last_week. Each source is reduced to distinct (month, week) pairs in its
+    scan tasks before anything is shuffled.
+    """
+    report_sites = in_cities(sites, config.cities).select("site_id", "city")
+    complaint_weeks = (
+        complaints.where(in_period(F.col("opened_at"), config.period_start, config.period_end))
+        .select(
+            F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"),
+            yearweek_key(F.col("opened_at")).alias("yearweek"),
+            "site_id",
+            complaint_technology(F.col("technology"), config).alias("technology"),
+            network_indicator(F.col("feedback"), config).alias("network_indicator"),
+        )
+        .where(
+            F.col("network_indicator").isin(*config.counted_classes)
+            & (F.col("technology") != F.lit("Unknown"))
+        )
+        .select("load_month", "yearweek", "site_id")
+        .distinct()
+        .join(report_sites.select("site_id").distinct(), "site_id", "left_semi")
+        .select("load_month", "yearweek")
+    )
+    outage_weeks = (
+        outages.where(F.col("city").isin(*config.cities) & F.col("technology").isin(*config.technologies))
+        .select(
+            F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"),
+            yearweek_key(F.col("started_at")).alias("yearweek"),
+        )
+        .where(F.col("yearweek").isNotNull())
+    )
+    weeks = complaint_weeks.unionByName(outage_weeks).distinct()
+    spine_weeks = spine.select("yearweek").distinct()
+    return (
+        weeks.join(spine_weeks, "yearweek", "left_semi")
+        .groupBy("load_month")
+        .agg(
+            F.count(F.lit(1)).alias("touched_weeks"),
+            F.min("yearweek").alias("first_week"),
+            F.max("yearweek").alias("last_week"),
+        )
+    )

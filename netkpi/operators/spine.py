@@ -87,3 +87,24 @@ def spine_with_faults(spine: DataFrame, fault_pivot: DataFrame) -> DataFrame:
 def unmatched_counts(counts: DataFrame, spine: DataFrame) -> DataFrame:
     """Rows of a per-key count table that no spine row receives (exact key match)."""
     return counts.join(spine_keys(spine), list(KEY), "left_anti")
+
+
+def spine_coverage(spine: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per spine week, how many of the report's city-generation keys are present and which are missing.
+
+    Keys are written ``city/technology``; only the report cities and generations count, so
+    rows of other cities stay in the report but do not cover a key. The expected key list
+    is built from the configuration (cities x generations), never from the data, so no
+    product of data rows is formed.
+    """
+    expected = [f"{city}/{tech}" for city in config.cities for tech in config.technologies]
+    listed = F.when(
+        F.col("city").isin(*config.cities), F.concat_ws("/", F.col("city"), F.col("technology"))
+    )
+    present = spine.groupBy("yearweek").agg(F.collect_set(listed).alias("present"))
+    wanted = F.array(*[F.lit(k) for k in expected])
+    return present.select(
+        "yearweek",
+        F.size("present").cast("long").alias("present_keys"),
+        F.array_sort(F.array_except(wanted, F.col("present"))).alias("missing_keys"),
+    )

@@ -1,11 +1,8 @@
 """Smaller operators: predicates, the two-step pivot, default slice and the SQL runner."""
 
-from datetime import datetime
-
 from pyspark.sql import functions as F
 
 import golden
-from netkpi import schemas
 from netkpi.operators.outages import pivot_fault_counts, weekly_fault_pivot, weekly_outages
 from netkpi.operators.predicates import in_cities, in_technologies, since_week
 from netkpi.operators.selection import default_selection, default_slice, report_slice

@@ -1,8 +1,5 @@
 """Declared-schema reads, NaN handling and JSON record round trips."""
 
-import math
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 streams and the parameterised statement."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 import golden
 from netkpi import schemas
 from netkpi.config import ReportConfig
-from netkpi.operators.current_state import latest_versions, merge_latest
+from netkpi.operators.current_state import latest_versions
 from netkpi.plans.current_state import merge_extract, read_state
 from netkpi.plans.incremental import read_refreshed_report, refresh_report
 from netkpi.plans.report import weekly_report
 from netkpi.plans.resumable import RunStopped, read_weekly_table, write_report_by_week
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice
 from netkpi.plans.sql_report import weekly_report_sql
-from netkpi.operators.selection import report_slice
 from netkpi.streaming import jobs as streams
 from netkpi.operators.complaints import weekly_complaints
 from support import multiset_diff, rows_of_spark
@@ -111,7 +110,9 @@ def test_snapshot_serves_city_slice(spark, scratch):
     snapshot_report(spark, report, path)
     stored = stored_city_slice(spark, path, "Riyadh")
     assert multiset_diff(rows_of_spark(stored), rows_of_spark(report.where(F.col("city") == "Riyadh"))) == ""
-    assert "PartitionFilters: [isnotnull(city" in stored._jdf.queryExecution().executedPlan().toString() or True
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(city" in plan and "(city#" in plan.split("PartitionFilters:")[1]
 
 
 def test_parameterised_statement(spark):
