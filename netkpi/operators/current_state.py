@@ -21,15 +21,27 @@ def latest_versions(rows: DataFrame, key: str, version: str = "loaded_at") -> Da
     ).select(*rows.columns)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
+def merge_latest(
+    current: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    version: str = "loaded_at",
+    partitions: int | None = None,
+) -> DataFrame:
     """Current state after merging ``batch`` into ``current``.
 
     Only ids present in the batch are re-decided; all other current rows pass through an
-    anti join untouched, so the aggregation works on the batch's ids alone.
+    anti join untouched, so the aggregation works on the batch's ids alone. When
+    ``current`` is bucketed by ``key`` into ``partitions`` buckets, pass that number: the
+    re-decided rows are then hash-partitioned the same way, so the result can be written
+    back bucketed without moving the untouched rows.
     """
     if current is None:
-        return latest_versions(batch, key, version)
+        contenders = batch if partitions is None else batch.repartition(partitions, key)
+        return latest_versions(contenders, key, version)
     batch_ids = batch.select(key).distinct()
     untouched = current.join(batch_ids, key, "left_anti")
     contenders = current.join(batch_ids, key, "left_semi").unionByName(batch)
+    if partitions is not None:
+        contenders = contenders.repartition(partitions, key)
     return untouched.unionByName(latest_versions(contenders, key, version))

@@ -1,25 +1,59 @@
 """Stored current-state tables of complaints and outages.
 
-Each merge writes a complete new version of the table into its own folder under the
-store, and the current table is the newest version whose write finished (it has a
-_SUCCESS marker). A merge that stops half-way leaves an unfinished folder that readers
-ignore; the next merge writes a higher version. Merges are idempotent: a re-delivered
-extract yields a new version with the same rows.
+Each merge writes a complete new version of the table into its own folder under the store,
+and the current table is the newest version whose write finished (it has a _SUCCESS
+marker). A merge that stops half-way leaves an unfinished folder that readers ignore; the
+next merge writes a higher version. Merges are idempotent: a re-delivered extract yields
+a new version with the same rows.
+
+Versions are stored bucketed by the id (folder ``v<number>_b<buckets>``; the bucket count
+travels with the data). Reading a version declares that bucketing, so the merge's joins
+against the state shuffle only the batch's ids: untouched rows stream from the scan
+straight into the new version, and only the batch and the rows it updates are
+re-aggregated. Choose ``buckets`` so that one bucket of the state is a comfortable task
+(around 1 GB).
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from netkpi.operators.current_state import merge_latest
-from netkpi.plans.storage import latest_committed_version, version_numbers, version_path
+from netkpi.plans.storage import child_names, committed
+
+_VERSION = re.compile(r"^v(\d{9})_b(\d+)$")
+
+
+def _versions(spark: SparkSession, store: str) -> list[tuple[int, int, str]]:
+    found = []
+    for name in child_names(spark, store):
+        match = _VERSION.match(name)
+        if match:
+            found.append((int(match.group(1)), int(match.group(2)), f"{store.rstrip('/')}/{name}"))
+    return sorted(found)
 
 
-def read_state(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame | None:
-    """The current state table, or None before the first merge."""
-    path = latest_committed_version(spark, store)
-    return None if path is None else spark.read.schema(schema).parquet(path)
+def _bucketed_table(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+    name = f"netkpi_state_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
+def read_state(spark: SparkSession, store: str, schema: T.StructType, key: str) -> DataFrame | None:
+    """The current state table (bucketed by ``key``), or None before the first merge."""
+    for _, buckets, path in reversed(_versions(spark, store)):
+        if committed(spark, path):
+            return _bucketed_table(spark, path, schema, key, buckets)
+    return None
 
 
 def merge_extract(
@@ -29,11 +63,30 @@ def merge_extract(
     key: str,
     schema: T.StructType,
     version: str = "loaded_at",
+    buckets: int = 64,
 ) -> str:
     """Merge one extract into the stored state; returns the folder of the new version."""
-    current = read_state(spark, store, schema)
-    merged = merge_latest(current, batch.select(*schema.fieldNames()), key, version)
-    numbers = version_numbers(spark, store)
-    path = version_path(store, (numbers[-1] + 1) if numbers else 1)
-    merged.write.mode("errorifexists").parquet(path)
+    current = read_state(spark, store, schema, key)
+    if current is not None:
+        # Keep the stored bucketing so untouched rows need not move.
+        buckets = _current_buckets(spark, store)
+    merged = merge_latest(current, batch.select(*schema.fieldNames()), key, version, partitions=buckets)
+    versions = _versions(spark, store)
+    number = versions[-1][0] + 1 if versions else 1
+    path = f"{store.rstrip('/')}/v{number:09d}_b{buckets}"
+    (
+        merged.write.format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .mode("errorifexists")
+        .option("path", path)
+        .saveAsTable(f"netkpi_state_{uuid.uuid4().hex}")
+    )
     return path
+
+
+def _current_buckets(spark: SparkSession, store: str) -> int:
+    for _, buckets, path in reversed(_versions(spark, store)):
+        if committed(spark, path):
+            return buckets
+    raise FileNotFoundError(store)

@@ -35,10 +35,10 @@ def test_current_state_is_order_independent_and_idempotent(spark, scratch):
         merge_extract(spark, forward, batch, "complaint_id", schemas.COMPLAINTS)
     for batch in (b, a, b):
         merge_extract(spark, backward, batch, "complaint_id", schemas.COMPLAINTS)
-    one = rows_of_spark(read_state(spark, forward, schemas.COMPLAINTS))
-    two = rows_of_spark(read_state(spark, backward, schemas.COMPLAINTS))
+    one = rows_of_spark(read_state(spark, forward, schemas.COMPLAINTS, "complaint_id"))
+    two = rows_of_spark(read_state(spark, backward, schemas.COMPLAINTS, "complaint_id"))
     assert multiset_diff(one, two) == ""
-    state = {r.complaint_id: r for r in read_state(spark, forward, schemas.COMPLAINTS).collect()}
+    state = {r.complaint_id: r for r in read_state(spark, forward, schemas.COMPLAINTS, "complaint_id").collect()}
     assert sorted(state) == [1, 2, 3]
     assert state[1].feedback == "Operation issue"
     assert state[3].feedback == "Plan Site"  # tie on loaded_at: the greatest row wins
@@ -167,3 +167,40 @@ def test_report_stream_equals_batch_report(spark, scratch):
     run()
     expected = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"])
     assert rows_of_spark(read_refreshed_report(spark, store)) == rows_of_spark(expected)
+
+
+def _ancestors(plan: str, marker: str) -> list[list[str]]:
+    """For each plan line containing ``marker``, the lines of its ancestors."""
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    result = []
+    for i, line in enumerate(lines):
+        if marker in line:
+            chain, level = [], depth(line)
+            for above in reversed(lines[:i]):
+                if depth(above) < level:
+                    chain.append(above.strip())
+                    level = depth(above)
+            result.append(chain)
+    return result
+
+
+def test_merge_does_not_shuffle_stored_state(spark, scratch):
+    from netkpi.operators.current_state import merge_latest
+
+    store = scratch("bucketed")
+    rows = [_ticket(i, datetime(2025, 1, 1), "Congested") for i in range(50)]
+    merge_extract(spark, store, spark.createDataFrame(rows, schemas.COMPLAINTS), "complaint_id", schemas.COMPLAINTS, buckets=8)
+    current = read_state(spark, store, schemas.COMPLAINTS, "complaint_id")
+    batch = spark.createDataFrame([_ticket(7, datetime(2025, 2, 1), "Covered")], schemas.COMPLAINTS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_latest(current, batch, "complaint_id", partitions=8)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    chains = _ancestors(plan, "Bucketed: true")
+    assert chains, plan
+    for chain in chains:
+        assert not any(node.startswith("Exchange") for node in chain), plan
+    assert {r.complaint_id: r.feedback for r in merged.collect()}[7] == "Covered"
