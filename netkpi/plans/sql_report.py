@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, ReportConfig
+from netkpi.functions.weeks import first_day_of_week_key
 
 
 def report_statement() -> str:
@@ -34,6 +35,7 @@ def report_parameters(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, object
         "operation": F.array(*[F.lit(v) for v in config.operation_feedback]),
         "lte_labels": F.array(*[F.lit(v) for v in lte]),
         "first_week": F.lit(config.first_week),
+        "first_day": f"{first_day_of_week_key(config.first_week).isoformat()} 00:00:00",
     }
 
 

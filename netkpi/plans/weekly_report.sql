@@ -5,6 +5,9 @@
 --   :optimization, :non_network, :operation   arrays of feedback labels per network class
 --   :lte_labels                 array of raw labels that mean 4G
 --   :first_week                 first report week key, compared as text
+--   :first_day                  first day whose week key is at least :first_week, as
+--                               'yyyy-MM-dd HH:mm:ss'; bounds the fact scans so that older
+--                               history is skipped (it cannot reach a report row)
 -- The week key is the calendar year and a Monday-based week 00-53 (week 01 is the first
 -- week with four or more days in the year).
 WITH complaint_rows AS (
@@ -30,6 +33,7 @@ WITH complaint_rows AS (
   FROM complaints c
   WHERE c.opened_at >= CAST(:period_start AS TIMESTAMP_NTZ)
     AND c.opened_at < CAST(:period_end AS TIMESTAMP_NTZ)
+    AND c.opened_at >= CAST(:first_day AS TIMESTAMP_NTZ)
 ),
 complaints_per_site AS (
   SELECT yearweek, site_id, technology, count(*) AS n
@@ -69,6 +73,7 @@ outage_pivot AS (
     count_if(o.fault_type = 'Software') AS software_faults
   FROM outages o
   WHERE array_contains(:cities, o.city) AND array_contains(:technologies, o.technology)
+    AND o.started_at >= CAST(:first_day AS TIMESTAMP_NTZ)
   GROUP BY 1, o.city, o.technology
 )
 SELECT
