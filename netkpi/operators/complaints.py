@@ -100,21 +100,19 @@ def _complaint_counts_by_site(
 ) -> DataFrame:
     """Partial counts per (yearweek, site_id, generation[, class]) of complaints in the period."""
     start = config.period_start if opened_from is None else max(config.period_start, opened_from)
-    rows = complaints.where(
-        in_period(F.col("opened_at"), start, config.period_end) & F.col("site_id").isNotNull()
-    ).select(
-        yearweek_key(F.col("opened_at")).alias("yearweek"),
-        "site_id",
-        complaint_technology(F.col("technology"), config).alias("technology"),
-        network_indicator(F.col("feedback"), config).alias("network_indicator"),
-    )
+    indicator = network_indicator(F.col("feedback"), config)
+    technology = complaint_technology(F.col("technology"), config)
+    condition = in_period(F.col("opened_at"), start, config.period_end) & F.col("site_id").isNotNull()
     if counted_only:
-        rows = rows.where(
-            F.col("network_indicator").isin(*config.counted_classes)
-            & (F.col("technology") != F.lit("Unknown"))
-        )
-    keys = ["yearweek", "site_id", "technology"] + (["network_indicator"] if with_class else [])
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        condition = condition & indicator.isin(*config.counted_classes) & (technology != F.lit("Unknown"))
+    keys = [
+        yearweek_key(F.col("opened_at")).alias("yearweek"),
+        F.col("site_id"),
+        technology.alias("technology"),
+    ]
+    if with_class:
+        keys.append(indicator.alias("network_indicator"))
+    return complaints.where(condition).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def weekly_complaints(

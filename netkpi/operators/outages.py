@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from netkpi.config import DEFAULT_CONFIG, KEY, ReportConfig
 from netkpi.functions.labels import fault_count_columns
 from netkpi.functions.weeks import yearweek_key
-from netkpi.operators.predicates import in_cities, in_technologies, ntz
+from netkpi.operators.predicates import in_list, ntz
 
 
 def listed_outages(outages: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Outages in a report city and a report generation, compared exactly; all columns."""
-    return in_technologies(in_cities(outages, config.cities), config.technologies)
+    return outages.where(
+        in_list(F.col("city"), config.cities) & in_list(F.col("technology"), config.technologies)
+    )
 
 
 def weekly_outages(outages: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,11 +53,12 @@ def weekly_fault_pivot(
     ``started_from`` optionally narrows the scan to outages started on or after a day;
     NULL starts then drop, which is right whenever only real weeks are wanted.
     """
-    listed = listed_outages(outages, config)
+    condition = in_list(F.col("city"), config.cities) & in_list(F.col("technology"), config.technologies)
     if started_from is not None:
-        listed = listed.where(F.col("started_at") >= ntz(started_from))
+        condition = condition & (F.col("started_at") >= ntz(started_from))
     return (
-        listed.select(
+        outages.where(condition)
+        .select(
             yearweek_key(F.col("started_at")).alias("yearweek"),
             "city",
             "technology",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, KEY, PIVOT_FAULT_COLUMNS, ReportConfig
 from netkpi.functions.measures import zero_fill
-from netkpi.operators.predicates import in_technologies, since_week
+from netkpi.operators.predicates import in_list
 
 SPINE_COLUMNS = (
     "yearweek",
@@ -31,9 +31,9 @@ def report_spine(availability: DataFrame, config: ReportConfig = DEFAULT_CONFIG)
     Week keys compare as text and there is no upper bound. Cities are not filtered, and
     repeated rows stay repeated.
     """
-    return since_week(in_technologies(availability, config.technologies), config.first_week).select(
-        *SPINE_COLUMNS
-    )
+    return availability.where(
+        in_list(F.col("technology"), config.technologies) & (F.col("yearweek") >= F.lit(config.first_week))
+    ).select(*SPINE_COLUMNS)
 
 
 def spine_keys(spine: DataFrame) -> DataFrame:

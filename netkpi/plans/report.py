@@ -23,8 +23,7 @@ from netkpi.functions.measures import merge_counts, zero_fill
 from netkpi.functions.weeks import first_day_of_week_key
 from netkpi.operators.complaints import weekly_complaints
 from netkpi.operators.outages import weekly_fault_pivot
-from netkpi.operators.spine import SPINE_COLUMNS, report_spine
-from netkpi.schemas import REPORT_COLUMNS
+from netkpi.operators.spine import report_spine
 
 
 def report_columns(joined: DataFrame) -> DataFrame:
@@ -61,10 +60,8 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 def assemble_report(spine: DataFrame, complaint_counts: DataFrame, fault_pivot: DataFrame) -> DataFrame:
     """Left-join per-key complaint counts and fault pivot onto the spine (unsorted)."""
-    joined = spine.select(*SPINE_COLUMNS).join(complaint_counts, list(KEY), "left").join(
-        fault_pivot, list(KEY), "left"
-    )
-    return report_columns(joined).select(*REPORT_COLUMNS)
+    joined = spine.join(complaint_counts, list(KEY), "left").join(fault_pivot, list(KEY), "left")
+    return report_columns(joined)
 
 
 def weekly_report(

@@ -47,6 +47,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     Raises SchemaMismatch when a column is missing or cannot take its declared type.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = {field.name: field.dataType for field in df.schema.fields}
     columns = []
     for field in schema.fields:
