@@ -1,4 +1,4 @@
-"""Relations between jobs that have no single reference statement."""
+"""Relations between jobs that have no single DuckDB statement."""
 
 from pyspark.sql import functions as F
 
