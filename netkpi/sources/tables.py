@@ -72,8 +72,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
     Only the footers are consulted to check the schema; the scan itself is lazy, so
     column pruning and filter pushdown of later operators still reach the files.
+    Timestamps declared without a zone are read as such even when the session infers
+    zoned timestamps, so wall-clock values never shift with the session time zone.
     """
-    return conform(spark.read.parquet(path), schema)
+    source = spark.read.parquet(path)
+    declared = {field.name: field.dataType for field in schema.fields}
+    wall_clock = [
+        field.name
+        for field in source.schema.fields
+        if isinstance(field.dataType, T.TimestampType)
+        and isinstance(declared.get(field.name), T.TimestampNTZType)
+    ]
+    if wall_clock:
+        read_as = T.StructType(
+            [
+                T.StructField(f.name, T.TimestampNTZType(), f.nullable) if f.name in wall_clock else f
+                for f in source.schema.fields
+            ]
+        )
+        source = spark.read.schema(read_as).parquet(path)
+    return conform(source, schema)
 
 
 def _table_path(base: str, name: str) -> str:

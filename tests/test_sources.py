@@ -59,3 +59,20 @@ def test_records_missing_key_reads_null(spark, scratch):
     spark.createDataFrame([('{"YEARWEEK": "202501", "ComplaintCount": 3.0}',)], "value string").write.text(path)
     row = read_records(spark, path).first()
     assert row.yearweek == "202501" and row.complaint_count == 3 and row.city is None and row.site_count is None
+
+
+def test_wall_clock_timestamps_do_not_depend_on_session_settings(spark):
+    path = f"{data_dir('sf0.001')}/outages.parquet"
+    expected = read_table(spark, path, schemas.OUTAGES).orderBy("incident_id", "loaded_at").limit(50).collect()
+    old_infer = spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Riyadh")
+        df = read_table(spark, path, schemas.OUTAGES)
+        assert dict(df.dtypes)["started_at"] == "timestamp_ntz"
+        got = df.orderBy("incident_id", "loaded_at").limit(50).collect()
+    finally:
+        spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", old_infer)
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+    assert got == expected
