@@ -204,3 +204,21 @@ def test_merge_does_not_shuffle_stored_state(spark, scratch):
     for chain in chains:
         assert not any(node.startswith("Exchange") for node in chain), plan
     assert {r.complaint_id: r.feedback for r in merged.collect()}[7] == "Covered"
+
+
+def test_fault_pivot_stream_equals_batch_pivot(spark, scratch):
+    from netkpi.operators.outages import weekly_fault_pivot
+
+    i, _, outages = _golden_batches(spark)
+    landing, output, checkpoint = scratch("oland"), scratch("oout"), scratch("ockpt")
+
+    def run():
+        pivot = streams.streaming_fault_pivot(streams.read_landing(spark, landing, schemas.OUTAGES))
+        streams.start_counts(pivot, output, checkpoint).awaitTermination()
+
+    _land(outages, landing, [("2026-01-01", "2026-02-01")])
+    run()
+    _land(outages, landing, [("2026-03-01", "2026-04-01")])
+    run()
+    got = streams.read_counts(spark, output, schemas.FAULT_PIVOT)
+    assert multiset_diff(rows_of_spark(got), rows_of_spark(weekly_fault_pivot(i["outages"]))) == ""
