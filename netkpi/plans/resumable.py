@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.plans.storage import child_names
+from netkpi.plans.storage import child_names, path_exists
 from netkpi.schemas import REPORT, REPORT_COLUMNS
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +52,9 @@ def write_report_by_week(
     done = written_weeks(spark, table)
     remaining = sorted((w for w in weeks if w not in done), key=lambda w: (w is not None, w))
     groups = [remaining[i : i + weeks_per_job] for i in range(0, len(remaining), weeks_per_job)]
+    if not weeks and not path_exists(spark, table):
+        # An empty report still leaves a readable, empty table behind.
+        saved.where(F.lit(False)).write.mode("errorifexists").partitionBy("yearweek").parquet(table)
     for number, group in enumerate(groups):
         if max_jobs is not None and number >= max_jobs:
             raise RunStopped(f"stopped after {max_jobs} write jobs; {len(groups) - number} remain")

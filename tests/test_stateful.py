@@ -222,3 +222,11 @@ def test_fault_pivot_stream_equals_batch_pivot(spark, scratch):
     run()
     got = streams.read_counts(spark, output, schemas.FAULT_PIVOT)
     assert multiset_diff(rows_of_spark(got), rows_of_spark(weekly_fault_pivot(i["outages"]))) == ""
+
+
+def test_resumable_write_of_empty_report(spark, scratch):
+    i = golden.inputs(spark)
+    empty = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"].where(F.lit(False)), sort=False)
+    table = scratch("empty")
+    write_report_by_week(spark, empty, table, scratch("stage"))
+    assert read_weekly_table(spark, table).count() == 0
