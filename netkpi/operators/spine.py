@@ -71,15 +71,23 @@ def spine_duplicate_keys(spine: DataFrame) -> DataFrame:
 
 
 def spine_with_complaints(spine: DataFrame, weekly_complaint_counts: DataFrame) -> DataFrame:
-    """Every spine row with the weekly complaint count of its key, 0 when there is none."""
-    return spine.join(weekly_complaint_counts, list(KEY), "left").select(
+    """Every spine row with the weekly complaint count of its key, 0 when there is none.
+
+    The counts hold at most one row per (week, report city, generation), a bound that
+    grows with calendar time only, so they are broadcast and the spine is not shuffled.
+    """
+    return spine.join(F.broadcast(weekly_complaint_counts), list(KEY), "left").select(
         *SPINE_COLUMNS, zero_fill(F.col("complaint_count")).alias("complaint_count")
     )
 
 
 def spine_with_faults(spine: DataFrame, fault_pivot: DataFrame) -> DataFrame:
-    """Every spine row with the fourteen fault-type counts of its key, 0 when there are none."""
-    return spine.join(fault_pivot, list(KEY), "left").select(
+    """Every spine row with the fourteen fault-type counts of its key, 0 when there are none.
+
+    The pivot holds at most one row per (week, report city, generation) plus one NULL-week
+    row per city and generation, so it is broadcast and the spine is not shuffled.
+    """
+    return spine.join(F.broadcast(fault_pivot), list(KEY), "left").select(
         *SPINE_COLUMNS, *[zero_fill(F.col(c)).alias(c) for c in PIVOT_FAULT_COLUMNS]
     )
 

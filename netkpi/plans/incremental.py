@@ -105,6 +105,7 @@ def refresh_report(
         partials = partials.where(F.col("yearweek").isin(*weeks))
         spine = spine.where(F.col("yearweek").isin(*weeks))
     totals = partials.groupBy(*KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-    rows = report_columns(spine.join(totals, list(KEY), "left")).select(*REPORT_COLUMNS)
+    # Totals hold at most one row per (week, report city, generation): safe to broadcast.
+    rows = report_columns(spine.join(F.broadcast(totals), list(KEY), "left")).select(*REPORT_COLUMNS)
     _write_partitions(rows, report_path, "yearweek")
     write_marker(spark, initialized)

@@ -59,8 +59,15 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def assemble_report(spine: DataFrame, complaint_counts: DataFrame, fault_pivot: DataFrame) -> DataFrame:
-    """Left-join per-key complaint counts and fault pivot onto the spine (unsorted)."""
-    joined = spine.join(complaint_counts, list(KEY), "left").join(fault_pivot, list(KEY), "left")
+    """Left-join per-key complaint counts and fault pivot onto the spine (unsorted).
+
+    Both count tables hold at most one row per (week, report city, report generation):
+    7 x 4 keys a week, about 1,500 rows per year of data however many events there are.
+    That bound lets them be broadcast outright, so the spine is never shuffled.
+    """
+    joined = spine.join(F.broadcast(complaint_counts), list(KEY), "left").join(
+        F.broadcast(fault_pivot), list(KEY), "left"
+    )
     return report_columns(joined)
 
 

@@ -76,7 +76,8 @@ outage_pivot AS (
     AND o.started_at >= CAST(:first_day AS TIMESTAMP_NTZ)
   GROUP BY 1, o.city, o.technology
 )
-SELECT
+-- Both summaries hold at most one row per (week, report city, generation): broadcast them.
+SELECT /*+ BROADCAST(cs, op) */
   a.yearweek,
   a.technology,
   a.city,
