@@ -31,3 +31,17 @@ def test_no_job_uses_python_rows_or_products(spark):
     for name in ("kpi_panels", "complaint_disposition", "outage_disposition", "city_options", "default_selection"):
         plan = physical(getattr(jobs, name)(spark, base))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_spine_is_not_shuffled(spark):
+    plan = physical(jobs.weekly_report(spark, data_dir("sf0.001")))
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(i for i, line in enumerate(lines) if "availability.parquet" in line)
+    level, exchanges = depth(lines[scan]), []
+    for above in reversed(lines[:scan]):
+        if depth(above) < level:
+            level = depth(above)
+            if above.strip(" :+-").startswith("Exchange"):
+                exchanges.append(above.strip(" :+-"))
+    assert len(exchanges) == 1 and exchanges[0].startswith("Exchange rangepartitioning"), exchanges
