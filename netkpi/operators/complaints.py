@@ -1,11 +1,12 @@
 """Complaint operators: period, site city, class and generation, weekly counts.
 
-Weekly counting is aggregate-first: complaints are reduced to one row per (week, site,
-generation) before the join with the site roster, so a hot site that holds a large share
-of all tickets collapses to a handful of partial rows inside each scan task and never
-becomes a skewed join or shuffle partition. The join then multiplies each partial count
-by the number of roster rows of its site, which is exactly what counting joined rows
-gives, including for sites listed twice.
+Weekly counting joins the site roster first and aggregates second. The roster is a small
+dimension table, so Spark broadcasts it after checking its size, and each scan task then
+reduces its complaints to partial counts per (week, city, generation), at most 28 keys a
+week, before anything is shuffled. A site that holds a large share of all tickets never
+meets a shuffle by site. Should the roster outgrow the broadcast threshold, the join falls
+back to a sort-merge join whose hot-site partition adaptive execution splits. Joined rows
+are counted, so a site listed twice counts its complaints twice.
 """
 
 from __future__ import annotations
@@ -91,28 +92,34 @@ def network_complaints(
     )
 
 
-def _complaint_counts_by_site(
+def _counted_rows(
     complaints: DataFrame,
+    sites: DataFrame,
     config: ReportConfig,
-    with_class: bool,
     counted_only: bool,
     opened_from: date | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Partial counts per (yearweek, site_id, generation[, class]) of complaints in the period."""
+    """Complaints in the period joined to their roster rows: yearweek, city, generation, class.
+
+    ``counted_only`` keeps network complaints of the report cities only; ``keep`` names
+    further complaint columns to carry along.
+    """
     start = config.period_start if opened_from is None else max(config.period_start, opened_from)
     indicator = network_indicator(F.col("feedback"), config)
     technology = complaint_technology(F.col("technology"), config)
-    condition = in_period(F.col("opened_at"), start, config.period_end) & F.col("site_id").isNotNull()
+    condition = in_period(F.col("opened_at"), start, config.period_end)
     if counted_only:
         condition = condition & indicator.isin(*config.counted_classes) & (technology != F.lit("Unknown"))
-    keys = [
+        sites = in_cities(sites, config.cities)
+    rows = complaints.where(condition).select(
         yearweek_key(F.col("opened_at")).alias("yearweek"),
-        F.col("site_id"),
+        "site_id",
         technology.alias("technology"),
-    ]
-    if with_class:
-        keys.append(indicator.alias("network_indicator"))
-    return complaints.where(condition).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        indicator.alias("network_indicator"),
+        *keep,
+    )
+    return rows.join(sites.select("site_id", "city"), "site_id", "inner")
 
 
 def weekly_complaints(
@@ -126,14 +133,10 @@ def weekly_complaints(
     ``opened_from`` optionally narrows the scan to complaints opened on or after a day,
     e.g. the first day of the first report week, when only those weeks are needed.
     """
-    per_site = _complaint_counts_by_site(
-        complaints, config, with_class=False, counted_only=True, opened_from=opened_from
-    )
-    report_sites = in_cities(sites, config.cities).select("site_id", "city")
     return (
-        per_site.join(report_sites, "site_id", "inner")
+        _counted_rows(complaints, sites, config, counted_only=True, opened_from=opened_from)
         .groupBy("yearweek", "city", "technology")
-        .agg(F.sum("n").alias("complaint_count"))
+        .agg(F.count(F.lit(1)).alias("complaint_count"))
     )
 
 
@@ -144,18 +147,10 @@ def complaint_class_counts(
 
     A NULL city forms its own group.
     """
-    per_site = _complaint_counts_by_site(complaints, config, with_class=True, counted_only=False)
     return (
-        per_site.join(sites.select("site_id", "city"), "site_id", "inner")
-        .groupBy("yearweek", "city", "technology", "network_indicator")
-        .agg(F.sum("n").alias("complaint_count"))
-        .select(
-            "yearweek",
-            "city",
-            F.col("technology").alias("complaint_technology"),
-            "network_indicator",
-            "complaint_count",
-        )
+        _counted_rows(complaints, sites, config, counted_only=False)
+        .groupBy("yearweek", "city", F.col("technology").alias("complaint_technology"), "network_indicator")
+        .agg(F.count(F.lit(1)).alias("complaint_count"))
     )
 
 
@@ -227,27 +222,11 @@ def batch_touched_weeks(
 
     A week counts for a month when a network complaint or a listed outage loaded that month
     falls in it and the spine has the week. Columns: load_month (first day), touched_weeks,
-    first_week, last_week. Each source is reduced to distinct (month, week) pairs in its
-    scan tasks before anything is shuffled.
+    first_week, last_week. Rows are reduced to distinct (month, week) pairs in their scan
+    tasks before anything is shuffled.
     """
-    report_sites = in_cities(sites, config.cities).select("site_id", "city")
-    complaint_weeks = (
-        complaints.where(in_period(F.col("opened_at"), config.period_start, config.period_end))
-        .select(
-            F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"),
-            yearweek_key(F.col("opened_at")).alias("yearweek"),
-            "site_id",
-            complaint_technology(F.col("technology"), config).alias("technology"),
-            network_indicator(F.col("feedback"), config).alias("network_indicator"),
-        )
-        .where(
-            F.col("network_indicator").isin(*config.counted_classes)
-            & (F.col("technology") != F.lit("Unknown"))
-        )
-        .select("load_month", "yearweek", "site_id")
-        .distinct()
-        .join(report_sites.select("site_id").distinct(), "site_id", "left_semi")
-        .select("load_month", "yearweek")
+    complaint_weeks = _counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",)).select(
+        F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"), "yearweek"
     )
     outage_weeks = (
         outages.where(F.col("city").isin(*config.cities) & F.col("technology").isin(*config.technologies))

@@ -35,18 +35,13 @@ WITH complaint_rows AS (
     AND c.opened_at < CAST(:period_end AS TIMESTAMP_NTZ)
     AND c.opened_at >= CAST(:first_day AS TIMESTAMP_NTZ)
 ),
-complaints_per_site AS (
-  SELECT yearweek, site_id, technology, count(*) AS n
-  FROM complaint_rows
-  WHERE network_indicator IN ('Optimization', 'Operation') AND technology <> 'Unknown'
-  GROUP BY yearweek, site_id, technology
-),
 complaint_summary AS (
-  SELECT p.yearweek, s.city, p.technology, sum(p.n) AS complaint_count
-  FROM complaints_per_site p
-  JOIN sites s ON s.site_id = p.site_id
-  WHERE array_contains(:cities, s.city)
-  GROUP BY p.yearweek, s.city, p.technology
+  SELECT r.yearweek, s.city, r.technology, count(*) AS complaint_count
+  FROM complaint_rows r
+  JOIN sites s ON s.site_id = r.site_id
+  WHERE r.network_indicator IN ('Optimization', 'Operation') AND r.technology <> 'Unknown'
+    AND array_contains(:cities, s.city)
+  GROUP BY r.yearweek, s.city, r.technology
 ),
 outage_pivot AS (
   SELECT
