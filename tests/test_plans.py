@@ -45,3 +45,18 @@ def test_spine_is_not_shuffled(spark):
             if above.strip(" :+-").startswith("Exchange"):
                 exchanges.append(above.strip(" :+-"))
     assert len(exchanges) == 1 and exchanges[0].startswith("Exchange rangepartitioning"), exchanges
+
+
+def test_complaints_meet_the_roster_before_the_first_shuffle(spark):
+    plan = physical(jobs.weekly_complaints(spark, data_dir("sf0.001")))
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scan = next(i for i, line in enumerate(lines) if "complaints.parquet" in line)
+    level, chain = depth(lines[scan]), []
+    for above in reversed(lines[:scan]):
+        if depth(above) < level:
+            level = depth(above)
+            chain.append(above.strip(" :+-*()0123456789 "))
+    first_exchange = next(i for i, node in enumerate(chain) if node.startswith("Exchange"))
+    assert any(node.startswith("BroadcastHashJoin") for node in chain[:first_exchange]), chain
+    assert any(node.startswith("HashAggregate") for node in chain[:first_exchange]), chain
