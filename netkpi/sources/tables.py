@@ -72,18 +72,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
     Only the footers are consulted to check the schema; the scan itself is lazy, so
     column pruning and filter pushdown of later operators still reach the files.
-    Timestamps declared without a zone are read as such even when the session infers
-    zoned timestamps, so wall-clock values never shift with the session time zone.
+    Timestamps declared without a zone are read as such even when the session is set not
+    to infer zone-less timestamps, so wall-clock values never shift with the session time
+    zone. When the session does infer them, a zoned timestamp really is zoned and fails the
+    schema check.
     """
     source = spark.read.parquet(path)
     declared = {field.name: field.dataType for field in schema.fields}
+    infers_wall_clock = spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
     wall_clock = [
         field.name
         for field in source.schema.fields
         if isinstance(field.dataType, T.TimestampType)
         and isinstance(declared.get(field.name), T.TimestampNTZType)
     ]
-    if wall_clock:
+    if wall_clock and infers_wall_clock.lower() == "false":
         read_as = T.StructType(
             [
                 T.StructField(f.name, T.TimestampNTZType(), f.nullable) if f.name in wall_clock else f

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netkpi import schemas
 from netkpi.sources.records import read_records, write_records
@@ -76,3 +77,13 @@ def test_wall_clock_timestamps_do_not_depend_on_session_settings(spark):
         spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", old_infer)
         spark.conf.set("spark.sql.session.timeZone", old_zone)
     assert got == expected
+
+
+def test_zoned_timestamps_fail_the_schema_check(spark, scratch):
+    path = scratch("zoned")
+    spark.createDataFrame([("S1", "Riyadh")], "site_id string, city string").withColumn(
+        "stamp", F.current_timestamp()
+    ).write.parquet(path)
+    declared = T.StructType(schemas.SITES.fields + [T.StructField("stamp", T.TimestampNTZType())])
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, declared)
