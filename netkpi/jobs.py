@@ -206,6 +206,11 @@ def batch_touched_weeks(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How late complaint and outage rows arrive, per month of loading."""
+    return O.arrival_lag(T.load_complaints(spark, base), T.load_outages(spark, base))
+
+
 # Report
 
 

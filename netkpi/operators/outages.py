@@ -119,3 +119,30 @@ def outage_disposition(
     return flagged.select(
         "incident_id", "yearweek", "city", "technology", "fault_type", fate.alias("fate")
     )
+
+
+def arrival_lag(complaints: DataFrame, outages: DataFrame) -> DataFrame:
+    """How late rows arrive, per source and calendar month of loading.
+
+    Columns: source (complaints or outages), load_month (first day), rows, dated_rows (rows
+    with an event time), late_rows (loaded on or after the Monday that closes the event's
+    week) and max_lag_days (largest whole-day gap between event and loading). Late rows are
+    what an incremental refresh must reach back for. Each scan task reduces its rows to a
+    handful of partial aggregates before the shuffle.
+    """
+
+    def per_month(df: DataFrame, source: str, event: str) -> DataFrame:
+        week_closes = F.date_add(F.to_date(F.date_trunc("week", F.col(event))), 7)
+        return df.groupBy(
+            F.lit(source).alias("source"),
+            F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"),
+        ).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(event).alias("dated_rows"),
+            F.count_if(F.to_date("loaded_at") >= week_closes).alias("late_rows"),
+            F.max(F.datediff(F.col("loaded_at"), F.col(event))).alias("max_lag_days"),
+        )
+
+    return per_month(complaints, "complaints", "opened_at").unionByName(
+        per_month(outages, "outages", "started_at")
+    )
