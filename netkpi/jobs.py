@@ -344,8 +344,9 @@ def kpi_panels(spark: SparkSession, base: str) -> DataFrame:
 def kpi_panels_all_cities(spark: SparkSession, base: str) -> DataFrame:
     """The five panels of every city with all technologies, in one job."""
     report = _report(spark, base)
-    techs = S.technology_options(report).select("technology")
-    slices = report.where(F.col("city").isNotNull()).join(techs, "technology", "left_semi")
+    # Every technology offered is a non-NULL technology of the report, and every such
+    # technology is offered, so selecting them all keeps exactly the rows with one.
+    slices = report.where(F.col("city").isNotNull() & F.col("technology").isNotNull())
     return R.kpi_panels(slices)
 
 
