@@ -11,28 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.functions.weeks import yearweek_key
-from netkpi.operators import complaints as C
-from netkpi.operators import outages as O
-from netkpi.operators import selection as S
-from netkpi.operators import series as R
-from netkpi.operators import spine as P
-from netkpi.plans import report as Q
+from netkpi.operators import complaints as complaint_ops
+from netkpi.operators import outages as outage_ops
+from netkpi.operators import selection, series
+from netkpi.operators import spine as spine_ops
+from netkpi.plans import report as report_plan
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice, store_report
 from netkpi.plans.sql_report import weekly_report_sql as report_from_sql
 from netkpi.plans.storage import workspace
 from netkpi.sources.records import wire_schema, write_records
-from netkpi.sources import tables as T
+from netkpi.sources import tables
 
 
 def _report(spark: SparkSession, base: str, sort: bool = False) -> DataFrame:
-    inputs = T.load_inputs(spark, base)
-    return Q.weekly_report(
+    inputs = tables.load_inputs(spark, base)
+    return report_plan.weekly_report(
         inputs["complaints"], inputs["sites"], inputs["outages"], inputs["availability"], sort=sort
     )
 
 
 def _slice(spark: SparkSession, base: str) -> DataFrame:
-    return S.report_slice(_report(spark, base))
+    return selection.report_slice(_report(spark, base))
 
 
 # Loads
@@ -40,22 +39,22 @@ def _slice(spark: SparkSession, base: str) -> DataFrame:
 
 def load_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaint extracts read with the declared complaint schema."""
-    return T.load_complaints(spark, base)
+    return tables.load_complaints(spark, base)
 
 
 def load_sites(spark: SparkSession, base: str) -> DataFrame:
     """Site roster read with the declared site schema."""
-    return T.load_sites(spark, base)
+    return tables.load_sites(spark, base)
 
 
 def load_outages(spark: SparkSession, base: str) -> DataFrame:
     """Outage extracts read with the declared outage schema."""
-    return T.load_outages(spark, base)
+    return tables.load_outages(spark, base)
 
 
 def load_availability(spark: SparkSession, base: str) -> DataFrame:
     """Weekly availability view read with the declared schema, NaN measures as NULL."""
-    return T.load_availability(spark, base)
+    return tables.load_availability(spark, base)
 
 
 # Complaints
@@ -63,60 +62,60 @@ def load_availability(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Network class of every complaint's feedback label."""
-    return C.classify_feedback(T.load_complaints(spark, base))
+    return complaint_ops.classify_feedback(tables.load_complaints(spark, base))
 
 
 def normalize_technology(spark: SparkSession, base: str) -> DataFrame:
     """Radio generation of every complaint's raw technology label."""
-    return C.normalize_technology(T.load_complaints(spark, base))
+    return complaint_ops.normalize_technology(tables.load_complaints(spark, base))
 
 
 def complaints_in_period(spark: SparkSession, base: str) -> DataFrame:
     """Complaints opened within the reporting period."""
-    return C.complaints_in_period(T.load_complaints(spark, base))
+    return complaint_ops.complaints_in_period(tables.load_complaints(spark, base))
 
 
 def complaints_with_city(spark: SparkSession, base: str) -> DataFrame:
     """Complaints paired with the city of every roster row of their site."""
-    return C.complaints_with_city(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.complaints_with_city(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def categorized_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaints in the period with city, network class and generation."""
-    return C.categorized_complaints(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.categorized_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def network_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaints the weekly counts include."""
-    return C.network_complaints(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.network_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def weekly_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Network complaint counts per week, city and generation."""
-    return C.weekly_complaints(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def complaint_class_counts(spark: SparkSession, base: str) -> DataFrame:
     """Complaints in the period per week, city, generation and class, nothing excluded."""
-    return C.complaint_class_counts(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.complaint_class_counts(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def complaint_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Every complaint row with the first rule that keeps it out of the counts, or counted."""
-    return C.complaint_disposition(T.load_complaints(spark, base), T.load_sites(spark, base))
+    return complaint_ops.complaint_disposition(tables.load_complaints(spark, base), tables.load_sites(spark, base))
 
 
 def duplicate_sites(spark: SparkSession, base: str) -> DataFrame:
     """Site ids listed more than once in the roster."""
-    return C.duplicate_sites(T.load_sites(spark, base))
+    return complaint_ops.duplicate_sites(tables.load_sites(spark, base))
 
 
 def date_week_keys(spark: SparkSession, base: str) -> DataFrame:
     """Week key of every distinct date on which a complaint opened or an outage started."""
     days = (
-        T.load_complaints(spark, base)
+        tables.load_complaints(spark, base)
         .select(F.to_date("opened_at").alias("day"))
-        .unionByName(T.load_outages(spark, base).select(F.to_date("started_at").alias("day")))
+        .unionByName(tables.load_outages(spark, base).select(F.to_date("started_at").alias("day")))
         .where(F.col("day").isNotNull())
         .distinct()
     )
@@ -128,23 +127,23 @@ def date_week_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def listed_outages(spark: SparkSession, base: str) -> DataFrame:
     """Outages in the report cities and generations."""
-    return O.listed_outages(T.load_outages(spark, base))
+    return outage_ops.listed_outages(tables.load_outages(spark, base))
 
 
 def weekly_outages(spark: SparkSession, base: str) -> DataFrame:
     """Outage counts per week, city, technology and fault type."""
-    return O.weekly_outages(T.load_outages(spark, base))
+    return outage_ops.weekly_outages(tables.load_outages(spark, base))
 
 
 def weekly_fault_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Fourteen fault-type counts per week, city and technology."""
-    return O.weekly_fault_pivot(T.load_outages(spark, base))
+    return outage_ops.weekly_fault_pivot(tables.load_outages(spark, base))
 
 
 def outage_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Every outage row with the first rule that keeps it out of the report, or counted."""
-    spine = P.report_spine(T.load_availability(spark, base))
-    return O.outage_disposition(T.load_outages(spark, base), P.spine_keys(spine))
+    spine = spine_ops.report_spine(tables.load_availability(spark, base))
+    return outage_ops.outage_disposition(tables.load_outages(spark, base), spine_ops.spine_keys(spine))
 
 
 # Spine
@@ -152,63 +151,63 @@ def outage_disposition(spark: SparkSession, base: str) -> DataFrame:
 
 def report_spine(spark: SparkSession, base: str) -> DataFrame:
     """Availability rows that define the report's rows."""
-    return P.report_spine(T.load_availability(spark, base))
+    return spine_ops.report_spine(tables.load_availability(spark, base))
 
 
 def availability_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Every availability row, kept as a report row or dropped and why."""
-    return P.availability_disposition(T.load_availability(spark, base))
+    return spine_ops.availability_disposition(tables.load_availability(spark, base))
 
 
 def spine_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Report keys that the availability view lists more than once."""
-    return P.spine_duplicate_keys(P.report_spine(T.load_availability(spark, base)))
+    return spine_ops.spine_duplicate_keys(spine_ops.report_spine(tables.load_availability(spark, base)))
 
 
 def spine_with_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Spine rows with their weekly network complaint count."""
-    spine = P.report_spine(T.load_availability(spark, base))
-    counts = C.weekly_complaints(T.load_complaints(spark, base), T.load_sites(spark, base))
-    return P.spine_with_complaints(spine, counts)
+    spine = spine_ops.report_spine(tables.load_availability(spark, base))
+    counts = complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return spine_ops.spine_with_complaints(spine, counts)
 
 
 def spine_with_faults(spark: SparkSession, base: str) -> DataFrame:
     """Spine rows with their fourteen weekly fault-type counts."""
-    spine = P.report_spine(T.load_availability(spark, base))
-    return P.spine_with_faults(spine, O.weekly_fault_pivot(T.load_outages(spark, base)))
+    spine = spine_ops.report_spine(tables.load_availability(spark, base))
+    return spine_ops.spine_with_faults(spine, outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)))
 
 
 def unmatched_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly complaint counts that no report row receives."""
-    spine = P.report_spine(T.load_availability(spark, base))
-    counts = C.weekly_complaints(T.load_complaints(spark, base), T.load_sites(spark, base))
-    return P.unmatched_counts(counts, spine)
+    spine = spine_ops.report_spine(tables.load_availability(spark, base))
+    counts = complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return spine_ops.unmatched_counts(counts, spine)
 
 
 def unmatched_fault_counts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly fault-type counts that no report row receives."""
-    spine = P.report_spine(T.load_availability(spark, base))
-    return P.unmatched_counts(O.weekly_fault_pivot(T.load_outages(spark, base)), spine)
+    spine = spine_ops.report_spine(tables.load_availability(spark, base))
+    return spine_ops.unmatched_counts(outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)), spine)
 
 
 def spine_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """Per report week, the report city-generation keys present and missing in the spine."""
-    return P.spine_coverage(P.report_spine(T.load_availability(spark, base)))
+    """Per report week, the report city-generation keys present and missing in the spine_ops."""
+    return spine_ops.spine_coverage(spine_ops.report_spine(tables.load_availability(spark, base)))
 
 
 def batch_touched_weeks(spark: SparkSession, base: str) -> DataFrame:
     """Per calendar month of loading, the report weeks an incremental refresh of it rewrites."""
-    return C.batch_touched_weeks(
-        T.load_complaints(spark, base),
-        T.load_sites(spark, base),
-        T.load_outages(spark, base),
-        P.report_spine(T.load_availability(spark, base)),
+    return complaint_ops.batch_touched_weeks(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+        tables.load_outages(spark, base),
+        spine_ops.report_spine(tables.load_availability(spark, base)),
     )
 
 
 def arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     """How late complaint and outage rows arrive, per month of loading."""
-    return O.arrival_lag(T.load_complaints(spark, base), T.load_outages(spark, base))
+    return outage_ops.arrival_lag(tables.load_complaints(spark, base), tables.load_outages(spark, base))
 
 
 # Report
@@ -221,7 +220,7 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_report_sql(spark: SparkSession, base: str) -> DataFrame:
     """The weekly KPI report from the parameterised SQL statement."""
-    inputs = T.load_inputs(spark, base)
+    inputs = tables.load_inputs(spark, base)
     return report_from_sql(
         spark, inputs["complaints"], inputs["sites"], inputs["outages"], inputs["availability"]
     )
@@ -229,19 +228,19 @@ def weekly_report_sql(spark: SparkSession, base: str) -> DataFrame:
 
 def report_totals(spark: SparkSession, base: str) -> DataFrame:
     """Row count, complaint total and reported-fault total of the report."""
-    return Q.report_totals(_report(spark, base))
+    return report_plan.report_totals(_report(spark, base))
 
 
 def rounded_measures(spark: SparkSession, base: str) -> DataFrame:
     """Report measures rounded half to even for display."""
-    return R.display_rounding(_report(spark, base))
+    return series.display_rounding(_report(spark, base))
 
 
 def report_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Riyadh's rows read back from the report stored once, partitioned by city."""
     path = workspace(spark, "report_snapshot")
     store_report(_report(spark, base), path)
-    return stored_city_slice(spark, path, S.DEFAULT_CITY)
+    return stored_city_slice(spark, path, selection.DEFAULT_CITY)
 
 
 def report_records_export(spark: SparkSession, base: str) -> DataFrame:
@@ -261,29 +260,29 @@ def report_slice(spark: SparkSession, base: str) -> DataFrame:
 
 def slice_fault_columns(spark: SparkSession, base: str) -> DataFrame:
     """Key and fault columns of the default slice."""
-    return S.slice_fault_columns(_slice(spark, base)).select(
-        "yearweek", "city", "technology", *[c for c in S.REPORT_FAULT_COLUMNS]
+    return selection.slice_fault_columns(_slice(spark, base)).select(
+        "yearweek", "city", "technology", *[c for c in selection.REPORT_FAULT_COLUMNS]
     )
 
 
 def city_options(spark: SparkSession, base: str) -> DataFrame:
     """Cities offered for selection, in report order."""
-    return S.city_options(_report(spark, base))
+    return selection.city_options(_report(spark, base))
 
 
 def technology_options(spark: SparkSession, base: str) -> DataFrame:
     """Technologies offered for selection, in report order."""
-    return S.technology_options(_report(spark, base))
+    return selection.technology_options(_report(spark, base))
 
 
 def week_options(spark: SparkSession, base: str) -> DataFrame:
     """Report weeks in order."""
-    return S.week_options(_report(spark, base))
+    return selection.week_options(_report(spark, base))
 
 
 def default_selection(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard's default city and technology."""
-    return S.default_selection(_report(spark, base))
+    return selection.default_selection(_report(spark, base))
 
 
 # Series
@@ -291,54 +290,54 @@ def default_selection(spark: SparkSession, base: str) -> DataFrame:
 
 def week_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Every availability week key decoded to calendar fields."""
-    return R.week_calendar(T.load_availability(spark, base)).select(
+    return series.week_calendar(tables.load_availability(spark, base)).select(
         "yearweek", "year", "week", "week_start", "month_year", "month"
     )
 
 
 def complaint_series(spark: SparkSession, base: str) -> DataFrame:
     """Report complaint counts summed per week, city and technology."""
-    return R.complaint_series(_report(spark, base))
+    return series.complaint_series(_report(spark, base))
 
 
 def weekly_fault_totals(spark: SparkSession, base: str) -> DataFrame:
     """Fault totals per week of the default slice."""
-    return R.weekly_fault_totals(_slice(spark, base))
+    return series.weekly_fault_totals(_slice(spark, base))
 
 
 def weekly_fault_totals_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Fault totals per city and week over all technologies."""
-    return R.weekly_fault_totals_by_city(_report(spark, base))
+    return series.weekly_fault_totals_by_city(_report(spark, base))
 
 
 def fault_series(spark: SparkSession, base: str) -> DataFrame:
     """Fault totals of the default slice as one series per fault type."""
-    return R.fault_series(R.weekly_fault_totals(_slice(spark, base)))
+    return series.fault_series(series.weekly_fault_totals(_slice(spark, base)))
 
 
 def metric_series(spark: SparkSession, base: str) -> DataFrame:
     """Long metric series of the default slice."""
-    return R.metric_series(_slice(spark, base))
+    return series.metric_series(_slice(spark, base))
 
 
 def metric_intensity(spark: SparkSession, base: str) -> DataFrame:
     """Intensity and shade of the default slice's bar measures."""
-    return R.metric_intensity(_slice(spark, base))
+    return series.metric_intensity(_slice(spark, base))
 
 
 def first_week_per_month(spark: SparkSession, base: str) -> DataFrame:
     """First week of each month label in the default slice."""
-    return R.first_week_per_month(_slice(spark, base)).select("month_year", "yearweek")
+    return series.first_week_per_month(_slice(spark, base)).select("month_year", "yearweek")
 
 
 def month_markers(spark: SparkSession, base: str) -> DataFrame:
     """Time-axis month labels of the default slice's weeks."""
-    return R.month_markers(_slice(spark, base))
+    return series.month_markers(_slice(spark, base))
 
 
 def kpi_panels(spark: SparkSession, base: str) -> DataFrame:
     """The five dashboard panels of the default slice."""
-    return R.kpi_panels(_slice(spark, base))
+    return series.kpi_panels(_slice(spark, base))
 
 
 def kpi_panels_all_cities(spark: SparkSession, base: str) -> DataFrame:
@@ -347,11 +346,11 @@ def kpi_panels_all_cities(spark: SparkSession, base: str) -> DataFrame:
     # Every technology offered is a non-NULL technology of the report, and every such
     # technology is offered, so selecting them all keeps exactly the rows with one.
     slices = report.where(F.col("city").isNotNull() & F.col("technology").isNotNull())
-    return R.kpi_panels(slices)
+    return series.kpi_panels(slices)
 
 
 def dashboard_first_load(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard's first view: default selection and its panels, from a stored report."""
     stored = snapshot_report(spark, _report(spark, base), workspace(spark, "dashboard_report"))
-    return R.kpi_panels(S.default_slice(stored))
+    return series.kpi_panels(selection.default_slice(stored))
 
