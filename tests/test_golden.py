@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 import golden
 from netkpi.config import REPORT_FAULT_COLUMNS
-from netkpi.operators import selection as S
-from netkpi.operators import series as R
+from netkpi.operators import selection
+from netkpi.operators import series
 from netkpi.plans.report import weekly_report
 
 
@@ -29,41 +29,41 @@ def test_report_rows_in_order(report):
 
 
 def test_option_lists_follow_report_order(report):
-    cities = [r.city for r in S.city_options(report).orderBy("position").collect()]
-    techs = [r.technology for r in S.technology_options(report).orderBy("position").collect()]
+    cities = [r.city for r in selection.city_options(report).orderBy("position").collect()]
+    techs = [r.technology for r in selection.technology_options(report).orderBy("position").collect()]
     assert cities == ["Riyadh", "Jeddah", "Tabuk"]
     assert techs == ["4G", "3G", "5G"]
-    default = S.default_selection(report).collect()
+    default = selection.default_selection(report).collect()
     assert [(r.city, r.technology) for r in default] == [("Riyadh", "4G")]
-    assert S.report_slice(report, "Riyadh", ["4G"]).count() == 4
-    assert S.report_slice(report, "Riyadh", []).count() == 0
+    assert selection.report_slice(report, "Riyadh", ["4G"]).count() == 4
+    assert selection.report_slice(report, "Riyadh", []).count() == 0
 
 
 def test_series_of_riyadh_4g_5g(report):
-    sl = S.report_slice(report, "Riyadh", ["4G", "5G"])
-    markers = {r.yearweek: r.label for r in R.month_markers(sl).collect()}
+    sl = selection.report_slice(report, "Riyadh", ["4G", "5G"])
+    markers = {r.yearweek: r.label for r in series.month_markers(sl).collect()}
     assert markers == {"202453": "Dec 2024", "202501": "", "202502": "Jan 2025", "202601": "Dec 2025"}
     hours = {
         r.yearweek: r
-        for r in R.kpi_panels(sl).where((F.col("panel") == "site_hours") & (F.col("series") == "4G")).collect()
+        for r in series.kpi_panels(sl).where((F.col("panel") == "site_hours") & (F.col("series") == "4G")).collect()
     }
     assert {k: v.display_value for k, v in hours.items()} == {"202453": 2.0, "202501": 4.0, "202502": 12.0, "202601": 8.0}
     expected = {"202453": 0.0, "202501": 0.09999999, "202502": 0.99999990, "202601": 0.49999995}
     for week, value in expected.items():
         assert hours[week].intensity == pytest.approx(value, abs=1e-8)
-    five_g = R.kpi_panels(sl).where((F.col("panel") == "site_hours") & (F.col("series") == "5G")).collect()
+    five_g = series.kpi_panels(sl).where((F.col("panel") == "site_hours") & (F.col("series") == "5G")).collect()
     assert [(r.display_value, r.intensity) for r in five_g] == [(0.0, 0.0)]
-    totals = {r.yearweek: r.asDict() for r in R.weekly_fault_totals(sl).collect()}
+    totals = {r.yearweek: r.asDict() for r in series.weekly_fault_totals(sl).collect()}
     assert totals["202453"]["power_faults"] == 2
     assert totals["202501"]["hardware_faults"] == 1
     assert totals["202502"]["link_faults"] == 2
     assert totals["202601"]["software_faults"] == 1
-    faults = R.fault_series(R.weekly_fault_totals(sl))
+    faults = series.fault_series(series.weekly_fault_totals(sl))
     assert faults.count() == 4 * 12
 
 
 def test_rounding_is_half_to_even(report):
-    rows = {r.yearweek + r.technology + r.city: r for r in R.display_rounding(report).collect()}
+    rows = {r.yearweek + r.technology + r.city: r for r in series.display_rounding(report).collect()}
     assert rows["2024534GRiyadh"].site_hours_display == 2
     assert rows["2025014GRiyadh"].site_hours_display == 4
     assert rows["2025024GRiyadh"].site_hours_display == 12

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 import netkpi.jobs as jobs
-from netkpi.operators import selection as S
-from netkpi.operators import series as R
+from netkpi.operators import selection
+from netkpi.operators import series
 from netkpi.sources.tables import load_inputs
 from netkpi.plans.report import weekly_report
 from support import data_dir, multiset_diff, rows_of_spark
@@ -18,28 +18,28 @@ def _report(spark, base):
 def test_dashboard_first_load_is_panels_of_default_selection(spark):
     base = data_dir("odd")
     report = _report(spark, base)
-    chosen = S.default_selection(report).first()
-    expected = R.kpi_panels(S.report_slice(report, chosen.city, [chosen.technology]))
+    chosen = selection.default_selection(report).first()
+    expected = series.kpi_panels(selection.report_slice(report, chosen.city, [chosen.technology]))
     assert multiset_diff(rows_of_spark(jobs.dashboard_first_load(spark, base)), rows_of_spark(expected)) == ""
 
 
 def test_all_cities_equals_per_city_panels(spark):
     base = data_dir("sf0.001")
     report = _report(spark, base)
-    techs = [r.technology for r in S.technology_options(report).collect()]
+    techs = [r.technology for r in selection.technology_options(report).collect()]
     everything = jobs.kpi_panels_all_cities(spark, base).cache()
-    cities = [r.city for r in S.city_options(report).collect()]
+    cities = [r.city for r in selection.city_options(report).collect()]
     assert sorted(r.city for r in everything.select("city").distinct().collect()) == sorted(cities)
     for city in cities[:3]:
-        one = R.kpi_panels(S.report_slice(report, city, techs))
+        one = series.kpi_panels(selection.report_slice(report, city, techs))
         assert multiset_diff(rows_of_spark(everything.where(F.col("city") == city)), rows_of_spark(one)) == ""
 
 
 def test_fault_totals_by_city_equal_slice_totals(spark):
     base = data_dir("sf0.001")
     report = _report(spark, base)
-    by_city = R.weekly_fault_totals_by_city(report).where(F.col("city") == "Jeddah").drop("city")
-    single = R.weekly_fault_totals(S.report_slice(report, "Jeddah", ["2G", "3G", "4G", "5G"]))
+    by_city = series.weekly_fault_totals_by_city(report).where(F.col("city") == "Jeddah").drop("city")
+    single = series.weekly_fault_totals(selection.report_slice(report, "Jeddah", ["2G", "3G", "4G", "5G"]))
     assert multiset_diff(rows_of_spark(by_city), rows_of_spark(single)) == ""
 
 
