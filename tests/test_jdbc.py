@@ -36,6 +36,7 @@ class StandInSession:
 def test_partitioned_read_sets_range_options(spark):
     sites = spark.createDataFrame([("S1", "Riyadh")], schemas.SITES)
     reader = RecordingReader({"net.sites": sites})
+    # Made-up connection URL and user name; nothing connects to them.
     df = read_jdbc(
         StandInSession(reader), "jdbc:example://db", "net.sites", schemas.SITES,
         {"user": "u"}, partition_column="id", lower_bound=1, upper_bound=100, num_partitions=4,

@@ -57,6 +57,7 @@ def test_records_round_trip_with_nulls_and_decimal_counts(spark, scratch):
 
 def test_records_missing_key_reads_null(spark, scratch):
     path = scratch("partial")
+    # A made-up exported record that lacks most keys.
     spark.createDataFrame([('{"YEARWEEK": "202501", "ComplaintCount": 3.0}',)], "value string").write.text(path)
     row = read_records(spark, path).first()
     assert row.yearweek == "202501" and row.complaint_count == 3 and row.city is None and row.site_count is None

@@ -23,6 +23,7 @@ from support import multiset_diff, rows_of_spark
 
 
 def _ticket(i, loaded, feedback):
+    # A made-up complaint ticket for the test.
     return (i, datetime(2025, 1, 1), "S1", feedback, "LTE TDD", "r", loaded)
 
 
