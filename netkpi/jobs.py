@@ -205,6 +205,16 @@ def batch_touched_weeks(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def report_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Report counts per key before and after each month's arrivals."""
+    return complaint_ops.report_revisions(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+        tables.load_outages(spark, base),
+        spine_ops.report_spine(tables.load_availability(spark, base)),
+    )
+
+
 def arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     """How late complaint and outage rows arrive, per month of loading."""
     return outage_ops.arrival_lag(tables.load_complaints(spark, base), tables.load_outages(spark, base))

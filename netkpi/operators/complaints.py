@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, ReportConfig
@@ -247,3 +247,66 @@ def batch_touched_weeks(
             F.max("yearweek").alias("last_week"),
         )
     )
+
+
+def report_revisions(
+    complaints: DataFrame,
+    sites: DataFrame,
+    outages: DataFrame,
+    spine: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """How each month's arrivals revise the report's counts, per report key.
+
+    For every calendar month of loading and (yearweek, city, technology) of the spine that
+    the month's rows feed: the key's complaint count and reported-fault count (the twelve
+    fault columns together) before and after that month's rows arrived. A row with
+    ``*_before`` above zero is a late correction of a week already reported.
+
+    Counts are reduced to one row per (month, key) in the scan tasks; the running totals
+    are a window per key ordered by month, holding at most one row per month of loading.
+    """
+    from netkpi.operators.outages import listed_outages
+
+    load_month = F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month")
+    complaint_part = (
+        _counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",))
+        .groupBy(load_month, "yearweek", "city", "technology")
+        .agg(F.count(F.lit(1)).alias("complaints"), F.lit(0).cast("long").alias("faults"))
+    )
+    reported = [label for column, label in config.fault_types if column != "service_faults"]
+    fault_part = (
+        listed_outages(outages, config)
+        .select(
+            load_month,
+            yearweek_key(F.col("started_at")).alias("yearweek"),
+            "city",
+            "technology",
+            F.col("fault_type").isin(*reported).alias("reported"),
+        )
+        .where(F.col("yearweek").isNotNull())
+        .groupBy("load_month", "yearweek", "city", "technology")
+        .agg(F.lit(0).cast("long").alias("complaints"), F.count_if(F.col("reported")).alias("faults"))
+    )
+    per_month = (
+        complaint_part.unionByName(fault_part)
+        .groupBy("load_month", "yearweek", "city", "technology")
+        .agg(F.sum("complaints").alias("complaints"), F.sum("faults").alias("faults"))
+        .where((F.col("complaints") > 0) | (F.col("faults") > 0))
+        .join(spine.select("yearweek", "city", "technology").distinct(), ["yearweek", "city", "technology"], "left_semi")
+    )
+    running = Window.partitionBy("yearweek", "city", "technology").orderBy("load_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    complaints_after = F.sum("complaints").over(running)
+    faults_after = F.sum("faults").over(running)
+    return per_month.select(
+        "load_month",
+        "yearweek",
+        "city",
+        "technology",
+        (complaints_after - F.col("complaints")).cast("long").alias("complaints_before"),
+        complaints_after.cast("long").alias("complaints_after"),
+        (faults_after - F.col("faults")).cast("long").alias("faults_before"),
+        faults_after.cast("long").alias("faults_after"),
+    )

@@ -73,3 +73,24 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     a = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"])
     b = weekly_report(shuffled["complaints"], shuffled["sites"], shuffled["outages"], shuffled["availability"])
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_last_revision_equals_the_report(spark):
+    from pyspark.sql import Window
+
+    base = data_dir("odd")
+    revisions = jobs.report_revisions(spark, base)
+    last = Window.partitionBy("yearweek", "city", "technology").orderBy(F.col("load_month").desc())
+    final = (
+        revisions.withColumn("rank", F.row_number().over(last))
+        .where(F.col("rank") == 1)
+        .select("yearweek", "city", "technology", "complaints_after", "faults_after")
+    )
+    faults = sum(F.col(c) for c in series.REPORT_FAULT_COLUMNS)
+    report = (
+        jobs.weekly_report(spark, base)
+        .select("yearweek", "city", "technology", "complaint_count", faults.alias("faults"))
+        .where((F.col("complaint_count") > 0) | (F.col("faults") > 0))
+        .distinct()
+    )
+    assert multiset_diff(rows_of_spark(final), rows_of_spark(report)) == ""
