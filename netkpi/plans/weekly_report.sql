@@ -35,7 +35,7 @@ WITH complaint_rows AS (
     AND c.opened_at < CAST(:period_end AS TIMESTAMP_NTZ)
     AND c.opened_at >= CAST(:first_day AS TIMESTAMP_NTZ)
 ),
-complaint_summary AS (
+network_complaint_counts AS (
   SELECT r.yearweek, s.city, r.technology, count(*) AS complaint_count
   FROM complaint_rows r
   JOIN sites s ON s.site_id = r.site_id
@@ -43,7 +43,7 @@ complaint_summary AS (
     AND array_contains(:cities, s.city)
   GROUP BY r.yearweek, s.city, r.technology
 ),
-outage_pivot AS (
+fault_type_counts AS (
   SELECT
     concat(
       CAST(year(o.started_at) AS STRING),
@@ -72,31 +72,31 @@ outage_pivot AS (
   GROUP BY 1, o.city, o.technology
 )
 -- Both summaries hold at most one row per (week, report city, generation): broadcast them.
-SELECT /*+ BROADCAST(cs, op) */
-  a.yearweek,
-  a.technology,
-  a.city,
-  a.availability_pct,
-  a.site_unavail_hours,
-  a.cell_unavail_hours,
-  coalesce(a.site_count, 0) AS site_count,
-  coalesce(cs.complaint_count, 0) AS complaint_count,
-  coalesce(op.client_far_end_faults, 0) AS client_far_end_faults,
-  coalesce(op.decommissioned_faults, 0) AS decommissioned_faults,
-  coalesce(op.environment_faults, 0) AS environment_faults,
-  coalesce(op.hardware_faults, 0) AS hardware_faults,
-  coalesce(op.isp_faults, 0) AS isp_faults,
-  coalesce(op.link_faults, 0) AS link_faults,
-  coalesce(op.mgmt_loss_faults, 0) AS mgmt_loss_faults,
-  coalesce(op.mdt_violation_faults, 0) AS mdt_violation_faults,
-  coalesce(op.osp_faults, 0) AS osp_faults,
-  coalesce(op.performance_faults, 0) AS performance_faults,
-  coalesce(op.power_faults, 0) + coalesce(op.power_failure_faults, 0) AS power_faults,
-  coalesce(op.software_faults, 0) AS software_faults
-FROM availability a
-LEFT JOIN complaint_summary cs
-  ON a.yearweek = cs.yearweek AND a.city = cs.city AND a.technology = cs.technology
-LEFT JOIN outage_pivot op
-  ON a.yearweek = op.yearweek AND a.city = op.city AND a.technology = op.technology
-WHERE array_contains(:technologies, a.technology) AND a.yearweek >= :first_week
-ORDER BY a.yearweek, a.city, a.technology
+SELECT /*+ BROADCAST(ncc, ftc) */
+  sp.yearweek,
+  sp.technology,
+  sp.city,
+  sp.availability_pct,
+  sp.site_unavail_hours,
+  sp.cell_unavail_hours,
+  coalesce(sp.site_count, 0) AS site_count,
+  coalesce(ncc.complaint_count, 0) AS complaint_count,
+  coalesce(ftc.client_far_end_faults, 0) AS client_far_end_faults,
+  coalesce(ftc.decommissioned_faults, 0) AS decommissioned_faults,
+  coalesce(ftc.environment_faults, 0) AS environment_faults,
+  coalesce(ftc.hardware_faults, 0) AS hardware_faults,
+  coalesce(ftc.isp_faults, 0) AS isp_faults,
+  coalesce(ftc.link_faults, 0) AS link_faults,
+  coalesce(ftc.mgmt_loss_faults, 0) AS mgmt_loss_faults,
+  coalesce(ftc.mdt_violation_faults, 0) AS mdt_violation_faults,
+  coalesce(ftc.osp_faults, 0) AS osp_faults,
+  coalesce(ftc.performance_faults, 0) AS performance_faults,
+  coalesce(ftc.power_faults, 0) + coalesce(ftc.power_failure_faults, 0) AS power_faults,
+  coalesce(ftc.software_faults, 0) AS software_faults
+FROM availability sp
+LEFT JOIN network_complaint_counts ncc
+  ON sp.yearweek = ncc.yearweek AND sp.city = ncc.city AND sp.technology = ncc.technology
+LEFT JOIN fault_type_counts ftc
+  ON sp.yearweek = ftc.yearweek AND sp.city = ftc.city AND sp.technology = ftc.technology
+WHERE array_contains(:technologies, sp.technology) AND sp.yearweek >= :first_week
+ORDER BY sp.yearweek, sp.city, sp.technology
