@@ -101,6 +101,16 @@ class ReportConfig:
     preferred_technology: str = "4G"
     fault_types: tuple[tuple[str, str], ...] = field(default=FAULT_TYPES)
 
+    def __post_init__(self) -> None:
+        if not (len(self.first_week) == 6 and self.first_week.isdigit()):
+            raise ValueError(f"first_week must be a YYYYWW key, got {self.first_week!r}")
+        if not 0 <= int(self.first_week[4:]) <= 53:
+            raise ValueError(f"first_week has no week {self.first_week[4:]}")
+        if self.period_start >= self.period_end:
+            raise ValueError("period_start must come before period_end")
+        if not self.cities or not self.technologies:
+            raise ValueError("cities and technologies must not be empty")
+
     @property
     def counted_classes(self) -> tuple[str, ...]:
         """Network classes whose complaints are counted."""

@@ -43,3 +43,20 @@ def test_run_sql_binds_parameters(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
     out = run_sql(spark, "SELECT s FROM t WHERE n >= :low", {"t": df}, {"low": 2})
     assert [r.s for r in out.collect()] == ["b"]
+
+
+def test_report_config_rejects_bad_settings():
+    import pytest
+    from datetime import date
+
+    from netkpi.config import ReportConfig
+
+    for bad in (
+        dict(first_week="2025-01"),
+        dict(first_week="202560"),
+        dict(period_start=date(2026, 1, 1), period_end=date(2025, 1, 1)),
+        dict(cities=()),
+    ):
+        with pytest.raises(ValueError):
+            ReportConfig(**bad)
+    assert ReportConfig(first_week="202501").first_week == "202501"
