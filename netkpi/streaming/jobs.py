@@ -11,6 +11,9 @@ ended, neither losing nor recounting rows.
   (yearweek, city, technology). Their state holds one row per key, which grows with the
   number of weeks, not with the number of events; every batch writes the complete, current
   counts as a new version of the output table; readers take the newest complete one.
+  The state is split into the session's ``spark.sql.shuffle.partitions`` parts when the
+  query first starts and keeps that split on restart, so start it from a session sized
+  for the state.
 * The report stream unions both fact streams into one and hands each micro-batch to the
   incremental report refresh, keyed by the batch id, so a replayed batch overwrites its
   own partial counts instead of adding them twice.
