@@ -94,3 +94,19 @@ def test_last_revision_equals_the_report(spark):
         .distinct()
     )
     assert multiset_diff(rows_of_spark(final), rows_of_spark(report)) == ""
+
+
+def test_intensity_is_bounded_and_monotone(spark):
+    from pyspark.sql import Window
+
+    base = data_dir("odd")
+    report = _report(spark, base)
+    everything = report.where(F.col("city").isNotNull())
+    scaled = series.metric_intensity(everything).where(F.col("value").isNotNull())
+    bounds = scaled.agg(F.min("intensity").alias("low"), F.max("intensity").alias("high")).first()
+    assert bounds.low >= 0.0 and bounds.high < 1.0
+    ordered = Window.partitionBy("city", "metric", "technology").orderBy("value", "intensity")
+    steps = scaled.withColumn("previous", F.lag("intensity").over(ordered))
+    assert steps.where(F.col("previous") > F.col("intensity")).count() == 0
+    shade = scaled.where(F.abs(F.col("shade") - (1 - 0.7 * F.col("intensity"))) > 1e-12).count()
+    assert shade == 0
