@@ -88,3 +88,11 @@ def test_zoned_timestamps_fail_the_schema_check(spark, scratch):
     declared = T.StructType(schemas.SITES.fields + [T.StructField("stamp", T.TimestampNTZType())])
     with pytest.raises(SchemaMismatch):
         read_table(spark, path, declared)
+
+
+def test_numeric_week_key_in_records_reads_as_digits(spark, scratch):
+    path = scratch("numeric")
+    # A made-up record whose exporter wrote the week key as a number.
+    spark.createDataFrame([('{"YEARWEEK": 202453, "City": "Riyadh", "siteCount": 3}',)], "value string").write.text(path)
+    row = read_records(spark, path).first()
+    assert row.yearweek == "202453" and row.city == "Riyadh" and row.site_count == 3
