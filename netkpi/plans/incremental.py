@@ -8,8 +8,9 @@ Layout under ``store``:
   replaces it with identical rows instead of adding to it. Partials are aggregates (at most
   one row per key and batch), so re-reading them all for the touched weeks stays cheap.
 * ``report``: the report, partitioned by ``yearweek``. The first run writes every week and
-  then leaves a marker file; later runs rewrite only the weeks their batch touched; their counts are re-summed from the partials of every batch for those
-  weeks, so late rows correct old weeks and all other weeks stay as they are.
+  then leaves a marker file; later runs rewrite only the weeks their batch touched. Those
+  weeks' counts are re-summed from the partials of every batch, so late rows correct old
+  weeks and all other weeks stay as they are.
 
 Everything is an aggregate per key, so a run reads the batch once plus a small slice of
 stored partials, whatever the size of the history.
