@@ -77,32 +77,50 @@ def complaints_in_period(spark: SparkSession, base: str) -> DataFrame:
 
 def complaints_with_city(spark: SparkSession, base: str) -> DataFrame:
     """Complaints paired with the city of every roster row of their site."""
-    return complaint_ops.complaints_with_city(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.complaints_with_city(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def categorized_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaints in the period with city, network class and generation."""
-    return complaint_ops.categorized_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.categorized_complaints(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def network_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Complaints the weekly counts include."""
-    return complaint_ops.network_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.network_complaints(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def weekly_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Network complaint counts per week, city and generation."""
-    return complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.weekly_complaints(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def complaint_class_counts(spark: SparkSession, base: str) -> DataFrame:
     """Complaints in the period per week, city, generation and class, nothing excluded."""
-    return complaint_ops.complaint_class_counts(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.complaint_class_counts(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def complaint_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Every complaint row with the first rule that keeps it out of the counts, or counted."""
-    return complaint_ops.complaint_disposition(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    return complaint_ops.complaint_disposition(
+        tables.load_complaints(spark, base),
+        tables.load_sites(spark, base),
+    )
 
 
 def duplicate_sites(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +161,10 @@ def weekly_fault_pivot(spark: SparkSession, base: str) -> DataFrame:
 def outage_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Every outage row with the first rule that keeps it out of the report, or counted."""
     spine = spine_ops.report_spine(tables.load_availability(spark, base))
-    return outage_ops.outage_disposition(tables.load_outages(spark, base), spine_ops.spine_keys(spine))
+    return outage_ops.outage_disposition(
+        tables.load_outages(spark, base),
+        spine_ops.spine_keys(spine),
+    )
 
 
 # Spine
@@ -161,33 +182,45 @@ def availability_disposition(spark: SparkSession, base: str) -> DataFrame:
 
 def spine_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Report keys that the availability view lists more than once."""
-    return spine_ops.spine_duplicate_keys(spine_ops.report_spine(tables.load_availability(spark, base)))
+    return spine_ops.spine_duplicate_keys(
+        spine_ops.report_spine(tables.load_availability(spark, base)),
+    )
 
 
 def spine_with_complaints(spark: SparkSession, base: str) -> DataFrame:
     """Spine rows with their weekly network complaint count."""
     spine = spine_ops.report_spine(tables.load_availability(spark, base))
-    counts = complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    counts = complaint_ops.weekly_complaints(
+        tables.load_complaints(spark, base), tables.load_sites(spark, base)
+    )
     return spine_ops.spine_with_complaints(spine, counts)
 
 
 def spine_with_faults(spark: SparkSession, base: str) -> DataFrame:
     """Spine rows with their fourteen weekly fault-type counts."""
     spine = spine_ops.report_spine(tables.load_availability(spark, base))
-    return spine_ops.spine_with_faults(spine, outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)))
+    return spine_ops.spine_with_faults(
+        spine,
+        outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)),
+    )
 
 
 def unmatched_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly complaint counts that no report row receives."""
     spine = spine_ops.report_spine(tables.load_availability(spark, base))
-    counts = complaint_ops.weekly_complaints(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+    counts = complaint_ops.weekly_complaints(
+        tables.load_complaints(spark, base), tables.load_sites(spark, base)
+    )
     return spine_ops.unmatched_counts(counts, spine)
 
 
 def unmatched_fault_counts(spark: SparkSession, base: str) -> DataFrame:
     """Weekly fault-type counts that no report row receives."""
     spine = spine_ops.report_spine(tables.load_availability(spark, base))
-    return spine_ops.unmatched_counts(outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)), spine)
+    return spine_ops.unmatched_counts(
+        outage_ops.weekly_fault_pivot(tables.load_outages(spark, base)),
+        spine,
+    )
 
 
 def spine_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -217,7 +250,10 @@ def report_revisions(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     """How late complaint and outage rows arrive, per month of loading."""
-    return outage_ops.arrival_lag(tables.load_complaints(spark, base), tables.load_outages(spark, base))
+    return outage_ops.arrival_lag(
+        tables.load_complaints(spark, base),
+        tables.load_outages(spark, base),
+    )
 
 
 # Report
