@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, repetition, toxicity
+from netkpi.llm import byte_bpe, fm_index, repetition, substring_dedup, toxicity
 from netkpi.llm import token_counts as counting
 
 
@@ -42,3 +42,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from labels, with its offending sentences."""
     return toxicity.held_out_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat elsewhere in long passages, and a digest of the rest."""
+    return substring_dedup.repeat_free_digests(table(spark, folder, "documents"))
