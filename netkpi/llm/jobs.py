@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, repetition, substring_dedup, toxicity
+from netkpi.llm import byte_bpe, fm_index, near_duplicates, repetition, substring_dedup, toxicity
 from netkpi.llm import token_counts as counting
 
 
@@ -47,3 +47,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat elsewhere in long passages, and a digest of the rest."""
     return substring_dedup.repeat_free_digests(table(spark, folder, "documents"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
