@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, near_duplicates, repetition, substring_dedup, toxicity
+from netkpi.llm import byte_bpe, fm_index, near_duplicates, repetition, substring_dedup, surrogates, toxicity
 from netkpi.llm import token_counts as counting
 
 
@@ -19,6 +19,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def surrogate_key() -> bytes:
+    """The secret that surrogates depend on: SURROGATE_KEY, or a fixed one that suits trials only."""
+    return os.environ.get("SURROGATE_KEY", "trial key").encode()[:64]
+
+
 def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids and decoded bytes of every document, as digests."""
     return byte_bpe.round_trip(table(spark, folder, "documents"), byte_bpe.read_ranks(rank_file()))
@@ -52,3 +57,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates for personal data and secrets."""
+    return surrogates.with_surrogates(table(spark, folder, "documents"), surrogate_key())
