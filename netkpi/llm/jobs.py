@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, near_duplicates, repetition, substring_dedup, surrogates, toxicity
+from netkpi.llm import byte_bpe, fm_index, near_duplicates, quality_classifier, repetition, substring_dedup, suffix_model, surrogates, toxicity
 from netkpi.llm import token_counts as counting
 
 
@@ -62,3 +62,13 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets."""
     return surrogates.with_surrogates(table(spark, folder, "documents"), surrogate_key())
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model learnt from most documents finds the text of each."""
+    return suffix_model.score_texts(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from heuristics that vote."""
+    return quality_classifier.quality(table(spark, folder, "documents"))
