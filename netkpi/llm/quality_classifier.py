@@ -21,6 +21,8 @@ from netkpi.llm.tables import add_columns
 from netkpi.llm.words import Words, blocks, find_words, mixed, per_row, text_bytes
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
+#: The largest share of good texts that a heuristic is believed to vote against.
+FALSE_ALARMS = 0.002
 #: Buckets of the hashed features; the last is the constant.
 FEATURES = 1024
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -74,7 +76,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
                 # How often the heuristic votes so on good and on bad texts; it is taken to be right more often than not.
                 on_good = ((good * counts)[own].sum() + 1) / ((good * counts)[cast[:, k]].sum() + 2)
                 on_bad = (((1 - good) * counts)[own].sum() + 1) / (((1 - good) * counts)[cast[:, k]].sum() + 2)
-                gain = np.log(on_good / on_bad)
+                gain = np.log((min(on_good, FALSE_ALARMS) if side == BAD else on_good) / on_bad)
                 odds[own] += max(gain, 0) if side == GOOD else min(gain, 0)
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return good
