@@ -68,9 +68,10 @@ def received(table: pa.Table) -> np.ndarray:
 def repeated(sent: pa.Table) -> pa.Table:
     """Of a bucket's hashes, those that come twice, told to each group that sent them."""
     lists = [np.frombuffer(blob, np.uint64) for blob in sent.column("hashes").to_pylist()]
-    values, counts = np.unique(np.concatenate(lists), return_counts=True)
-    twice = values[counts > 1]
-    told = [np.unique(x[np.isin(x, twice)]).tobytes() for x in lists]
+    _, value, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    twice = np.split(counts[value] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    # A group's hashes come in order, so that doubles are neighbours.
+    told = [x[own & np.append(True, x[1:] != x[:-1])[: len(x)]].tobytes() for x, own in zip(lists, twice, strict=True)]
     return pa.table({"bucket": sent.column("bucket"), "part": sent.column("part"), "hashes": pa.array(told, pa.binary())}).filter(
         pa.array([len(x) > 0 for x in told], pa.bool_())
     )
