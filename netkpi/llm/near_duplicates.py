@@ -29,7 +29,7 @@ REGISTERS = BANDS * ROWS
 #: The last four bits of each register, 16 registers to a number.
 SKETCHES = REGISTERS // 16
 #: Share of equal registers from which two nodes of different classes are compared exactly.
-ALIKE = 0.75
+ALIKE = 0.72
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,12 +115,17 @@ def equal_registers(a: str, b: str) -> Column:
     return total
 
 
+def similar(x: str, y: str, similarity: float) -> Column:
+    """Whether two sets of shingles have at least this Jaccard similarity."""
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= similarity * (F.size(x) + F.size(y) - shared)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Of distinct pairs (a, b) of nodes, those whose sets of shingles have at least this Jaccard similarity."""
+    """Of pairs (a, b) of nodes, those whose sets of shingles are similar, each once."""
     of_b = pairs.distinct().join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     both = of_b.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.filter(similar("x", "y", similarity)).select("a", "b")
 
 
 def duplicate_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -142,12 +147,16 @@ def duplicate_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = components(links)
     known = mates.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed_up = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    known = known.join(mixed_up.select("bucket"), "bucket").join(nodes.select("node", "sketch"), "node")
+    known = known.join(mixed_up.select("bucket"), "bucket").join(nodes.select("node", "sketch", "bands"), "node").join(sets, "node")
     left, right = known.alias("left"), known.alias("right")
     alike = equal_registers("left", "right") >= REGISTERS * (ALIKE + (1 - ALIKE) / 16)
     apart = (F.col("left.component") != F.col("right.component")) & (F.col("left.node") < F.col("right.node"))
-    rest = left.join(right, (F.col("left.bucket") == F.col("right.bucket")) & apart & alike)
-    more = verified(rest.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")), sets, similarity)
+    # Two nodes that share several buckets meet in one of them only.
+    here = F.array_min(F.array_intersect("left.bands", "right.bands")) == F.col("left.bucket")
+    # The exact test is the last part of the condition, so that only links leave the join.
+    meet = (F.col("left.bucket") == F.col("right.bucket")) & apart & alike & here
+    more = left.join(right, meet & similar("left.shingles", "right.shingles", similarity))
+    more = more.select(F.col("left.node").alias("a"), F.col("right.node").alias("b"))
     return links.unionByName(more)
 
 

@@ -21,6 +21,8 @@ from netkpi.llm.tables import add_columns
 from netkpi.llm.words import Words, blocks, find_words, mixed, per_row, text_bytes
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
+#: How many heuristics vote.
+HEURISTICS = 7
 #: The largest share of good texts that a heuristic is believed to vote against.
 FALSE_ALARMS = 0.002
 #: Buckets of the hashed features; the last is the constant.
@@ -124,7 +126,7 @@ def fit(documents: DataFrame, sample: int = 4000) -> Scorer:
     texts = documents.select("text")
     # At most 3 to the power of the number of heuristics.
     found = add_columns(texts, "votes binary", describe).groupBy("votes").count().collect()
-    patterns = np.array([list(row["votes"]) for row in found], np.int64).reshape(len(found), -1)
+    patterns = np.array([list(row["votes"]) for row in found], np.int64).reshape(len(found), HEURISTICS)
     counts = np.array([row["count"] for row in found], np.float64)
     label = dict(zip((bytes(row["votes"]) for row in found), estimate(patterns, counts) if len(found) else [], strict=True))
 
@@ -142,7 +144,7 @@ def fit(documents: DataFrame, sample: int = 4000) -> Scorer:
     share = min(1.0, sample / max(1.0, counts.sum()))
     chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * sample)
     rows = chosen.mapInArrow(vectors, "inputs binary, target double").collect()
-    inputs = np.frombuffer(b"".join(row["inputs"] for row in rows), np.float32).reshape(-1, FEATURES)
+    inputs = np.frombuffer(b"".join(row["inputs"] for row in rows), np.float32).reshape(len(rows), FEATURES)
     return train(inputs, np.array([row["target"] for row in rows], np.float32))
 
 
