@@ -24,7 +24,6 @@ def report_statement() -> str:
 
 def report_parameters(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, object]:
     """Named parameters of the statement for ``config``."""
-    lte = [label for label, generation in config.raw_technology_map if generation == "4G"]
     return {
         "period_start": f"{config.period_start.isoformat()} 00:00:00",
         "period_end": f"{config.period_end.isoformat()} 00:00:00",
@@ -33,7 +32,7 @@ def report_parameters(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, object
         "optimization": F.array(*[F.lit(v) for v in config.optimization_feedback]),
         "non_network": F.array(*[F.lit(v) for v in config.non_network_feedback]),
         "operation": F.array(*[F.lit(v) for v in config.operation_feedback]),
-        "lte_labels": F.array(*[F.lit(v) for v in lte]),
+        "generations": F.create_map(*[F.lit(v) for pair in config.raw_technology_map for v in pair]),
         "first_week": F.lit(config.first_week),
         "first_day": f"{first_day_of_week_key(config.first_week).isoformat()} 00:00:00",
     }

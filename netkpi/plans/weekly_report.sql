@@ -3,7 +3,7 @@
 --   :cities                     array of report cities
 --   :technologies               array of report generations
 --   :optimization, :non_network, :operation   arrays of feedback labels per network class
---   :lte_labels                 array of raw labels that mean 4G
+--   :generations                map of raw technology labels to radio generations
 --   :first_week                 first report week key, compared as text
 --   :first_day                  first day whose week key is at least :first_week, as
 --                               'yyyy-MM-dd HH:mm:ss'; bounds the fact scans so that older
@@ -19,11 +19,7 @@ WITH complaint_rows AS (
         WHEN month(c.opened_at) = 12 AND weekofyear(c.opened_at) = 1 THEN 53
         ELSE weekofyear(c.opened_at) END AS STRING), 2, '0')) AS yearweek,
     c.site_id,
-    CASE
-      WHEN array_contains(:lte_labels, c.technology) THEN '4G'
-      WHEN c.technology IN ('2G', '3G', '5G') THEN c.technology
-      ELSE 'Unknown'
-    END AS technology,
+    coalesce(try_element_at(:generations, c.technology), 'Unknown') AS technology,
     CASE
       WHEN array_contains(:optimization, c.feedback) THEN 'Optimization'
       WHEN array_contains(:non_network, c.feedback) THEN 'Non Network'

@@ -35,7 +35,8 @@ def read_jdbc(
     last query).
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("fetchsize", str(fetch_size))
+    # Database timestamps are wall-clock times; Spark takes them for zoned ones otherwise.
+    reader = reader.option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:

@@ -37,11 +37,15 @@ from netkpi.plans.storage import latest_committed_version, version_path
 
 
 def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """File stream over a landing folder of Parquet extracts, oldest files first."""
+    """File stream over a landing folder of Parquet extracts, oldest files first.
+
+    A file counts however old it is: Spark would skip those a week older than the newest one.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 

@@ -46,6 +46,7 @@ def test_partitioned_read_sets_range_options(spark):
     assert (reader.options["partitionColumn"], reader.options["lowerBound"], reader.options["upperBound"],
             reader.options["numPartitions"]) == ("id", "1", "100", "4")
     assert reader.options["user"] == "u"
+    assert reader.options["preferTimestampNTZ"] == "true"
 
 
 def test_partitioned_read_needs_bounds(spark):

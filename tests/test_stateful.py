@@ -113,7 +113,7 @@ def test_snapshot_serves_city_slice(spark, scratch):
     assert multiset_diff(rows_of_spark(stored), rows_of_spark(report.where(F.col("city") == "Riyadh"))) == ""
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(city" in plan and "(city#" in plan.split("PartitionFilters:")[1]
+    assert "PartitionFilters: [isnotnull(city_part" in plan and "(city_part#" in plan.split("PartitionFilters:")[1]
 
 
 def test_parameterised_statement(spark):
