@@ -155,23 +155,42 @@ def training_rows(documents: DataFrame, labels: DataFrame, held_out: Column, sam
 def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 4000) -> Model:
     """Train on a bounded sample of the labelled documents that `held_out`, a condition on doc_id, leaves for training."""
 
-    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block with its features' rows, sentences and hashes, ordered, each feature once a sentence."""
         for block in blocks(batches, "text"):
             data, bounds = text_bytes(block.column("text"))
             words = find_words(data, bounds, ALPHANUMERIC)
-            number = sentences(data, bounds, words)
-            found = features(data, words)
-            hashes, numbers = [], []
-            for i, j in zip(words.rows[:-1], words.rows[1:], strict=True):
-                # Each feature counts once a sentence.
-                owner = np.repeat(number[i:j].astype(np.uint64), found.shape[1])
-                pairs = np.unique(np.stack([owner, found[i:j].ravel()]), axis=1)
-                hashes.append(pairs[1].tobytes())
-                numbers.append((pairs[0] - pairs[0][:1]).astype(np.int32).tobytes())
-            columns = [block.column("toxic").cast(pa.int32()), pa.array(hashes, pa.binary()), pa.array(numbers, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "hashes", "numbers"])
-
-    rows = training_rows(documents, labels, held_out, sample).mapInArrow(described, "toxic int, hashes binary, numbers binary").collect()
+            hashes = features(data, words)
+            width = hashes.shape[1]
+            yield block, np.repeat(words.row_of, width), np.repeat(sentences(data, bounds, words), width), hashes.ravel()
+
+    def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, row, _, hashes in each(batches):
+            pairs = np.unique(np.stack([row.astype(np.uint64), hashes]), axis=1)
+            toxic = block.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)[pairs[0].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(toxic)], names=["feature", "toxic"])
+
+    chosen = training_rows(documents, labels, held_out, sample)
+    sizes = {int(row["toxic"]): row["count"] for row in chosen.groupBy("toxic").count().collect()}
+    n_clean, n_toxic = max(1, sizes.get(0, 0)), max(1, sizes.get(1, 0))
+    counts = chosen.mapInArrow(present, "feature long, toxic long").groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    # The same test as in `train`, made where the words are, so that only telling features reach it.
+    telling = counts.filter((F.col("bad") >= max(3, n_toxic / 200)) & (F.col("bad") / n_toxic > 5 * (F.col("n") - F.col("bad") + 1) / n_clean))
+    known = np.array([row["feature"] for row in telling.select("feature").collect()], np.int64).view(np.uint64)
+
+    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, row, number, hashes in each(batches):
+            # Every sentence counts, so that each keeps one feature: 0, which all texts have.
+            hashes = np.where(np.isin(hashes, known), hashes, np.uint64(0))
+            pairs = np.unique(np.stack([number.astype(np.uint64), hashes]), axis=1)
+            rows = np.zeros(int(number[-1]) + 1 if len(number) else 0, np.int64)
+            rows[number] = row
+            ends = np.searchsorted(rows[pairs[0].astype(np.int64)], np.arange(1, block.num_rows))
+            found = [np.split(part, ends) for part in (pairs[1], pairs[0].astype(np.int32))]
+            blobs = [pa.array([x.tobytes() for x in part], pa.binary()) for part in found]
+            yield pa.RecordBatch.from_arrays([block.column("toxic").cast(pa.int32()), *blobs], names=["toxic", "hashes", "numbers"])
+
+    rows = chosen.mapInArrow(described, "toxic int, hashes binary, numbers binary").collect()
     found = [(np.frombuffer(r.hashes, np.uint64), np.frombuffer(r.numbers, np.int32).astype(np.int64)) for r in rows]
     return train(found, np.array([r.toxic for r in rows], np.int64))
 
