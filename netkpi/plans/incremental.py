@@ -4,16 +4,17 @@ Layout under ``store``:
 
 * ``partials``: per-batch weekly counts, one row per (yearweek, city, technology) with the
   complaint count and the fourteen fault-type counts of that batch alone, partitioned by
-  ``batch``. A run overwrites exactly its own batch's partition, so running a batch again
-  replaces it with identical rows instead of adding to it. Partials are aggregates (at most
-  one row per key and batch), so re-reading them all for the touched weeks stays cheap.
+  ``yearweek`` and ``batch``. A run overwrites exactly its own batch's partitions, so running
+  a batch again replaces it instead of adding to it. A week that a corrected batch no longer
+  feeds keeps one row of zeros in its place.
 * ``report``: the report, partitioned by ``yearweek``. The first run writes every week and
-  then leaves a marker file; later runs rewrite only the weeks their batch touched. Those
-  weeks' counts are re-summed from the partials of every batch, so late rows correct old
-  weeks and all other weeks stay as they are.
+  then leaves a marker file; later runs rewrite only the weeks that their batch feeds or used
+  to feed, and those whose availability rows are new or changed. Those weeks' counts are
+  re-summed from the partials of every batch, so late rows correct old weeks and all other
+  weeks stay as they are. A week whose availability rows are all withdrawn keeps its last rows.
 
-Everything is an aggregate per key, so a run reads the batch once plus a small slice of
-stored partials, whatever the size of the history.
+Everything is an aggregate per key, so a run reads the batch once plus the stored partials of
+the weeks it rewrites, whatever the size of the history.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, KEY, PIVOT_FAULT_COLUMNS, ReportConfig
+from netkpi.functions.measures import zero_fill
 from netkpi.operators.complaints import weekly_complaints
 from netkpi.operators.outages import weekly_fault_pivot
-from netkpi.operators.spine import report_spine
+from netkpi.operators.spine import SPINE_COLUMNS, report_spine
 from netkpi.plans.report import report_columns, sort_report
 from netkpi.plans.storage import path_exists, write_marker
 from netkpi.schemas import REPORT, REPORT_COLUMNS
@@ -63,6 +65,25 @@ def _write_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def _weeks_of_batch(partials: DataFrame, batch_id: str) -> list[str]:
+    """Weeks that hold a part of this batch: partition keys, at most one per week of history."""
+    weeks = partials.where(F.col("batch") == F.lit(batch_id)).select("yearweek").distinct()
+    return [row["yearweek"] for row in weeks.collect() if row["yearweek"] is not None]
+
+
+def _changed_weeks(spine: DataFrame, report: DataFrame) -> list[str]:
+    """Weeks whose spine rows differ from the availability columns of the stored report."""
+
+    def digests(rows: DataFrame) -> DataFrame:
+        # JSON names its fields, so that a NULL in one column differs from a NULL in another.
+        row = rows.withColumn("site_count", zero_fill(F.col("site_count"))).select(
+            "yearweek", F.xxhash64(F.to_json(F.struct(*SPINE_COLUMNS))).cast("decimal(38,0)").alias("row")
+        )
+        return row.groupBy("yearweek").agg(F.count("row").alias("rows"), F.sum("row").alias("digest"))
+
+    return [row["yearweek"] for row in digests(spine).subtract(digests(report)).collect()]
+
+
 def read_refreshed_report(spark: SparkSession, store: str) -> DataFrame:
     """The stored report, in report order."""
     return sort_report(spark.read.schema(REPORT).parquet(f"{store}/report").select(*REPORT_COLUMNS))
@@ -87,26 +108,30 @@ def refresh_report(
     counts = batch_counts(complaints, sites, outages, config).select(
         F.lit(batch_id).alias("batch"), *KEY, *COUNT_COLUMNS
     )
-    _write_partitions(counts, partials_path, "batch")
+    if path_exists(spark, partials_path):
+        earlier = _weeks_of_batch(spark.read.schema(counts.schema).parquet(partials_path), batch_id)
+        # A row without a city joins no report row; it replaces what the batch held before.
+        blank = spark.createDataFrame([(week,) for week in earlier], "yearweek string").select(
+            F.lit(batch_id).alias("batch"),
+            "yearweek",
+            *[F.lit(None).cast("string").alias(c) for c in KEY if c != "yearweek"],
+            *[F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS],
+        )
+        counts = counts.unionByName(blank)
+    _write_partitions(counts.repartition("yearweek"), partials_path, "yearweek", "batch")
 
     partials = spark.read.schema(counts.schema).parquet(partials_path)
     spine = report_spine(availability, config)
     initialized = f"{report_path}/{INITIALIZED_MARKER}"
     if path_exists(spark, initialized):
-        # The weeks this batch touched: a short list of partition keys, at most one per
-        # week of history. Weeks before the first report week hold no report rows.
-        touched = partials.where(F.col("batch") == F.lit(batch_id)).select("yearweek").distinct()
-        weeks = sorted(
-            row["yearweek"]
-            for row in touched.collect()
-            if row["yearweek"] is not None and row["yearweek"] >= config.first_week
-        )
+        # Weeks before the first report week hold no report rows.
+        fed = {week for week in _weeks_of_batch(partials, batch_id) if week >= config.first_week}
+        weeks = sorted(fed.union(_changed_weeks(spine, spark.read.schema(REPORT).parquet(report_path))))
         if not weeks:
             return
         partials = partials.where(F.col("yearweek").isin(*weeks))
         spine = spine.where(F.col("yearweek").isin(*weeks))
     totals = partials.groupBy(*KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-    # Totals hold at most one row per (week, report city, generation): safe to broadcast.
-    rows = report_columns(spine.join(F.broadcast(totals), list(KEY), "left")).select(*REPORT_COLUMNS)
-    _write_partitions(rows, report_path, "yearweek")
+    rows = report_columns(spine.join(totals, list(KEY), "left")).select(*REPORT_COLUMNS)
+    _write_partitions(rows.repartition("yearweek"), report_path, "yearweek")
     write_marker(spark, initialized)

@@ -90,6 +90,30 @@ def test_incremental_refresh_matches_full_report(spark, scratch):
     assert untouched and all(after.get(p) == before[p] for p in untouched)
 
 
+def test_refresh_follows_corrected_batches_and_new_availability(spark, scratch):
+    i, complaints, outages = _golden_batches(spark)
+    store = scratch("refresh_corrected")
+    newest = i["availability"].agg(F.max("yearweek")).first()[0]
+    known = i["availability"].where(F.col("yearweek") < newest)
+    none = complaints.limit(0), outages.limit(0)
+
+    def check(complaints, outages, availability):
+        expected = weekly_report(complaints, i["sites"], outages, availability)
+        assert rows_of_spark(read_refreshed_report(spark, store)) == rows_of_spark(expected)
+
+    refresh_report(spark, store, "all", complaints, outages, i["sites"], known)
+    check(complaints, outages, known)
+    # A batch without events still brings in a week that is new in the availability view.
+    refresh_report(spark, store, "empty", *none, i["sites"], i["availability"])
+    check(complaints, outages, i["availability"])
+    # The corrected batch withdraws the events of 2026, then all of them.
+    before_2026 = F.lit("2026-01-01").cast("timestamp_ntz")
+    fewer = complaints.where(F.col("opened_at") < before_2026), outages.where(F.col("started_at") < before_2026)
+    for corrected in (fewer, none):
+        refresh_report(spark, store, "all", *corrected, i["sites"], i["availability"])
+        check(*corrected, i["availability"])
+
+
 def test_resumable_write_finishes_after_stop(spark, scratch):
     i = golden.inputs(spark)
     report = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"], sort=False)
