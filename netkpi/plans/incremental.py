@@ -4,17 +4,19 @@ Layout under ``store``:
 
 * ``partials``: per-batch weekly counts, one row per (yearweek, city, technology) with the
   complaint count and the fourteen fault-type counts of that batch alone, partitioned by
-  ``yearweek`` and ``batch``. A run overwrites exactly its own batch's partitions, so running
-  a batch again replaces it instead of adding to it. A week that a corrected batch no longer
-  feeds keeps one row of zeros in its place.
+  ``batch``. A run overwrites exactly its own batch's partition, so running a batch again
+  replaces it instead of adding to it. A week that a corrected batch no longer feeds keeps
+  one row of zeros in its place.
+* ``availability``: versions of a small table of week digests, which tell the weeks whose
+  availability rows are new or changed since the last run.
 * ``report``: the report, partitioned by ``yearweek``. The first run writes every week and
   then leaves a marker file; later runs rewrite only the weeks that their batch feeds or used
-  to feed, and those whose availability rows are new or changed. Those weeks' counts are
+  to feed, and those with new or changed availability rows. Those weeks' counts are
   re-summed from the partials of every batch, so late rows correct old weeks and all other
   weeks stay as they are. A week whose availability rows are all withdrawn keeps its last rows.
 
-Everything is an aggregate per key, so a run reads the batch once plus the stored partials of
-the weeks it rewrites, whatever the size of the history.
+Everything is an aggregate per key, so a run reads the batch once plus stored partials, at most
+one row per key and batch.
 """
 
 from __future__ import annotations
@@ -23,12 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.config import DEFAULT_CONFIG, KEY, PIVOT_FAULT_COLUMNS, ReportConfig
-from netkpi.functions.measures import zero_fill
 from netkpi.operators.complaints import weekly_complaints
 from netkpi.operators.outages import weekly_fault_pivot
 from netkpi.operators.spine import SPINE_COLUMNS, report_spine
 from netkpi.plans.report import report_columns, sort_report
-from netkpi.plans.storage import path_exists, write_marker
+from netkpi.plans.storage import latest_committed_version, path_exists, version_numbers, version_path, write_marker
 from netkpi.schemas import REPORT, REPORT_COLUMNS
 
 COUNT_COLUMNS = ("complaint_count", *PIVOT_FAULT_COLUMNS)
@@ -71,17 +72,11 @@ def _weeks_of_batch(partials: DataFrame, batch_id: str) -> list[str]:
     return [row["yearweek"] for row in weeks.collect() if row["yearweek"] is not None]
 
 
-def _changed_weeks(spine: DataFrame, report: DataFrame) -> list[str]:
-    """Weeks whose spine rows differ from the availability columns of the stored report."""
-
-    def digests(rows: DataFrame) -> DataFrame:
-        # JSON names its fields, so that a NULL in one column differs from a NULL in another.
-        row = rows.withColumn("site_count", zero_fill(F.col("site_count"))).select(
-            "yearweek", F.xxhash64(F.to_json(F.struct(*SPINE_COLUMNS))).cast("decimal(38,0)").alias("row")
-        )
-        return row.groupBy("yearweek").agg(F.count("row").alias("rows"), F.sum("row").alias("digest"))
-
-    return [row["yearweek"] for row in digests(spine).subtract(digests(report)).collect()]
+def _week_digests(spine: DataFrame) -> DataFrame:
+    """Per week a digest of its spine rows, which tells whether any was added, withdrawn or changed."""
+    # JSON names its fields, so that a NULL in one column differs from a NULL in another.
+    row = F.xxhash64(F.to_json(F.struct(*SPINE_COLUMNS))).cast("decimal(38,0)")
+    return spine.groupBy("yearweek").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
 
 
 def read_refreshed_report(spark: SparkSession, store: str) -> DataFrame:
@@ -118,15 +113,19 @@ def refresh_report(
             *[F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS],
         )
         counts = counts.unionByName(blank)
-    _write_partitions(counts.repartition("yearweek"), partials_path, "yearweek", "batch")
+    _write_partitions(counts.repartition("batch"), partials_path, "batch")
 
     partials = spark.read.schema(counts.schema).parquet(partials_path)
     spine = report_spine(availability, config)
+    digests = _week_digests(spine)
+    known = latest_committed_version(spark, f"{store}/availability")
+    changed = digests if known is None else digests.subtract(spark.read.schema(digests.schema).parquet(known))
+    new_weeks = {row["yearweek"] for row in changed.select("yearweek").collect()}
     initialized = f"{report_path}/{INITIALIZED_MARKER}"
     if path_exists(spark, initialized):
         # Weeks before the first report week hold no report rows.
         fed = {week for week in _weeks_of_batch(partials, batch_id) if week >= config.first_week}
-        weeks = sorted(fed.union(_changed_weeks(spine, spark.read.schema(REPORT).parquet(report_path))))
+        weeks = sorted(fed | new_weeks)
         if not weeks:
             return
         partials = partials.where(F.col("yearweek").isin(*weeks))
@@ -134,4 +133,7 @@ def refresh_report(
     totals = partials.groupBy(*KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
     rows = report_columns(spine.join(totals, list(KEY), "left")).select(*REPORT_COLUMNS)
     _write_partitions(rows.repartition("yearweek"), report_path, "yearweek")
+    if new_weeks:
+        version = max(version_numbers(spark, f"{store}/availability"), default=0) + 1
+        digests.coalesce(1).write.parquet(version_path(f"{store}/availability", version))
     write_marker(spark, initialized)

@@ -1,11 +1,12 @@
 """Write the weekly report week by week so that a stopped run can resume.
 
-The report is written into a table partitioned by ``yearweek``, a group of weeks per
-write job. Each job overwrites only the week partitions it holds, and a week's folder
-appears only when its job commits, complete. A restarted run lists the weeks already in
-the table and writes only the others, so no week is missing and none is written twice.
-The report is first saved once to the job's work folder, so each group reads stored rows
-instead of recomputing the report from the inputs.
+The report is written into a table partitioned by ``yearweek``, a group of weeks per write
+job; each job overwrites only the week partitions it holds. A work folder, the same for all
+runs of one job, keeps what a restart needs:
+
+* ``report``: the report, saved once, so neither later groups nor later runs recompute it.
+* ``written``: the weeks whose write job has finished. Only these count as written: a week
+  that a stopped job left half-moved is written again, in place.
 """
 
 from __future__ import annotations
@@ -13,62 +14,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.plans.storage import child_names, path_exists
+from netkpi.plans.storage import latest_committed_version, path_exists, version_numbers, version_path
 from netkpi.schemas import REPORT, REPORT_COLUMNS
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+def saved_report(spark: SparkSession, report: DataFrame, work: str) -> DataFrame:
+    """The copy of ``report`` in the work folder, written now unless an earlier run finished it."""
+    store = f"{work}/report"
+    path = latest_committed_version(spark, store)
+    if path is None:
+        path = version_path(store, max(version_numbers(spark, store), default=0) + 1)
+        report.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(REPORT).parquet(path).select(*REPORT_COLUMNS)
 
 
-class RunStopped(RuntimeError):
-    """Raised when a run stops on purpose after its allowed number of write jobs."""
+def remaining_weeks(spark: SparkSession, saved: DataFrame, work: str) -> list[str | None]:
+    """Weeks of the saved report that no finished write job holds, in order, the NULL week first."""
+    weeks = saved.select("yearweek").distinct()
+    if path_exists(spark, f"{work}/written"):
+        weeks = weeks.subtract(spark.read.schema("yearweek string").parquet(f"{work}/written"))
+    return sorted((row["yearweek"] for row in weeks.collect()), key=lambda w: (w is not None, w))
 
 
-def written_weeks(spark: SparkSession, table: str) -> set[str | None]:
-    """Weeks whose partition folder exists in the output table (None for the NULL week)."""
-    weeks: set[str | None] = set()
-    for name in child_names(spark, table):
-        if name.startswith("yearweek="):
-            value = name[len("yearweek="):]
-            weeks.add(None if value == _NULL_PARTITION else value)
-    return weeks
+def write_weeks(saved: DataFrame, table: str, work: str, weeks: list[str | None]) -> None:
+    """Write these weeks of the saved report into ``table`` in one job, then note them as written."""
+    condition = F.col("yearweek").isin(*[w for w in weeks if w is not None])
+    if None in weeks:
+        condition = F.col("yearweek").isNull() | condition
+    rows = saved.where(condition)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("yearweek")
+        .parquet(table)
+    )
+    rows.select("yearweek").distinct().write.mode("append").parquet(f"{work}/written")
 
 
 def write_report_by_week(
-    spark: SparkSession,
-    report: DataFrame,
-    table: str,
-    staging: str,
-    weeks_per_job: int = 13,
-    max_jobs: int | None = None,
+    spark: SparkSession, report: DataFrame, table: str, work: str, weeks_per_job: int = 13
 ) -> None:
-    """Write ``report`` into ``table`` by week, skipping weeks a previous run completed.
+    """Write ``report`` into ``table`` by week, skipping weeks that a run with this work folder finished.
 
-    ``staging`` is a folder for this run's saved copy of the report. ``max_jobs`` stops the
-    run with RunStopped after that many write jobs (used to exercise restarts).
+    A new report needs a new work folder.
     """
-    report.write.mode("errorifexists").parquet(staging)
-    saved = spark.read.schema(REPORT).parquet(staging).select(*REPORT_COLUMNS)
-    weeks = [row["yearweek"] for row in saved.select("yearweek").distinct().collect()]
-    done = written_weeks(spark, table)
-    remaining = sorted((w for w in weeks if w not in done), key=lambda w: (w is not None, w))
-    groups = [remaining[i : i + weeks_per_job] for i in range(0, len(remaining), weeks_per_job)]
-    if not weeks and not path_exists(spark, table):
+    saved = saved_report(spark, report, work)
+    remaining = remaining_weeks(spark, saved, work)
+    if not remaining and not path_exists(spark, table):
         # An empty report still leaves a readable, empty table behind.
         saved.where(F.lit(False)).write.mode("errorifexists").partitionBy("yearweek").parquet(table)
-    for number, group in enumerate(groups):
-        if max_jobs is not None and number >= max_jobs:
-            raise RunStopped(f"stopped after {max_jobs} write jobs; {len(groups) - number} remain")
-        real = [w for w in group if w is not None]
-        condition = F.col("yearweek").isin(*real) if real else F.lit(False)
-        if None in group:
-            condition = condition | F.col("yearweek").isNull()
-        (
-            saved.where(condition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("yearweek")
-            .parquet(table)
-        )
+    for i in range(0, len(remaining), weeks_per_job):
+        write_weeks(saved, table, work, remaining[i : i + weeks_per_job])
 
 
 def read_weekly_table(spark: SparkSession, table: str) -> DataFrame:

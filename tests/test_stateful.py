@@ -4,7 +4,6 @@ streams and the parameterised statement."""
 import os
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 import golden
@@ -14,7 +13,7 @@ from netkpi.operators.current_state import latest_versions
 from netkpi.plans.current_state import merge_extract, read_state
 from netkpi.plans.incremental import read_refreshed_report, refresh_report
 from netkpi.plans.report import weekly_report
-from netkpi.plans.resumable import RunStopped, read_weekly_table, write_report_by_week
+from netkpi.plans.resumable import read_weekly_table, remaining_weeks, saved_report, write_report_by_week, write_weeks
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice
 from netkpi.plans.sql_report import weekly_report_sql
 from netkpi.streaming import jobs as streams
@@ -117,12 +116,15 @@ def test_refresh_follows_corrected_batches_and_new_availability(spark, scratch):
 def test_resumable_write_finishes_after_stop(spark, scratch):
     i = golden.inputs(spark)
     report = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"], sort=False)
-    table = scratch("weekly")
-    with pytest.raises(RunStopped):
-        write_report_by_week(spark, report, table, scratch("stage"), weeks_per_job=2, max_jobs=1)
+    table, work = scratch("weekly"), scratch("weekly_work")
+    # A run that stops after its first write job.
+    saved = saved_report(spark, report, work)
+    write_weeks(saved, table, work, remaining_weeks(spark, saved, work)[:2])
+    copy = _files(work + "/report")
     first = _files(table)
     assert len(read_weekly_table(spark, table).select("yearweek").distinct().collect()) == 2
-    write_report_by_week(spark, report, table, scratch("stage"), weeks_per_job=2)
+    write_report_by_week(spark, report, table, work, weeks_per_job=2)
+    assert _files(work + "/report") == copy  # the restart reads the saved report
     assert multiset_diff(rows_of_spark(read_weekly_table(spark, table)), rows_of_spark(report)) == ""
     after = _files(table)
     assert all(after.get(p) == m for p, m in first.items() if "yearweek=" in p)
