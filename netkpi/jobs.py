@@ -7,14 +7,17 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.functions.weeks import yearweek_key
 from netkpi.operators import complaints as complaint_ops
 from netkpi.operators import outages as outage_ops
-from netkpi.operators import selection, series
+from netkpi.operators import insights, selection, series
 from netkpi.operators import spine as spine_ops
+from netkpi.operators.selection import DEFAULT_CITY, DEFAULT_TECHS
 from netkpi.plans import report as report_plan
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice, store_report
 from netkpi.plans.sql_report import weekly_report_sql as report_from_sql
@@ -30,8 +33,8 @@ def _report(spark: SparkSession, base: str, sort: bool = False) -> DataFrame:
     )
 
 
-def _slice(spark: SparkSession, base: str) -> DataFrame:
-    return selection.report_slice(_report(spark, base))
+def _slice(spark: SparkSession, base: str, city: str, techs: Sequence[str]) -> DataFrame:
+    return selection.report_slice(_report(spark, base), city, techs)
 
 
 # Loads
@@ -282,11 +285,11 @@ def rounded_measures(spark: SparkSession, base: str) -> DataFrame:
     return series.display_rounding(_report(spark, base))
 
 
-def report_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Riyadh's rows read back from the report stored once, partitioned by city."""
+def report_snapshot(spark: SparkSession, base: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """One city's rows read back from the report stored once, partitioned by city."""
     path = workspace(spark, "report_snapshot")
     store_report(_report(spark, base), path)
-    return stored_city_slice(spark, path, selection.DEFAULT_CITY)
+    return stored_city_slice(spark, path, city)
 
 
 def report_records_export(spark: SparkSession, base: str) -> DataFrame:
@@ -299,14 +302,18 @@ def report_records_export(spark: SparkSession, base: str) -> DataFrame:
 # Selections
 
 
-def report_slice(spark: SparkSession, base: str) -> DataFrame:
-    """Report rows of the default city and technologies."""
-    return _slice(spark, base)
+def report_slice(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Report rows of one city and some technologies."""
+    return _slice(spark, base, city, techs)
 
 
-def slice_fault_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Key and fault columns of the default slice."""
-    return selection.slice_fault_columns(_slice(spark, base)).select(
+def slice_fault_columns(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Key and fault columns of the slice."""
+    return selection.slice_fault_columns(_slice(spark, base, city, techs)).select(
         "yearweek", "city", "technology", *[c for c in selection.REPORT_FAULT_COLUMNS]
     )
 
@@ -346,9 +353,11 @@ def complaint_series(spark: SparkSession, base: str) -> DataFrame:
     return series.complaint_series(_report(spark, base))
 
 
-def weekly_fault_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Fault totals per week of the default slice."""
-    return series.weekly_fault_totals(_slice(spark, base))
+def weekly_fault_totals(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Fault totals per week of the slice."""
+    return series.weekly_fault_totals(_slice(spark, base, city, techs))
 
 
 def weekly_fault_totals_by_city(spark: SparkSession, base: str) -> DataFrame:
@@ -356,34 +365,46 @@ def weekly_fault_totals_by_city(spark: SparkSession, base: str) -> DataFrame:
     return series.weekly_fault_totals_by_city(_report(spark, base))
 
 
-def fault_series(spark: SparkSession, base: str) -> DataFrame:
-    """Fault totals of the default slice as one series per fault type."""
-    return series.fault_series(series.weekly_fault_totals(_slice(spark, base)))
+def fault_series(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Fault totals of the slice as one series per fault type."""
+    return series.fault_series(series.weekly_fault_totals(_slice(spark, base, city, techs)))
 
 
-def metric_series(spark: SparkSession, base: str) -> DataFrame:
-    """Long metric series of the default slice."""
-    return series.metric_series(_slice(spark, base))
+def metric_series(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Long metric series of the slice."""
+    return series.metric_series(_slice(spark, base, city, techs))
 
 
-def metric_intensity(spark: SparkSession, base: str) -> DataFrame:
-    """Intensity and shade of the default slice's bar measures."""
-    return series.metric_intensity(_slice(spark, base))
+def metric_intensity(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Intensity and shade of the slice's bar measures."""
+    return series.metric_intensity(_slice(spark, base, city, techs))
 
 
-def first_week_per_month(spark: SparkSession, base: str) -> DataFrame:
-    """First week of each month label in the default slice."""
-    return series.first_week_per_month(_slice(spark, base)).select("month_year", "yearweek")
+def first_week_per_month(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """First week of each month label in the slice."""
+    return series.first_week_per_month(_slice(spark, base, city, techs)).select("month_year", "yearweek")
 
 
-def month_markers(spark: SparkSession, base: str) -> DataFrame:
-    """Time-axis month labels of the default slice's weeks."""
-    return series.month_markers(_slice(spark, base))
+def month_markers(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """Time-axis month labels of the slice's weeks."""
+    return series.month_markers(_slice(spark, base, city, techs))
 
 
-def kpi_panels(spark: SparkSession, base: str) -> DataFrame:
-    """The five dashboard panels of the default slice."""
-    return series.kpi_panels(_slice(spark, base))
+def kpi_panels(
+    spark: SparkSession, base: str, city: str = DEFAULT_CITY, techs: Sequence[str] = DEFAULT_TECHS
+) -> DataFrame:
+    """The five dashboard panels of the slice."""
+    return series.kpi_panels(_slice(spark, base, city, techs))
 
 
 def kpi_panels_all_cities(spark: SparkSession, base: str) -> DataFrame:
@@ -400,3 +421,36 @@ def dashboard_first_load(spark: SparkSession, base: str) -> DataFrame:
     stored = snapshot_report(spark, _report(spark, base), workspace(spark, "dashboard_report"))
     return series.kpi_panels(selection.default_slice(stored))
 
+
+# Analyses
+
+
+def site_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """The ten sites with the most network complaints in every week and city."""
+    return insights.site_hotspots(tables.load_complaints(spark, base), tables.load_sites(spark, base))
+
+
+def complaints_after_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Every network complaint with the last outage before it in its city and generation."""
+    return insights.complaints_after_outages(
+        tables.load_complaints(spark, base), tables.load_sites(spark, base), tables.load_outages(spark, base)
+    )
+
+
+def fault_complaint_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """How closely weekly complaints follow each fault type, per city and technology."""
+    return insights.fault_complaint_correlation(_report(spark, base))
+
+
+def count_inflation(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly counts beside the distinct current tickets and incidents behind them."""
+    return insights.count_inflation(
+        tables.load_complaints(spark, base), tables.load_sites(spark, base), tables.load_outages(spark, base)
+    )
+
+
+def label_repairs(spark: SparkSession, base: str) -> DataFrame:
+    """Labels and site ids that the report misses only because of case or spaces."""
+    return insights.label_repairs(
+        tables.load_complaints(spark, base), tables.load_sites(spark, base), tables.load_outages(spark, base)
+    )

@@ -92,7 +92,7 @@ def network_complaints(
     )
 
 
-def _counted_rows(
+def counted_rows(
     complaints: DataFrame,
     sites: DataFrame,
     config: ReportConfig,
@@ -134,7 +134,7 @@ def weekly_complaints(
     e.g. the first day of the first report week, when only those weeks are needed.
     """
     return (
-        _counted_rows(complaints, sites, config, counted_only=True, opened_from=opened_from)
+        counted_rows(complaints, sites, config, counted_only=True, opened_from=opened_from)
         .groupBy("yearweek", "city", "technology")
         .agg(F.count(F.lit(1)).alias("complaint_count"))
     )
@@ -148,7 +148,7 @@ def complaint_class_counts(
     A NULL city forms its own group.
     """
     return (
-        _counted_rows(complaints, sites, config, counted_only=False)
+        counted_rows(complaints, sites, config, counted_only=False)
         .groupBy("yearweek", "city", F.col("technology").alias("complaint_technology"), "network_indicator")
         .agg(F.count(F.lit(1)).alias("complaint_count"))
     )
@@ -225,7 +225,7 @@ def batch_touched_weeks(
     first_week, last_week. Rows are reduced to distinct (month, week) pairs in their scan
     tasks before anything is shuffled.
     """
-    complaint_weeks = _counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",)).select(
+    complaint_weeks = counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",)).select(
         F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month"), "yearweek"
     )
     outage_weeks = (
@@ -270,7 +270,7 @@ def report_revisions(
 
     load_month = F.to_date(F.date_trunc("month", "loaded_at")).alias("load_month")
     complaint_part = (
-        _counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",))
+        counted_rows(complaints, sites, config, counted_only=True, keep=("loaded_at",))
         .groupBy(load_month, "yearweek", "city", "technology")
         .agg(F.count(F.lit(1)).alias("complaints"), F.lit(0).cast("long").alias("faults"))
     )

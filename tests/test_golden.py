@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 import golden
 from netkpi.config import REPORT_FAULT_COLUMNS
-from netkpi.operators import selection
-from netkpi.operators import series
+from netkpi.operators import insights, selection, series
 from netkpi.plans.report import weekly_report
 
 
@@ -68,3 +67,24 @@ def test_rounding_is_half_to_even(report):
     assert rows["2025014GRiyadh"].site_hours_display == 4
     assert rows["2025024GRiyadh"].site_hours_display == 12
     assert rows["2025023GJeddah"].site_hours_display is None
+
+
+def test_analyses_of_hand_made_rows(spark):
+    i = golden.inputs(spark)
+    after = insights.complaints_after_outages(i["complaints"], i["sites"], i["outages"]).collect()
+    # Complaint 10 follows the later of two 5G outages of its day, complaint 2 the later of two 4G ones.
+    assert {r.complaint_id: r.incident_id for r in after} == {1: None, 2: 101, 3: 101, 7: None, 10: 106, 11: None}
+
+    assert {r.lag_seconds for r in after if r.complaint_id == 2} == {79199}
+
+    spots = insights.site_hotspots(i["complaints"], i["sites"], k=1).collect()
+    assert {(r.yearweek, r.city, r.site_id, r.complaint_count, r.operation_count, r.site_rank) for r in spots} == {
+        ("202453", "Riyadh", "S1", 2, 1, 1),
+        ("202501", "Riyadh", "S1", 1, 0, 1),
+        ("202502", "Riyadh", "S1", 2, 0, 1),
+        ("202502", "Jeddah", "S2", 2, 0, 1),
+    }
+    inflated = insights.count_inflation(i["complaints"], i["sites"], i["outages"]).where("excess > 0").collect()
+    assert [(r.source, r.yearweek, r.city, r.counted_rows, r.current_items) for r in inflated] == [
+        ("complaints", "202502", "Jeddah", 2, 1)
+    ]
