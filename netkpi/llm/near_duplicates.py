@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is the set of its five-word shingles, weighted by how often each occurs. Every shingle
-is a Poisson process whose rate is its weight: its arrivals fall on random registers, a register
+A document is the set of its five-word shingles; how often one occurs in it doesn't count. Every
+shingle is a Poisson process, all with one rate: its arrivals fall on random registers, a register
 keeps the shingle that arrives first, and a process ends once its next arrival is later than all
-registers' values. Two documents keep the same shingle in a register with their probability
-Jaccard similarity. Documents that agree on all registers of a band are candidates.
+registers' values. So two documents keep the same shingle in a register with the Jaccard similarity
+of their sets, which the exact test uses too. Documents that agree on all registers of a band are
+candidates.
 
 Equal texts are one node. In each band's bucket all nodes are compared with the bucket's hub, the
 node with most bucket mates; then nodes that are still in different classes, if their signatures
@@ -32,8 +33,8 @@ SKETCHES = REGISTERS // 16
 ALIKE = 0.72
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: its row, the shingle's hash and how often it occurs. Fewer words are one shingle."""
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: its row and the shingle's hash. Fewer words are one shingle."""
     data, bounds = text_bytes(texts)
     words = find_words(data, bounds)
     at = np.flatnonzero(window_starts(words, SHINGLE))
@@ -44,39 +45,39 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rows.append(short)
             hashes.append(window_hashes(words.hashes, size)[words.rows[short]])
     row, value = np.concatenate(rows), np.concatenate(hashes)
-    _, first, counts = np.unique(value ^ mixed(row.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    _, first = np.unique(value ^ mixed(row.astype(np.uint64) + np.uint64(1)), return_index=True)
     order = np.argsort(row[first], kind="stable")
-    return row[first][order], value[first][order], counts[order]
+    return row[first][order], value[first][order]
 
 
-def signatures(row: np.ndarray, hashes: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+def signatures(row: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     """The shingle that each register of each of `size` documents keeps; 0 without shingles."""
     first = np.full(size * REGISTERS, np.inf)
     kept = np.zeros(size * REGISTERS, np.uint64)
     single = np.bincount(row, minlength=size)[row] == 1
     kept.reshape(size, REGISTERS)[row[single]] = hashes[single, None]
     live = np.flatnonzero(~single)
-    row, hashes, weights, time = row[live], hashes[live], weights[live], np.zeros(len(live))
+    row, hashes, time = row[live], hashes[live], np.zeros(len(live))
     step = 0
     while len(row):
         step += 1
         draw = mixed(hashes + np.uint64((step * 0x9E3779B97F4A7C15) % 2**64))
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / weights
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53)
         place = row * REGISTERS + (mixed(draw ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(first, place, time)
         won = first[place] == time
         kept[place[won]] = hashes[won]
         rows, at = np.unique(row, return_inverse=True) if len(row) < size else (np.arange(size), row)
         on = time < first.reshape(size, REGISTERS)[rows].max(axis=1)[at]
-        row, hashes, weights, time = row[on], hashes[on], weights[on], time[on]
+        row, hashes, time = row[on], hashes[on], time[on]
     return kept.reshape(size, REGISTERS)
 
 
 def describe(texts: pa.Array) -> dict[str, pa.Array]:
     """Band keys and sketches of each text; a text without words has none."""
-    row, hashes, weights = shingles(texts)
+    row, hashes = shingles(texts)
     size = len(texts)
-    kept = signatures(row, hashes, weights, size)
+    kept = signatures(row, hashes, size)
     some = np.bincount(row, minlength=size) > 0
     keys = np.zeros((size, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
@@ -94,7 +95,7 @@ def _lists(values: np.ndarray, some: np.ndarray) -> pa.Array:
 
 def shingle_sets(texts: pa.Array) -> dict[str, pa.Array]:
     """The distinct shingles of each text, as 32-bit hashes."""
-    row, hashes, _ = shingles(texts)
+    row, hashes = shingles(texts)
     offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
     return {"shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.astype(np.uint32).view(np.int32)))}
 

@@ -119,6 +119,17 @@ def test_near_duplicates(documents):
     assert kept.columns == documents.columns and kept.count() == len({x for x in found.values() if x is not None}) + 1
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    dice = random.Random(11)
+    made = []
+    for k in range(12):
+        words = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(400)]
+        line = " ".join(words[:14])
+        made += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([line] * 100 + words[14:]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id - r.doc_id % 2 and r.class_size == 2 for r in found)
+
+
 def test_surrogates_are_one_to_one(documents, rows):
     key = b"key of the test"
     for size in (1, 2, 10, 1000):
