@@ -8,8 +8,11 @@ of their sets, which the exact test uses too. Documents that agree on all regist
 candidates.
 
 Equal texts are one node. In each band's bucket all nodes are compared with the bucket's hub, the
-node with most bucket mates; then nodes that are still in different classes, if their signatures
-are alike. Copies of one text so cost one comparison each, not one for each pair of them.
+node with most bucket mates; then nodes that are still in different classes, with each other.
+Copies of one text so cost one comparison each, not one for each pair of them. Of the other pairs,
+most are ruled out by their parities: a set's parity tells for each of `PARITIES` groups of shingles
+whether it has an odd number of them. Every group in which two sets differ holds a shingle that only
+one of them has, so this never rules out a pair that the exact test would accept.
 """
 
 from __future__ import annotations
@@ -27,10 +30,8 @@ SHINGLE = 5
 #: Registers of a signature: BANDS bands of ROWS. At a similarity of 0.8, one pair in 16,000 shares no band.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-#: The last four bits of each register, 16 registers to a number.
-SKETCHES = REGISTERS // 16
-#: Share of equal registers from which two nodes of different classes are compared exactly.
-ALIKE = 0.72
+#: Groups of shingles whose parity is kept, 64 to a number.
+PARITIES = 768
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ def signatures(row: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def describe(texts: pa.Array) -> dict[str, pa.Array]:
-    """Band keys and sketches of each text; a text without words has none."""
+    """Band keys and parities of each text; a text without words has none."""
     row, hashes = shingles(texts)
     size = len(texts)
     kept = signatures(row, hashes, size)
@@ -82,10 +83,11 @@ def describe(texts: pa.Array) -> dict[str, pa.Array]:
     keys = np.zeros((size, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         keys = mixed(keys ^ kept[:, k::ROWS]) + np.uint64(k)
-    sketch = np.zeros((size, SKETCHES), np.uint64)
-    for k in range(16):
-        sketch |= (kept[:, k::16] & np.uint64(15)) << np.uint64(4 * k)
-    return {"bands": _lists(keys, some), "sketch": _lists(sketch, some)}
+    # Shingles are compared as 32-bit hashes, so their group depends on nothing else.
+    group = (mixed(hashes & np.uint64(0xFFFFFFFF)) % np.uint64(PARITIES)).astype(np.int64)
+    odd = (np.bincount(row * PARITIES + group, minlength=size * PARITIES) & 1).astype(np.uint8)
+    parity = np.packbits(odd).view(np.uint64).reshape(size, PARITIES // 64)
+    return {"bands": _lists(keys, some), "parity": _lists(parity, some)}
 
 
 def _lists(values: np.ndarray, some: np.ndarray) -> pa.Array:
@@ -105,15 +107,15 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def equal_registers(a: str, b: str) -> Column:
-    """In how many registers two sketches have the same four bits."""
-    ones = 0x1111111111111111
-    total = F.lit(REGISTERS)
-    for k in range(SKETCHES):
-        x = F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])
-        y = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        total = total - F.bit_count(y.bitwiseOR(F.shiftrightunsigned(y, 2)).bitwiseAND(F.lit(ones)))
-    return total
+def may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether the sizes and parities of two sets of shingles leave it open that they are `similar`."""
+    x, y = F.size(f"{a}.shingles"), F.size(f"{b}.shingles")
+    apart = F.lit(0)
+    for k in range(PARITIES // 64):
+        apart = apart + F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k]))
+    # Similar sets differ in at most this share of their shingles; the last term is for rounding.
+    most = (x + y) * ((1 - similarity) / (1 + similarity)) + 1e-3
+    return (F.abs(x - y) <= most) & (apart <= most)
 
 
 def similar(x: str, y: str, similarity: float) -> Column:
@@ -132,7 +134,7 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def duplicate_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links (a, b) between nodes, enough to join all near-duplicates; a node is a text's `text_key`."""
     texts = documents.select(text_key().alias("node"), "text")
-    signed = add_columns(texts, "bands array<long>, sketch array<long>", describe).drop("text")
+    signed = add_columns(texts, "bands array<long>, parity array<long>", describe).drop("text")
     nodes = stored(signed.dropDuplicates(["node"]), "signatures")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -148,14 +150,13 @@ def duplicate_links(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = components(links)
     known = mates.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed_up = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    known = known.join(mixed_up.select("bucket"), "bucket").join(nodes.select("node", "sketch", "bands"), "node").join(sets, "node")
+    known = known.join(mixed_up.select("bucket"), "bucket").join(nodes.select("node", "parity", "bands"), "node").join(sets, "node")
     left, right = known.alias("left"), known.alias("right")
-    alike = equal_registers("left", "right") >= REGISTERS * (ALIKE + (1 - ALIKE) / 16)
     apart = (F.col("left.component") != F.col("right.component")) & (F.col("left.node") < F.col("right.node"))
     # Two nodes that share several buckets meet in one of them only.
     here = F.array_min(F.array_intersect("left.bands", "right.bands")) == F.col("left.bucket")
     # The exact test is the last part of the condition, so that only links leave the join.
-    meet = (F.col("left.bucket") == F.col("right.bucket")) & apart & alike & here
+    meet = (F.col("left.bucket") == F.col("right.bucket")) & apart & may_be_similar("left", "right", similarity) & here
     more = left.join(right, meet & similar("left.shingles", "right.shingles", similarity))
     more = more.select(F.col("left.node").alias("a"), F.col("right.node").alias("b"))
     return links.unionByName(more)

@@ -10,6 +10,7 @@ import pytest
 
 from netkpi.llm import byte_bpe, fm_index, near_duplicates, quality_classifier, repetition, substring_dedup, suffix_model, surrogates, token_counts, toxicity
 from netkpi.llm.jobs import rank_file
+from netkpi.llm.tables import add_columns
 
 SCHEMA = "doc_id long, text string, n_words string, found string, n_chars long"
 
@@ -130,6 +131,27 @@ def test_repeated_lines_do_not_hide_near_duplicates(spark):
     assert all(r.class_id == r.doc_id - r.doc_id % 2 and r.class_size == 2 for r in found)
 
 
+def test_no_similar_pair_is_ruled_out(spark):
+    dice = random.Random(5)
+    pairs = []
+    for k in range(3000):
+        words = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(94)]
+        # 80 of 100 shingles are shared in even rows, 40 of 140 in odd ones.
+        shared = 84 if k % 2 == 0 else 44
+        pairs.append((k, " ".join(words), " ".join(words[:shared] + ["new"] * (k % 2) + [f"w{j}" for j in range(10 if k % 2 == 0 else 49)])))
+    frame = spark.createDataFrame(pairs, "k long, x string, y string")
+    sides = []
+    for name in "xy":
+        texts_ = frame.select("k", frame[name].alias("text"))
+        signed = add_columns(texts_, "bands array<long>, parity array<long>", near_duplicates.describe)
+        sides.append(add_columns(signed, "shingles array<int>", near_duplicates.shingle_sets).alias(name))
+    exact = near_duplicates.similar("x.shingles", "y.shingles", 0.8)
+    both = sides[0].join(sides[1], "k").select("k", exact.alias("exact"), near_duplicates.may_be_similar("x", "y", 0.8).alias("open"))
+    found = both.collect()
+    assert all(r.exact == (r.k % 2 == 0) for r in found)
+    assert all(r.open for r in found if r.exact) and not any(r.open for r in found if not r.exact)
+
+
 def test_surrogates_are_one_to_one(documents, rows):
     key = b"key of the test"
     for size in (1, 2, 10, 1000):
