@@ -5,6 +5,9 @@ a character becomes one of its own class (a digit, a letter of its script; in na
 consonant, the last letter stays, as it often tells the gender). So equal entities get equal
 surrogates in all documents, different ones different surrogates, none stays as it is, and no
 table of replacements has to be gathered. `surrogate_collisions` checks this on a corpus.
+
+Names are found after titles and phrases that introduce them. Each word of a name has a surrogate of
+its own, so all other mentions of the name in the text, whole or in part, get the same one.
 """
 
 from __future__ import annotations
@@ -28,21 +31,38 @@ ALPHABETS = (
     ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
     ("аеиоуыэюя", "бвгдзклмнпрстфхцчш"),
 )
+#: A letter that can start a name: a capital, or one of a script without case.
+START = rf"[^\W\d_{''.join(c for c in map(chr, range(0x530)) if c.islower())}]"
+NAME_WORD = rf"{START}(?:[^\W\d_]|['’]{START})+"
+#: What may stand before each word of a name: particles and initials.
+LINKS = rf"(?:(?:van|von|der|den|de|la|di|da|del|bin) |{START}\. ?)*"
+NAME = rf"{LINKS}{NAME_WORD}(?:[ -]{LINKS}{NAME_WORD}){{0,3}}"
+TITLES = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b\.?|(?:Dr|Prof)\."
+INTRODUCTIONS = r"[Mm]y name is|[Jj]e m['’]appelle|[Mm]ein Name ist|[Mm]e llamo|[Мм]еня зовут|(?:(?:[Ff]ull|[Ff]irst|[Ll]ast|[Ff]amily|[Gg]iven) [Nn]ame|[Ss]urname):"
+#: How well-known kinds of keys start; this part stays.
+KEY_START = r"(?:AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|xox[abeprs]-|AIza|sk-|[rs]k_live_)"
+#: The lines of a private key, after headers if it has any.
+PRIVATE_KEY = re.compile(r"(-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----\s*(?:[\w-]+: [^\n]*\n\s*)*)([A-Za-z0-9+/=\s\\]+)")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is looked for, the first match first; a group, if there is one, is the part to replace.
 PATTERNS = {
-    "secret": r"""(?i:\b(?:password|passwd|secret|token|api_?key)\b *[=:] *["']?)([^\s"']{8,})|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b""",
+    "secret": r"""(?i:\b(?:password|passwd|secret|token|api_?key)\b *[=:] *["']?)([^\s"']{8,})|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|(?<![\w-])(?!AKIA|ASIA)""" + KEY_START + r"[\w-]{20,}",
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d[\d -]{7,15}\d(?!\w)",
+    # With the leading zero of calls within a country: pairs of digits, or an area code and a number.
+    "local_phone": r"(?<![\w.])(?:0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8}| \d{4} \d{4})|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4})(?!\w|[ .-]\d)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b\.? ([^\W\d_a-zß-ÿ][^\W\d_]+(?:[ -][^\W\d_a-zß-ÿ][^\W\d_]+)?)",
+    "name": rf"\b(?:{TITLES}|{INTRODUCTIONS}) ({NAME})",
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A line with none of these characters or words has nothing to replace; words are searched for in the whole text first.
 SIGNS = re.compile("[0-9@]")
-WORDS = ("AKIA", "ASIA", "assw", "ASSW", "ecret", "ECRET", "oken", "OKEN", "key", "KEY", "Key", "Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Госп")
+WORDS = (
+    "AKIA", "ASIA", "assw", "ASSW", "ecret", "ECRET", "oken", "OKEN", "key", "KEY", "Key", "Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Госп",
+    "Dr.", "Prof.", "y name is", "appelle", "ein Name ist", "e llamo", "еня зовут", "ame:", "ghp_", "gho_", "ghr_", "ghs_", "ghu_", "github_pat_", "glpat-", "xox", "AIza", "sk-", "k_live_",
+)
 
 
 def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -117,6 +137,8 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     digits = "".join(c for c in entity if c.isdigit())
     if kind == "phone":
         return _digits_in(entity, digits[:-10] + same_form(digits[-10:], key))
+    if kind == "local_phone":
+        return _digits_in(entity, digits[0] + same_form(digits[1:], key))
     if kind == "card":
         off = int(digits[-1]) - luhn(digits[:-1])
         body = same_form(digits[:-1], key)
@@ -129,30 +151,68 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         host, _, top = host.rpartition(".")
         return f"{same_form(name, key)}@{same_form(host, key)}.{top}"
     if kind == "name":
-        return re.sub(r"[^\W\d_]{2,}", lambda m: same_form(m[0][:-1], key, by_sound=True) + m[0][-1], entity)
-    if entity[:4] in ("AKIA", "ASIA"):
-        return entity[:4] + same_form(entity[4:], key)
+        return re.sub(rf"{START}[^\W\d_]+", lambda m: same_form(m[0][:-1], key, by_sound=True) + m[0][-1], entity)
+    if start := re.match(KEY_START + "(?=.{4})", entity):
+        return start[0] + same_form(entity[start.end() :], key)
     if re.fullmatch("[0-9a-f]{16,}", entity):
         return f"{moved(int(entity, 16), 16 ** len(entity), key):0{len(entity)}x}"
     return same_form(entity, key)
 
 
-def replace(text: str, key: bytes) -> tuple[str, list[dict]]:
-    """The text with surrogates, and what was replaced: kind, entity and surrogate. No entity spans two lines."""
-    found: list[dict] = []
+def mentions(names: list[str]) -> re.Pattern | None:
+    """Finds these names and their parts, also in capitals."""
+    words = {word for name in names for word in re.findall(rf"{START}[^\W\d_]+", name)}
+    if not words:
+        return None
+    any_word = "|".join(map(re.escape, sorted(words | {w.upper() for w in words}, key=lambda w: (-len(w), w))))
+    return re.compile(rf"(?<!\w)(?:{any_word})(?:[ -](?:{any_word}))*(?!\w)")
 
-    def swap(match: re.Match) -> str:
-        kind = match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k] is not None)
-        inner = next((match.span(k) for k in range(1, ANY.groups + 1) if k not in NAMED and match[k] is not None), match.span())
-        entity = match.string[slice(*inner)]
-        found.append({"kind": kind, "entity": entity, "surrogate": surrogate(kind, entity, key)})
-        return match.string[match.start() : inner[0]] + found[-1]["surrogate"] + match.string[inner[1] : match.end()]
+
+def replace(text: str, key: bytes) -> tuple[str, list[dict]]:
+    """The text with surrogates, and what was replaced: kind, entity and surrogate. Only private keys span lines."""
+    # Parts of the text in order: strings that stay, and what is replaced.
+    parts: list[str | dict] = []
+
+    def entity(kind: str, found: str) -> dict:
+        return {"kind": kind, "entity": found, "surrogate": surrogate(kind, found, key)}
+
+    def look(line: str) -> None:
+        at = 0
+        for match in ANY.finditer(line):
+            kind = match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k] is not None)
+            start, end = next((match.span(k) for k in range(1, ANY.groups + 1) if k not in NAMED and match[k] is not None), match.span())
+            parts.extend((line[at:start], entity(kind, line[start:end])))
+            at = end
+        parts.append(line[at:])
 
     words = [word for word in WORDS if word in text]
     if not words and not SIGNS.search(text):
-        return text, found
-    lines = text.split("\n")
-    return "\n".join(ANY.sub(swap, x) if SIGNS.search(x) or any(w in x for w in words) else x for x in lines), found
+        return text, []
+    # Every third piece is what stands before a private key's lines, and the next one is these lines.
+    for k, piece in enumerate(PRIVATE_KEY.split(text) if "PRIVATE KEY" in text else [text]):
+        if k % 3 == 1:
+            parts.append(piece)
+        elif k % 3 == 2:
+            secret = [entity("secret", line)["surrogate"] if line else line for line in piece.split("\n")]
+            parts.append({"kind": "secret", "entity": piece, "surrogate": "\n".join(secret)})
+        else:
+            for n, line in enumerate(piece.split("\n")):
+                if n:
+                    parts.append("\n")
+                if SIGNS.search(line) or any(w in line for w in words):
+                    look(line)
+                else:
+                    parts.append(line)
+    again = mentions([x["entity"] for x in parts if isinstance(x, dict) and x["kind"] == "name"])
+    if again:
+        whole, parts = parts, []
+        for part in whole:
+            at = 0
+            for match in again.finditer(part) if isinstance(part, str) else ():
+                parts.extend((part[at : match.start()], entity("name", match[0])))
+                at = match.end()
+            parts.append(part[at:] if isinstance(part, str) else part)
+    return "".join(x if isinstance(x, str) else x["surrogate"] for x in parts), [x for x in parts if isinstance(x, dict)]
 
 
 NAMED = set(ANY.groupindex.values())

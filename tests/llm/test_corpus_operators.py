@@ -167,6 +167,36 @@ def test_surrogates_are_one_to_one(documents, rows):
     assert surrogates.surrogate_collisions(documents, key).count() == 0
 
 
+def test_every_mention_of_a_name_is_replaced():
+    # Made-up people, phone numbers and keys.
+    key = b"key of the test"
+    new, found = surrogates.replace("Smith was late.\nMr. John Smith called. Smith said: JOHN SMITH's car, not a Smithy.", key)
+    first, last = next(e["surrogate"] for e in found if e["entity"] == "John Smith").split()
+    assert new == f"{last} was late.\nMr. {first} {last} called. {last} said: {first.upper()} {last.upper()}'s car, not a Smithy."
+    for text, names in {
+        "My name is Ana Lopez and I sing. Ana": ["Ana", "Lopez"], "Dr. J. van Dyke, Dyke": ["Dyke"], "Mrs. O'Brien": ["Brien"],
+        "Господин Иванов сказал. Иванов сказал": ["Иванов"],
+    }.items():
+        new, _ = surrogates.replace(text, key)
+        assert not any(name in new for name in names) and len(new) == len(text)
+    assert new.count("сказал") == 2
+
+
+def test_local_phones_and_bare_keys_are_replaced():
+    # Made-up phone numbers and keys.
+    key = b"key of the test"
+    body = "MIIEabcdefghijkl0123\nQRSTUVWXYZ+/abcd=="
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    for entity in ("06 12 34 56 78", "0612345678", "020 7946 0958", "0171/1234567", "(030) 1234567", "ghp_" + "aB3" * 12, "sk-" + "x9Y" * 10):
+        new, found = surrogates.replace(f"see {entity}, now", key)
+        assert [e["entity"] for e in found] == [entity] and entity not in new and new[:5] + new[-5:] == f"see {entity[0]}, now"[:5] + ", now"
+    new, found = surrogates.replace(f"a\n{pem}\nb", key)
+    assert len(found) == 1 and not any(line in new for line in body.split("\n"))
+    assert new.startswith("a\n-----BEGIN RSA PRIVATE KEY-----\n") and new.endswith("\n-----END RSA PRIVATE KEY-----\nb")
+    same = "on 01.02.2024 12:30, 01/02/2024 and 2024-01-02, version 0.12.34"
+    assert surrogates.replace(same, key) == (same, [])
+
+
 def test_toxicity_on_held_out_documents(spark):
     dice = random.Random(3)
     words = ["".join(dice.choices("abcde", k=6)) for _ in range(300)]
