@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, near_duplicates, quality_classifier, repetition, substring_dedup, suffix_model, surrogates, toxicity
+from netkpi.llm import byte_bpe, fm_index, merkle, near_duplicates, quality_classifier, repetition, substring_dedup, suffix_model, surrogates, toxicity
 from netkpi.llm import token_counts as counting
 
 
@@ -72,3 +72,8 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from heuristics that vote."""
     return quality_classifier.quality(table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document stands in the manifest of the corpus, and whether tampering with a third of them is noticed."""
+    return merkle.tampering_report(table(spark, folder, "documents"))
