@@ -50,9 +50,9 @@ def siblings(path: Column) -> Column:
 
 
 def _parents(level: str) -> Column:
-    """The next level's digests, as one string."""
+    """The next level's digests, as one string (in bytes, which are cut without counting characters)."""
     runs = f"sequence(0, (octet_length({level}) - 1) div {RUN})"
-    return F.expr(f"array_join(transform({runs}, run -> sha2(substring({level}, run * {RUN} + 1, {RUN}), 256)), '')")
+    return F.expr(f"array_join(transform({runs}, run -> sha2(substring({level}, run * {RUN} + 1, {RUN}), 256)), '')").cast("binary")
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -63,10 +63,10 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     )
     # A tree that ends within its only block is done as soon as one node is left.
     height = sum((F.col("total") > (1 << RUN_BITS * k)).cast("int") for k in range(LEVELS))
-    blocks = blocks.withColumn("height", height).withColumn("level0", F.array_join("nodes.digest", ""))
+    blocks = blocks.withColumn("height", height).withColumn("level0", F.array_join("nodes.digest", "").cast("binary"))
     for k in range(LEVELS):
         blocks = blocks.withColumn(f"level{k + 1}", _parents(f"level{k}"))
-    top = F.element_at(F.array(*[f"level{k}" for k in range(LEVELS + 1)]), F.col("height") + 1)
+    top = F.element_at(F.array(*[f"level{k}" for k in range(LEVELS + 1)]), F.col("height") + 1).cast("string")
     return blocks.withColumn("digest", top).drop(f"level{LEVELS}")
 
 
@@ -76,7 +76,7 @@ def _beside(k: int, place: Column) -> Column:
     first = F.shiftleft(F.shiftright(at, RUN_BITS), RUN_BITS)
     left = F.substring(F.col(f"level{k}"), first * WIDTH + 1, (at - first) * WIDTH)
     right = F.substring(F.col(f"level{k}"), (at + 1) * WIDTH + 1, (first + (1 << RUN_BITS) - 1 - at) * WIDTH)
-    return F.struct(left.alias("left"), right.alias("right"))
+    return F.struct(left.cast("string").alias("left"), right.cast("string").alias("right"))
 
 
 def _proofs(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
