@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkpi.llm import byte_bpe, fm_index, merkle, near_duplicates, quality_classifier, repetition, substring_dedup, suffix_model, surrogates, toxicity
+from netkpi.llm import (
+    byte_bpe,
+    fm_index,
+    merkle,
+    near_duplicates,
+    prefix_trie,
+    quality_classifier,
+    repetition,
+    substring_dedup,
+    suffix_model,
+    surrogates,
+    toxicity,
+)
 from netkpi.llm import token_counts as counting
 
 
@@ -74,6 +86,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.quality(table(spark, folder, "documents"))
 
 
-def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document stands in the manifest of the corpus, and whether tampering with a third of them is noticed."""
-    return merkle.tampering_report(table(spark, folder, "documents"))
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf, subroot, root and path in the manifest of the corpus."""
+    return merkle.document_manifest(table(spark, folder, "documents"))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The openings that conversations share."""
+    return prefix_trie.conversation_trie(table(spark, folder, "conversations"))

@@ -139,24 +139,23 @@ def document_manifest(documents: DataFrame) -> DataFrame:
     return manifest(documents, record_digest(*map(F.col, DOCUMENT_FIELDS)), "lang", "doc_id")
 
 
-def tampering_report(documents: DataFrame) -> DataFrame:
-    """Show that the manifest notices altered texts: a third of the documents is checked with A-Z in lower case.
+def check_received(documents: DataFrame, received: str) -> DataFrame:
+    """Check texts as they were received, in column `received`, against the manifest of the documents.
 
     Per document: doc_id, leaf, subroot, root, a digest of the digests on its path, the root that follows from
-    the altered document (or the document itself, in the other two thirds), and whether that is the root.
-    Texts without capital letters, null and empty ones stay as they are and pass. A null doc_id isn't altered.
+    the document with its received text, and whether that is the root. A text that was lost (null) fails, unless
+    it was null before.
     """
     fields = {name: F.col(name) for name in DOCUMENT_FIELDS}
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    altered = F.when(chosen, record_digest(*(fields | {"text": lower}).values()))
-    proofs = manifest(documents, record_digest(*fields.values()), "lang", "doc_id", altered=altered)
+    arrived = record_digest(*(fields | {"text": F.col(received)}).values())
+    changed = F.when(~F.col("text").eqNullSafe(F.col(received)), arrived)
+    proofs = manifest(documents, record_digest(*fields.values()), "lang", "doc_id", changed=changed)
     result = proofs.select(
         "doc_id",
         "leaf",
         "subroot",
         "root",
         F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
-        folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+        folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"),
     )
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pytest
 
 from netkpi.llm import merkle
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, path string, digest int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, path string, digest int, arrived string"
 
 
 def sha(text: str) -> str:
@@ -47,10 +46,7 @@ def plain_report(rows: list[dict]) -> set[tuple]:
     for group, (subroot, paths), above in zip(groups, climbed, upper):
         for row, path in zip(group, paths):
             path = path + above
-            tampered = dict(row)
-            if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 0 and row["text"] is not None:
-                tampered["text"] = "".join(c.lower() if "A" <= c <= "Z" else c for c in row["text"])
-            node = leaf_of(tampered)
+            node = leaf_of(row | {"text": row["arrived"]})
             for left, right in path:
                 node = sha(left + node + right)
             proof = sha("".join(left + right for left, right in path))
@@ -59,7 +55,7 @@ def plain_report(rows: list[dict]) -> set[tuple]:
 
 
 def table(spark, rows: list[dict]):
-    return spark.createDataFrame([(r["doc_id"], r["text"], r["lang"], r["source"], r["n_chars"], "x", 1) for r in rows], SCHEMA)
+    return spark.createDataFrame([(r["doc_id"], r["text"], r["lang"], r["source"], r["n_chars"], "x", 1, r.get("arrived")) for r in rows], SCHEMA)
 
 
 @pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 9, None: 8}, {"en": 600, "": 65, "É": 2, "Z": 64, None: 1}, {str(i): 2 for i in range(9)}])
@@ -70,7 +66,9 @@ def test_report_equals_a_plain_tree(spark, sizes):
             doc_id += 7
             text = (None, "", "Some Words", "some words", "ÄÖ")[i % 5]
             rows.append({"doc_id": doc_id, "text": text, "lang": lang, "source": None if i % 4 else "a:b", "n_chars": i if i % 3 else None})
-    report = merkle.tampering_report(table(spark, rows).repartition(3))
+            # Some texts arrive changed or not at all.
+            rows[-1]["arrived"] = ("changed", None, text)[min(doc_id % 4, 2)]
+    report = merkle.check_received(table(spark, rows).repartition(3), "arrived")
     assert report.columns == ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
     found = [tuple(r) for r in report.collect()]
     assert len(found) == len(rows)
@@ -78,7 +76,7 @@ def test_report_equals_a_plain_tree(spark, sizes):
 
 
 def test_empty_table_and_repeated_records(spark):
-    assert merkle.tampering_report(table(spark, [])).collect() == []
+    assert merkle.check_received(table(spark, []), "arrived").collect() == []
     row = {"doc_id": 5, "text": "Long words " * 50_000, "lang": "en", "source": "s", "n_chars": 1}
     twice = merkle.document_manifest(table(spark, [row, row, row | {"doc_id": None}])).collect()
     assert len(twice) == 3 and len({r.root for r in twice}) == 1
