@@ -14,6 +14,7 @@ from netkpi.llm import (
     prefix_trie,
     quality_classifier,
     repetition,
+    secret_scan,
     substring_dedup,
     suffix_model,
     surrogates,
@@ -94,3 +95,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
     """The openings that conversations share."""
     return prefix_trie.conversation_trie(table(spark, folder, "conversations"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document, by patterns and by formats learnt from them."""
+    return secret_scan.secret_spans(table(spark, folder, "documents"))
