@@ -92,18 +92,17 @@ def network_complaints(
     )
 
 
-def counted_rows(
+def dated_rows(
     complaints: DataFrame,
-    sites: DataFrame,
     config: ReportConfig,
     counted_only: bool,
     opened_from: date | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Complaints in the period joined to their roster rows: yearweek, city, generation, class.
+    """Complaints in the period as yearweek, site_id, generation and class.
 
-    ``counted_only`` keeps network complaints of the report cities only; ``keep`` names
-    further complaint columns to carry along.
+    ``counted_only`` keeps network complaints of known generations only; ``keep`` names further
+    complaint columns to carry along.
     """
     start = config.period_start if opened_from is None else max(config.period_start, opened_from)
     indicator = network_indicator(F.col("feedback"), config)
@@ -111,17 +110,46 @@ def counted_rows(
     condition = in_period(F.col("opened_at"), start, config.period_end)
     if counted_only:
         condition = condition & indicator.isin(*config.counted_classes) & (technology != F.lit("Unknown"))
-        sites = in_cities(sites, config.cities)
-    rows = complaints.where(condition).select(
+    return complaints.where(condition).select(
         yearweek_key(F.col("opened_at")).alias("yearweek"),
         "site_id",
         technology.alias("technology"),
         indicator.alias("network_indicator"),
         *keep,
     )
+
+
+def counted_rows(
+    complaints: DataFrame,
+    sites: DataFrame,
+    config: ReportConfig,
+    counted_only: bool,
+    opened_from: date | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Complaints in the period joined to their roster rows: yearweek, city, generation, class.
+
+    ``counted_only`` keeps network complaints of the report cities only; ``keep`` names
+    further complaint columns to carry along.
+    """
+    if counted_only:
+        sites = in_cities(sites, config.cities)
+    rows = dated_rows(complaints, config, counted_only, opened_from, keep)
     return rows.join(sites.select("site_id", "city"), "site_id", "inner")
 
 
+def weekly_site_complaints(
+    complaints: DataFrame, config: ReportConfig = DEFAULT_CONFIG, opened_from: date | None = None
+) -> DataFrame:
+    """Network complaints counted per (yearweek, site_id, technology), whether or not a roster lists the site."""
+    return (
+        dated_rows(complaints, config, counted_only=True, opened_from=opened_from)
+        .where(F.col("site_id").isNotNull())
+        .groupBy("yearweek", "site_id", "technology")
+        .agg(F.count(F.lit(1)).alias("complaint_count"))
+    )
+
+
 def weekly_complaints(
     complaints: DataFrame,
     sites: DataFrame,

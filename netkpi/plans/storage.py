@@ -9,6 +9,7 @@ file system of the path, so they work the same on local disk, HDFS or object sto
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -90,3 +91,40 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` (names starting with _ are ignored by readers)."""
     fs, hadoop_path = _fs_path(spark, path)
     fs.create(hadoop_path, True).close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hadoop_path = _fs_path(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file, which appears under its name only once it is complete."""
+    fs, target = _fs_path(spark, path)
+    _, unfinished = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(unfinished)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(target) or not fs.rename(unfinished, target):
+        fs.delete(unfinished, False)
+        raise FileExistsError(path)
+
+
+def file_ages(spark: SparkSession, path: str) -> dict[str, float]:
+    """Names of the files directly under ``path`` with their ages in seconds."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return {}
+    files = [status for status in fs.listStatus(hadoop_path) if status.isFile()]
+    return {status.getPath().getName(): time.time() - status.getModificationTime() / 1000 for status in files}
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.delete(hadoop_path, True)

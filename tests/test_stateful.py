@@ -85,8 +85,7 @@ def test_incremental_refresh_matches_full_report(spark, scratch):
     got = read_refreshed_report(spark, store)
     assert rows_of_spark(got) == rows_of_spark(expected)
     after = _files(store + "/report")
-    untouched = [p for p in before if "yearweek=202453" in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
+    assert after == before  # a repeated delivery writes nothing
 
 
 def test_refresh_follows_corrected_batches_and_new_availability(spark, scratch):
