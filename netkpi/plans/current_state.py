@@ -1,59 +1,65 @@
 """Stored current-state tables of complaints and outages.
 
-Each merge writes a complete new version of the table into its own folder under the store,
-and the current table is the newest version whose write finished (it has a _SUCCESS
-marker). A merge that stops half-way leaves an unfinished folder that readers ignore; the
-next merge writes a higher version. Merges are idempotent: a re-delivered extract yields
-a new version with the same rows.
-
-Versions are stored bucketed by the id (folder ``v<number>_b<buckets>``; the bucket count
-travels with the data). Reading a version declares that bucketing, so the merge's joins
-against the state shuffle only the batch's ids: untouched rows stream from the scan
-straight into the new version, and only the batch and the rows it updates are
-re-aggregated. Choose ``buckets`` so that one bucket of the state is a comfortable task
-(around 1 GB).
+A table is kept in ranges of ids, each a part of its own (see ``netkpi.plans.parts``). A merge reads and
+rewrites only the ranges that hold ids of its extract; a range that outgrows ``range_rows`` is split where
+its ids say. As new tickets get new ids, most extracts touch few ranges, however large the table is.
+Every merge makes a new version, so a merge that stops half-way changes nothing. Merges are idempotent: a
+re-delivered extract yields the same rows.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+import json
+from bisect import insort
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netkpi.operators.current_state import merge_latest
-from netkpi.plans.storage import child_names, committed
+from netkpi.operators.current_state import latest_versions
+from netkpi.plans.parts import PART, PartTable
 
-_VERSION = re.compile(r"^v(\d{9})_b(\d+)$")
+RANGE_ROWS = 5_000_000
 
 
-def _versions(spark: SparkSession, store: str) -> list[tuple[int, int, str]]:
-    found = []
-    for name in child_names(spark, store):
-        match = _VERSION.match(name)
-        if match:
-            found.append((int(match.group(1)), int(match.group(2)), f"{store.rstrip('/')}/{name}"))
-    return sorted(found)
+def range_of(key: str, starts: list[int]) -> Column:
+    """The place in ``starts`` (ascending first ids of ranges but the first) of an id's range; NULL is in range 0.
 
-
-def _bucketed_table(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
-    name = f"netkpi_state_{uuid.uuid4().hex}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+    A binary search: the place grows by halving steps as long as the range there starts at or before the id.
+    """
+    firsts = F.from_json(F.lit(json.dumps([None, *starts])), "array<bigint>")
+    steps = [1 << k for k in reversed(range(len(starts).bit_length()))]
+    return F.aggregate(
+        F.array(*map(F.lit, steps)).cast("array<int>"),
+        F.lit(0),
+        lambda at, step: F.when(F.get(firsts, at + step) <= F.col(key), at + step).otherwise(at),
     )
-    return spark.table(name)
 
 
-def read_state(spark: SparkSession, store: str, schema: T.StructType, key: str) -> DataFrame | None:
-    """The current state table (bucketed by ``key``), or None before the first merge."""
-    for _, buckets, path in reversed(_versions(spark, store)):
-        if committed(spark, path):
-            return _bucketed_table(spark, path, schema, key, buckets)
-    return None
+def _split(ids: DataFrame, key: str, starts: list[int], range_rows: int) -> list[int]:
+    """First ids of all ranges, once those that would hold too many of ``ids`` are split."""
+    sizes = dict(ids.groupBy(range_of(key, starts).alias("range")).agg(F.count(F.lit(1))).collect())
+    pieces = max((-(-n // range_rows) for n in sizes.values()), default=1)
+    split = list(starts)
+    if pieces > 1:
+        large = [place for place, n in sizes.items() if n > range_rows]
+        cuts = F.percentile_approx(key, [i / pieces for i in range(1, pieces)]).alias("cuts")
+        ranges = ids.withColumn("range", range_of(key, starts)).where(F.col("range").isin(large)).groupBy("range").agg(cuts)
+        for place, found in ranges.collect():
+            # Every n-th of the largest range's cuts leaves a smaller one in fewer pieces.
+            own = -(-sizes[place] // range_rows)
+            for cut in {found[i * pieces // own - 1] for i in range(1, own)} - set(split):
+                insort(split, cut)
+    return split
+
+
+def _name(first: int | None) -> str:
+    return "start" if first is None else f"from-{first}"
+
+
+def read_state(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """The current state table; empty before the first merge."""
+    return PartTable(spark, store, schema).read()
 
 
 def merge_extract(
@@ -63,30 +69,21 @@ def merge_extract(
     key: str,
     schema: T.StructType,
     version: str = "loaded_at",
-    buckets: int = 64,
-) -> str:
-    """Merge one extract into the stored state; returns the folder of the new version."""
-    current = read_state(spark, store, schema, key)
-    if current is not None:
-        # Keep the stored bucketing so untouched rows need not move.
-        buckets = _current_buckets(spark, store)
-    merged = merge_latest(current, batch.select(*schema.fieldNames()), key, version, partitions=buckets)
-    versions = _versions(spark, store)
-    number = versions[-1][0] + 1 if versions else 1
-    path = f"{store.rstrip('/')}/v{number:09d}_b{buckets}"
-    (
-        merged.write.format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .mode("errorifexists")
-        .option("path", path)
-        .saveAsTable(f"netkpi_state_{uuid.uuid4().hex}")
-    )
-    return path
-
-
-def _current_buckets(spark: SparkSession, store: str) -> int:
-    for _, buckets, path in reversed(_versions(spark, store)):
-        if committed(spark, path):
-            return buckets
-    raise FileNotFoundError(store)
+    range_rows: int = RANGE_ROWS,
+) -> int:
+    """Merge one extract into the stored state; returns the number of the new version.
+
+    ``key`` is a whole number. Per key the row with the greatest ``version`` stays.
+    """
+    table = PartTable(spark, store, schema)
+    batch = batch.select(*schema.fieldNames())
+    starts = table.notes().get("starts", [])
+    firsts = [None, *starts]
+    touched = [row[0] for row in batch.select(range_of(key, starts)).distinct().collect()]
+    replaced = {_name(firsts[place]) for place in touched}
+    rows = table.read(replaced).unionByName(batch)
+    new_starts = _split(rows.select(key).distinct(), key, starts, range_rows)
+    names = F.from_json(F.lit(json.dumps([_name(first) for first in [None, *new_starts]])), "array<string>")
+    merged = latest_versions(rows, key, version).withColumn(PART, F.get(names, range_of(key, new_starts)))
+    added = {_name(first) for first in set(new_starts) - set(starts)}
+    return table.replace(merged, replaced | added, {"starts": new_starts})

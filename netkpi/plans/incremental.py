@@ -13,6 +13,8 @@ came before it:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,10 +41,8 @@ WHOLE = "whole"
 
 
 def _inputs(rows: DataFrame, kind: str, source: str, part: Column) -> DataFrame:
-    """Rows in the layout of ``inputs``, with NULL in all columns they lack."""
-    given = {"kind": F.lit(kind), "source": F.lit(source)} | {name: F.col(name) for name in rows.columns}
-    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INPUTS.fields]
-    return rows.select(*columns, part.alias(PART))
+    """Rows of one kind with their source and part; columns they lack are filled when kinds are put together."""
+    return rows.withColumns({"kind": F.lit(kind), "source": F.lit(source), PART: part})
 
 
 def _delivered(
@@ -52,12 +52,13 @@ def _delivered(
     """A delivery as rows of ``inputs``; weeks before the first report week are left out."""
     first_day = first_day_of_week_key(config.first_week)
     reported = F.col("yearweek") >= F.lit(config.first_week)
-    return (
-        _inputs(weekly_site_complaints(complaints, config, first_day).where(reported), "complaints", batch, week_part())
-        .unionByName(_inputs(weekly_fault_pivot(outages, config, first_day).where(reported), "outages", batch, week_part()))
-        .unionByName(_inputs(report_spine(availability, config), "availability", reference, week_part()))
-        .unionByName(_inputs(in_cities(sites, config.cities), "site", reference, F.lit(SITES_PART)))
-    )
+    rows = [
+        _inputs(weekly_site_complaints(complaints, config, first_day).where(reported), "complaints", batch, week_part()),
+        _inputs(weekly_fault_pivot(outages, config, first_day).where(reported), "outages", batch, week_part()),
+        _inputs(report_spine(availability, config), "availability", reference, week_part()),
+        _inputs(in_cities(sites, config.cities), "site", reference, F.lit(SITES_PART)),
+    ]
+    return reduce(lambda one, more: one.unionByName(more, allowMissingColumns=True), rows).select(*INPUTS.fieldNames(), PART)
 
 
 def _digests(delivered: DataFrame) -> dict[str, dict[str, str]]:

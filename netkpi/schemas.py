@@ -73,19 +73,6 @@ FAULT_PIVOT = T.StructType(
     + [T.StructField(name, T.LongType()) for name in PIVOT_FAULT_COLUMNS]
 )
 
-PANELS = T.StructType(
-    [
-        T.StructField("panel", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("series", T.StringType()),
-        T.StructField("yearweek", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("display_value", T.DoubleType()),
-        T.StructField("intensity", T.DoubleType()),
-        T.StructField("month_label", T.StringType()),
-    ]
-)
-
 # Wire names of report columns in exported JSON records, in report column order.
 WIRE_NAMES = (
     ("yearweek", "YEARWEEK"),

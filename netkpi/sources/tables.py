@@ -1,15 +1,19 @@
 """Typed reads of the four report inputs.
 
 Each input is read against a declared schema rather than an inferred one. The source's
-own schema (Parquet footers, a JDBC result set or any DataFrame) is checked first: a
-missing column, or one whose type cannot be converted to the declared type, fails the
-read instead of silently turning into NULLs. Values are otherwise passed through
+own schema (the footer of every Parquet file, a JDBC result set or any DataFrame) is checked
+first: a column missing from any file, or one whose type cannot be converted to the declared
+type, fails the read instead of silently turning into NULLs. Values are otherwise passed through
 unchanged: text is not trimmed or case-folded and timestamps keep microseconds without a
 time zone. The only value change is NaN to NULL in the availability measures.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +23,7 @@ from netkpi.functions.measures import nan_to_null
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
+FOOTERS_AT_ONCE = 32
 
 
 class SchemaMismatch(ValueError):
@@ -67,34 +72,63 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*columns)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table at ``path`` and conform it to ``schema``.
-
-    Only the footers are consulted to check the schema; the scan itself is lazy, so
-    column pruning and filter pushdown of later operators still reach the files.
-    Timestamps declared without a zone are read as such even when the session is set not
-    to infer zone-less timestamps, so wall-clock values never shift with the session time
-    zone. When the session does infer them, a zoned timestamp really is zoned and fails the
-    schema check.
+def _layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a Parquet table by the layout that their footers state; only footers are read, many at once."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet
+    no_row_groups = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout(file: str) -> str:
+        footer = parquet.hadoop.ParquetFileReader.readFooter(settings, jvm.org.apache.hadoop.fs.Path(file), no_row_groups)
+        return footer.getFileMetaData().getSchema().toString()
+
+    # Any declared column will do to list the files.
+    files = [unquote(file) for file in spark.read.schema("any_column string").parquet(path).inputFiles()]
+    found: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, text in zip(files, pool.map(layout, files)):
+            found.setdefault(text, []).append(file)
+    return found
+
+
+def _stored_schema(spark: SparkSession, file: str, schema: T.StructType) -> T.StructType:
+    """The declared columns as a file stores them; SchemaMismatch if it lacks one or holds an unfit type.
+
+    Timestamps declared without a zone are taken as such where the session is set not to infer them.
     """
-    source = spark.read.parquet(path)
+    infers_wall_clock = spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true").lower() != "false"
+    source = spark.read.parquet(file)
     declared = {field.name: field.dataType for field in schema.fields}
-    infers_wall_clock = spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
-    wall_clock = [
-        field.name
-        for field in source.schema.fields
-        if isinstance(field.dataType, T.TimestampType)
-        and isinstance(declared.get(field.name), T.TimestampNTZType)
-    ]
-    if wall_clock and infers_wall_clock.lower() == "false":
-        read_as = T.StructType(
-            [
-                T.StructField(f.name, T.TimestampNTZType(), f.nullable) if f.name in wall_clock else f
-                for f in source.schema.fields
-            ]
-        )
-        source = spark.read.schema(read_as).parquet(path)
-    return conform(source, schema)
+    stored = []
+    for field in source.schema.fields:
+        wall_clock = isinstance(field.dataType, T.TimestampType) and isinstance(declared.get(field.name), T.TimestampNTZType)
+        kind = T.TimestampNTZType() if wall_clock and not infers_wall_clock else field.dataType
+        stored.append(T.StructField(field.name, kind))
+    conform(spark.createDataFrame([], T.StructType(stored)), schema)
+    return T.StructType(sorted((f for f in stored if f.name in declared), key=lambda f: schema.fieldNames().index(f.name)))
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table at ``path`` and conform it to ``schema``; every file must hold all declared columns.
+
+    Only the footers are consulted to check the files; the scan itself is lazy, so column pruning and
+    filter pushdown of later operators still reach the files. Files may store a column in different
+    types, as long as each can take the declared one. Timestamps declared without a zone are read as such
+    even when the session is set not to infer zone-less timestamps, so wall-clock values never shift
+    with the session time zone. When the session does infer them, a zoned timestamp really is zoned and
+    fails the schema check.
+    """
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for files in _layouts(spark, path).values():
+        stored = _stored_schema(spark, files[0], schema)
+        alike.setdefault(stored.json(), (stored, []))[1].extend(files)
+    if not alike:
+        return spark.createDataFrame([], schema)
+    if len(alike) == 1:
+        [(stored, _)] = alike.values()
+        return conform(spark.read.schema(stored).parquet(path), schema)
+    tables = [conform(spark.read.schema(stored).parquet(*files), schema) for stored, files in alike.values()]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _table_path(base: str, name: str) -> str:

@@ -9,8 +9,8 @@ ended, neither losing nor recounting rows.
 
 * Weekly complaint counts and the weekly fault pivot are streaming aggregations keyed by
   (yearweek, city, technology). Their state holds one row per key, which grows with the
-  number of weeks, not with the number of events; every batch writes the complete, current
-  counts as a new version of the output table; readers take the newest complete one.
+  number of weeks, not with the number of events. A micro-batch hands on the keys whose
+  counts it changed, and these are merged into the output table's parts of their weeks.
   The state is split into the session's ``spark.sql.shuffle.partitions`` parts when the
   query first starts and keeps that split on restart, so start it from a session sized
   for the state.
@@ -23,9 +23,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from netkpi import schemas
 from netkpi.config import DEFAULT_CONFIG, KEY, ReportConfig
 from netkpi.functions.labels import complaint_technology, fault_count_columns, network_indicator
 from netkpi.functions.weeks import yearweek_key
@@ -33,7 +33,7 @@ from netkpi.operators.complaints import is_network_complaint
 from netkpi.operators.predicates import in_cities, in_period
 from netkpi.operators.outages import listed_outages
 from netkpi.plans.incremental import refresh_report
-from netkpi.plans.storage import latest_committed_version, version_path
+from netkpi.plans.parts import PART, PartTable, week_part
 
 
 def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -84,28 +84,34 @@ def streaming_fault_pivot(outages: DataFrame, config: ReportConfig = DEFAULT_CON
     )
 
 
-def _write_version(store: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch rewrites only its own version folder, with the same rows.
-        batch.write.mode("overwrite").parquet(version_path(store, batch_id))
+def _merge_counts(store: str, schema: T.StructType):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = PartTable(batch.sparkSession, store, schema)
+        changed = batch.persist()
+        try:
+            weeks = {row[PART] for row in changed.select(week_part().alias(PART)).distinct().collect()}
+            if weeks:
+                # Counts are totals: a replayed batch puts the same ones in their place.
+                others = table.read(weeks).join(F.broadcast(changed.select(*KEY)), list(KEY), "left_anti")
+                table.replace(others.unionByName(changed).withColumn(PART, week_part()), weeks)
+        finally:
+            changed.unpersist()
 
-    return write
+    return merge
 
 
-def read_counts(spark: SparkSession, store: str, schema) -> DataFrame:
-    """Current counts written by start_counts: the newest completely written batch."""
-    path = latest_committed_version(spark, store)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_counts(spark: SparkSession, store: str, schema: T.StructType | str) -> DataFrame:
+    """Current counts written by start_counts."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return PartTable(spark, store, schema).read()
 
 
 def start_counts(aggregate: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation that writes complete counts as a new version per batch."""
+    """Run a streaming aggregation by (yearweek, city, technology), merging changed counts into the table at ``output``."""
     writer = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_version(output))
+        .foreachBatch(_merge_counts(output, aggregate.schema))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -182,8 +188,3 @@ def start_report_stream(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def landing_schemas() -> dict[str, object]:
-    """Schemas of the complaint and outage landing files."""
-    return {"complaints": schemas.COMPLAINTS, "outages": schemas.OUTAGES}

@@ -96,3 +96,37 @@ def test_numeric_week_key_in_records_reads_as_digits(spark, scratch):
     spark.createDataFrame([('{"YEARWEEK": 202453, "City": "Riyadh", "siteCount": 3}',)], "value string").write.text(path)
     row = read_records(spark, path).first()
     assert row.yearweek == "202453" and row.city == "Riyadh" and row.site_count == 3
+
+
+def test_a_file_without_a_declared_column_fails(spark, scratch):
+    whole = spark.createDataFrame([("S1", "Riyadh")], schemas.SITES)
+    for first, second in ((whole, whole.drop("city")), (whole.drop("city"), whole)):
+        path = scratch("two files")
+        first.coalesce(1).write.parquet(path)
+        second.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, path, schemas.SITES)
+
+
+def test_files_may_store_a_column_in_different_types(spark, scratch):
+    path = scratch("types")
+    keys = spark.createDataFrame([(7,)], "site_id int").withColumn("city", F.lit("Abha")).coalesce(1)
+    keys.write.parquet(path)
+    keys.select("city", F.col("site_id").cast("string"), F.lit(1).alias("more")).write.mode("append").parquet(path)
+    assert read_table(spark, path, schemas.SITES).collect() == [("7", "Abha")] * 2
+
+
+def test_record_arrays_in_all_layouts_load_together(spark, scratch):
+    path = scratch("arrays")
+    # Made-up exported records: one a line, arrays on one line, and arrays over several lines.
+    files = [
+        '{"YEARWEEK": "202501", "siteCount": 1}\n\n{"YEARWEEK": "202502", "siteCount": 2.0}',
+        '[{"YEARWEEK": "202503", "siteCount": 3}, {"YEARWEEK": "202504", "siteCount": 4.0}]\n[]\n[{"YEARWEEK": "202505"}]',
+        '[\n  {"YEARWEEK": "202506",\n   "siteCount": 6.0},\n  {"YEARWEEK": "202507", "siteCount": null}\n]',
+        '[{"YEARWEEK": "202508", "City": "]"}\n,{"YEARWEEK": "202509"}]',
+    ]
+    for text in files:
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+    rows = read_records(spark, path).collect()
+    counts = {"202501": 1, "202502": 2, "202503": 3, "202504": 4, "202506": 6}
+    assert sorted((r.yearweek, r.site_count) for r in rows) == [(w, counts.get(w)) for w in map(str, range(202501, 202510))]

@@ -10,8 +10,9 @@ import golden
 from netkpi import schemas
 from netkpi.config import ReportConfig
 from netkpi.operators.current_state import latest_versions
-from netkpi.plans.current_state import merge_extract, read_state
-from netkpi.plans.incremental import read_refreshed_report, refresh_report
+from netkpi.plans.current_state import merge_extract, range_of, read_state
+from netkpi.plans.incremental import read_refreshed_report, refresh_report, report_history
+from netkpi.plans.parts import PART, PartTable
 from netkpi.plans.report import weekly_report
 from netkpi.plans.resumable import read_weekly_table, remaining_weeks, saved_report, write_report_by_week, write_weeks
 from netkpi.plans.snapshot import snapshot_report, stored_city_slice
@@ -35,10 +36,10 @@ def test_current_state_is_order_independent_and_idempotent(spark, scratch):
         merge_extract(spark, forward, batch, "complaint_id", schemas.COMPLAINTS)
     for batch in (b, a, b):
         merge_extract(spark, backward, batch, "complaint_id", schemas.COMPLAINTS)
-    one = rows_of_spark(read_state(spark, forward, schemas.COMPLAINTS, "complaint_id"))
-    two = rows_of_spark(read_state(spark, backward, schemas.COMPLAINTS, "complaint_id"))
+    one = rows_of_spark(read_state(spark, forward, schemas.COMPLAINTS))
+    two = rows_of_spark(read_state(spark, backward, schemas.COMPLAINTS))
     assert multiset_diff(one, two) == ""
-    state = {r.complaint_id: r for r in read_state(spark, forward, schemas.COMPLAINTS, "complaint_id").collect()}
+    state = {r.complaint_id: r for r in read_state(spark, forward, schemas.COMPLAINTS).collect()}
     assert sorted(state) == [1, 2, 3]
     assert state[1].feedback == "Operation issue"
     assert state[3].feedback == "Plan Site"  # tie on loaded_at: the greatest row wins
@@ -195,41 +196,70 @@ def test_report_stream_equals_batch_report(spark, scratch):
     assert rows_of_spark(read_refreshed_report(spark, store)) == rows_of_spark(expected)
 
 
-def _ancestors(plan: str, marker: str) -> list[list[str]]:
-    """For each plan line containing ``marker``, the lines of its ancestors."""
-    lines = plan.splitlines()
-    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
-    result = []
-    for i, line in enumerate(lines):
-        if marker in line:
-            chain, level = [], depth(line)
-            for above in reversed(lines[:i]):
-                if depth(above) < level:
-                    chain.append(above.strip())
-                    level = depth(above)
-            result.append(chain)
-    return result
-
-
-def test_merge_does_not_shuffle_stored_state(spark, scratch):
-    from netkpi.operators.current_state import merge_latest
-
-    store = scratch("bucketed")
-    rows = [_ticket(i, datetime(2025, 1, 1), "Congested") for i in range(50)]
-    merge_extract(spark, store, spark.createDataFrame(rows, schemas.COMPLAINTS), "complaint_id", schemas.COMPLAINTS, buckets=8)
-    current = read_state(spark, store, schemas.COMPLAINTS, "complaint_id")
-    batch = spark.createDataFrame([_ticket(7, datetime(2025, 2, 1), "Covered")], schemas.COMPLAINTS)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        merged = merge_latest(current, batch, "complaint_id", partitions=8)
-        plan = merged._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    chains = _ancestors(plan, "Bucketed: true")
-    assert chains, plan
-    for chain in chains:
-        assert not any(node.startswith("Exchange") for node in chain), plan
-    assert {r.complaint_id: r.feedback for r in merged.collect()}[7] == "Covered"
+def test_merge_rewrites_only_touched_ranges_and_splits_large_ones(spark, scratch):
+    store = scratch("ranges")
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+
+    def merge(ids, loaded, feedback):
+        batch = spark.createDataFrame([_ticket(i, loaded, feedback) for i in ids], schemas.COMPLAINTS)
+        merge_extract(spark, store, batch, "complaint_id", schemas.COMPLAINTS, range_rows=10)
+
+    merge([*range(50), None], early, "Congested")
+    parts = PartTable(spark, store, schemas.COMPLAINTS).parts()
+    assert len(parts) >= 5
+    merge([7, 60], late, "Covered")  # the first range and the last
+    now = PartTable(spark, store, schemas.COMPLAINTS)
+    assert len([name for name in parts if now.parts().get(name) != parts[name]]) == 2
+    merge(range(60, 90), late, "Covered")
+    assert len(now.parts()) >= len(parts) + 3
+    state = {r.complaint_id: r.feedback for r in read_state(spark, store, schemas.COMPLAINTS).collect()}
+    assert state == {i: "Covered" if i == 7 or (i or 0) >= 60 else "Congested" for i in [None, *range(50), *range(60, 90)]}
+    assert read_state(spark, store, schemas.COMPLAINTS).count() == len(state)
+
+
+def test_range_of_finds_every_place(spark):
+    for starts in ([], [5], [5, 9, 12], list(range(10, 80, 10))):
+        rows = spark.range(-1, 90).select("id", range_of("id", starts).alias("place")).collect()
+        assert all(place == sum(first <= i for first in starts) for i, place in rows)
+        assert spark.sql("select cast(null as bigint) id").select(range_of("id", starts)).first()[0] == 0
+
+
+def test_deliveries_of_all_inputs_match_full_reports(spark, scratch):
+    """Sites that come late bring in their earlier complaints, and each delivery's report stays readable."""
+    i, complaints, outages = _golden_batches(spark)
+    store, mid = scratch("deliveries"), "2026-02-01"
+    city, week = F.col("city").eqNullSafe(F.lit("Riyadh")), F.col("yearweek") < "202502"
+    old, new = ("2026-01-01", mid), (mid, "2026-04-01")
+    nothing = i["sites"].limit(0)
+    deliveries = [
+        (_cut(complaints, *old), _cut(outages, *old), i["sites"].where(~city), i["availability"].where(week)),
+        (_cut(complaints, *new), _cut(outages, *new), nothing, i["availability"].where(~week)),
+        (complaints.limit(0), outages.limit(0), i["sites"].where(city), i["availability"].limit(0)),
+    ]
+    versions, so_far = [], None
+    for n, delivery in enumerate(deliveries):
+        versions.append(refresh_report(spark, store, str(n), *delivery, whole_reference=False))
+        so_far = [a.unionByName(b) for a, b in zip(so_far, delivery)] if so_far else delivery
+        expected = rows_of_spark(weekly_report(so_far[0], so_far[2], so_far[1], so_far[3]))
+        assert rows_of_spark(read_refreshed_report(spark, store)) == expected
+        assert rows_of_spark(read_refreshed_report(spark, store, versions[-1])) == expected
+    assert refresh_report(spark, store, "0", *deliveries[0], whole_reference=False) == versions[-1]
+    assert refresh_report(spark, store, "1", *deliveries[0], whole_reference=False) > versions[-1]
+    history = report_history(spark, store, {"first": versions[0], "last": versions[2]}, "name string")
+    assert history.where("name = 'last'").count() == len(expected)
+
+
+def test_expiry_spares_running_readers(spark, scratch):
+    table = PartTable(spark, scratch("expiry"), schemas.SITES)
+    row = spark.createDataFrame([("S1", "Riyadh")], schemas.SITES).withColumn(PART, F.lit("all"))
+    table.replace(row, ["all"])
+    with table.reading() as first:
+        for _ in range(3):
+            table.replace(row, ["all"])
+        table.expire(keep=1)
+        assert table.versions() == [1, 4] and first.count() == 1
+    table.expire(keep=1)
+    assert table.versions() == [4] and table.read().count() == 1
 
 
 def test_fault_pivot_stream_equals_batch_pivot(spark, scratch):
