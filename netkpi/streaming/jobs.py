@@ -21,7 +21,9 @@ ended, neither losing nor recounting rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -92,7 +94,10 @@ def _merge_counts(store: str, schema: T.StructType):
             weeks = {row[PART] for row in changed.select(week_part().alias(PART)).distinct().collect()}
             if weeks:
                 # Counts are totals: a replayed batch puts the same ones in their place.
-                others = table.read(weeks).join(F.broadcast(changed.select(*KEY)), list(KEY), "left_anti")
+                stored = table.read(weeks)
+                keys = changed.select(*[F.col(name).alias(f"changed_{name}") for name in KEY])
+                same = reduce(Column.__and__, [stored[name].eqNullSafe(keys[f"changed_{name}"]) for name in KEY])
+                others = stored.join(keys, same, "left_anti")
                 table.replace(others.unionByName(changed).withColumn(PART, week_part()), weeks)
         finally:
             changed.unpersist()
