@@ -1,10 +1,13 @@
-"""Score texts with a probabilistic suffix tree over the bytes of their words.
+"""Score texts with a probabilistic suffix tree over words, whose unknown words are spelled by one over bytes.
 
-The tree predicts each byte of a word, and its end, from the bytes before it. Contexts grow byte by
-byte from those that make up at least `LEAST` of the corpus, so each length has at most 1 / LEAST
-of them, however large the corpus. One is kept if its next-byte distribution diverges enough from
-that of its longest suffix. Probabilities are smoothed along the suffixes, and a byte is scored in
-its longest kept context. So a word never seen before still gets a fitting probability.
+Each word is predicted from the words before it: from as many as make up a context that the corpus holds
+often enough, and whose following words differ from those after the shorter context. `word_contexts` finds and
+counts these contexts; their number grows with the corpus. Probabilities are smoothed along the suffixes.
+
+Without context, a word has its (discounted) frequency, and a share of what the discounts free: its chance
+under the byte tree. That tree predicts each byte of a word, and its end, from the bytes before it, so a word
+never seen before gets a probability that fits its spelling. Its contexts grow byte by byte from those that
+make up at least `LEAST` of the corpus, which bounds its size.
 
 All documents' words are counted exactly. Groups of documents send their distinct words to buckets,
 which add up the counts, score each word once and answer; see `substring_dedup` for the pattern.
@@ -22,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netkpi.llm.tables import stored
+from netkpi.llm.word_contexts import SENT as ASKED
+from netkpi.llm.word_contexts import TOLD, Reader, count_followers, hear, messages
 from netkpi.llm.words import BYTE_VALUES, WHITE_SPACE, blocks, byte_classes, find_words, text_bytes, window_hashes
 
 #: Words with A-Z lower-cased. Zero bytes, which texts hardly have, count as 0xFF.
@@ -37,9 +42,13 @@ LEAST = 5e-6
 PRIOR = 2.0
 #: Nats by which a context must describe its next bytes better than its suffix does, in all.
 DIVERGENCE = 10.0
-#: What the tree's spellings get of the discounted probability; unknown words get the rest.
-SPELLED = 0.2
+#: Preceding words that a context has at most.
+DEPTH = 2
+#: The least power of ten that chances are multiplied at; the rest of a long unknown word's is added to the logarithm.
+SMALLEST = -280.0
 GROUP_BYTES = 8 << 20
+#: Groups to a bucket of contexts.
+GROUPS_PER_BUCKET = 4
 
 
 def spelled(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
@@ -277,7 +286,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     The model learns from documents whose crc32(doc_id as text) modulo 5 is not 1; the others are held out. Tokens
     are the words, A-Z lower-cased, and one end. base_score adds up what the tokens' frequencies alone predict, and
-    score is the model's log10 probability of the text. A null text has no words; a null doc_id is learnt from.
+    score is the model's log10 probability of the text. A null text has no words; a null doc_id is learnt from. Long
+    texts are scored whole. Other columns are ignored, whatever their names.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -306,21 +316,37 @@ def score_texts(documents: DataFrame) -> DataFrame:
         hashes, scores = hashes_of(blob), tree.value.score(blob).astype(np.float32)
         order = np.argsort(hashes)
         found = [order[np.searchsorted(hashes[order], hashes_of(words))] for words in asked.column("words").to_pylist()]
-        kinds = {"counts": [counts[x].tobytes() for x in found], "scores": [scores[x].tobytes() for x in found]}
+        kinds = {"counts": [counts[x].tobytes() for x in found], "totals": [scores[x].tobytes() for x in found]}
         return pa.table({"part": asked.column("part"), "bucket": asked.column("bucket")} | {k: pa.array(v, pa.binary()) for k, v in kinds.items()})
 
-    def add_up(table: pa.Table, told: pa.Table) -> pa.Table:
+    def read(table: pa.Table, told: pa.Table) -> tuple:
+        """A group's first token numbers, counts and plain scores of its tokens, and its reader after all answers so far."""
         rows, word, hashes, *_ = distinct_words(table.column("text").combine_chunks(), np.zeros(table.num_rows, np.int64))
+        length = told.column("length").to_numpy()
         # Answers come in the order of the hashes within each bucket.
         order = np.argsort((hashes % np.uint64(parts)).astype(np.int64), kind="stable")
-        told = told.sort_by("bucket")
+        first = told.filter(pa.array(length == 0)).sort_by("bucket")
         counts, scores = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-        counts[order] = np.frombuffer(b"".join(told.column("counts").to_pylist()), np.int64)
-        scores[order] = np.frombuffer(b"".join(told.column("scores").to_pylist()), np.float32)
+        counts[order] = np.frombuffer(b"".join(first.column("counts").to_pylist()), np.int64)
+        scores[order] = np.frombuffer(b"".join(first.column("totals").to_pylist()), np.float32)
+        scores += math.log10(spare)
+        chance = np.maximum(counts - discount, 0) / (tokens + 1) + 10 ** np.maximum(scores, SMALLEST)
+        beyond = np.where(counts > 0, 0, np.minimum(scores - SMALLEST, 0))
+        reader = Reader(rows, hashes[word], counts[word], chance[word])
+        for k in range(1, int(length.max(initial=0)) + 1):
+            hear(reader, told.filter(pa.array(length == k)))
+        return rows, counts[word], beyond[word], reader
+
+    def ask_contexts(table: pa.Table, told: pa.Table) -> pa.Table:
+        rows, _, _, reader = read(table, told)
+        learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
+        return messages(table.column("part")[0].as_py(), reader, np.repeat(learnt, np.diff(rows)), -(-parts // GROUPS_PER_BUCKET))
+
+    def add_up(table: pa.Table, told: pa.Table) -> pa.Table:
+        rows, counts, beyond, reader = read(table, told)
         base = np.log10((counts + 0.5) / (tokens + 0.5 * (known + 1)))
-        seen = np.maximum(counts - discount, 0) / (tokens + 1) + SPELLED * spare * 10**scores
-        scores = np.log10(np.where(counts > 0, seen, (1 - SPELLED) * spare))
-        sums = [np.add.reduceat(x[word], rows[:-1]) if len(word) else [] for x in ((counts > 0).astype(np.int64), base, scores)]
+        kinds = ((counts > 0).astype(np.int64), base, np.log10(reader.chance) + beyond)
+        sums = [np.add.reduceat(x, rows[:-1]) if len(counts) else [] for x in kinds]
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
@@ -335,7 +361,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     grouped = texts.groupBy("part")
     asked = grouped.applyInArrow(ask, "bucket int, part int, words binary").groupBy("bucket")
-    told = asked.cogroup(words.select("bucket", "words", "counts").groupBy("bucket")).applyInArrow(answer, "part int, bucket int, counts binary, scores binary")
+    told = asked.cogroup(words.select("bucket", "words", "counts").groupBy("bucket")).applyInArrow(answer, TOLD)
+    told = stored(told.withColumn("length", F.lit(0)), "answers")
+    for k in range(1, DEPTH + 1):
+        questions = grouped.cogroup(told.groupBy("part")).applyInArrow(ask_contexts, ASKED)
+        answers = questions.groupBy("bucket").applyInArrow(count_followers, TOLD).withColumn("length", F.lit(k))
+        told = told.unionByName(stored(answers, "answers"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return grouped.cogroup(told.groupBy("part")).applyInArrow(add_up, fields)
