@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ DEPTH = 2
 SMALLEST = -280.0
 GROUP_BYTES = 8 << 20
 #: Groups to a bucket of contexts.
-GROUPS_PER_BUCKET = 4
+GROUPS_PER_BUCKET = 2
 
 
 def spelled(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
@@ -92,10 +93,10 @@ def send(part: int, texts: pa.Array, counted: np.ndarray, buckets: int) -> pa.Ta
     for number, own in zip(numbers, np.split(order, begins[1:]), strict=len(numbers) > 0):
         spelling = spelled(joined, words.starts[first[own]], words.ends[first[own]])
         rows.append({"bucket": int(number), "part": part, "words": spelling, "counts": counts[own].tobytes()})
-    return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())]))
+    return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
 
 
-SENT = "bucket int, part int, words binary, counts binary"
+SENT = "bucket int, part long, words binary, counts binary"
 
 
 def hashes_of(blob: bytes) -> np.ndarray:
@@ -281,6 +282,32 @@ def _spellings(levels: list[Level]):
     return spell
 
 
+def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in groups of about GROUP_BYTES of text; a group is one compressed value, which is cheap to move."""
+    task, number = TaskContext.get().partitionId(), 0
+    waiting: list[pa.RecordBatch] = []
+
+    def group() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(pa.Table.from_batches(waiting).combine_chunks())
+        return pa.RecordBatch.from_pydict({"part": pa.array([(task << 32) + number], pa.int64()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    size = 0
+    for block in blocks(batches, "text", GROUP_BYTES):
+        if waiting and size + block.nbytes > GROUP_BYTES:
+            yield group()
+            number, size, waiting = number + 1, 0, []
+        waiting.append(block)
+        size += block.nbytes
+    if waiting:
+        yield group()
+
+
+def unpacked(rows: bytes) -> pa.Table:
+    return pa.ipc.open_stream(rows).read_all().combine_chunks()
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -290,16 +317,17 @@ def score_texts(documents: DataFrame) -> DataFrame:
     texts are scored whole. Other columns are ignored, whatever their names.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / GROUP_BYTES))
-    texts = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text", held_out.alias("held_out"))
+    groups = stored(documents.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(packed, "part long, rows binary"), "groups")
+    parts = max(1, groups.count())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", GROUP_BYTES):
-            learnt = 1 - block.column("held_out").to_numpy(zero_copy_only=False).astype(np.int64)
-            yield from send(0, block.column("text"), learnt, parts).to_batches()
+        for batch in batches:
+            for rows in batch.column("rows"):
+                table = unpacked(rows.as_buffer())
+                learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
+                yield from send(0, table.column("text").combine_chunks(), learnt, parts).to_batches()
 
-    words = stored(texts.select("text", "held_out").mapInArrow(count, SENT).groupBy("bucket").applyInArrow(merged, MERGED), "words")
+    words = stored(groups.mapInArrow(count, SENT).groupBy("bucket").applyInArrow(merged, MERGED), "words")
     totals = words.agg(*(F.sum(name) for name in ("tokens", "known", "once", "twice", "bytes"))).first()
     tokens, known, once, twice, n_bytes = (x or 0 for x in totals)
     # The usual estimate of how much a count overstates a word's frequency, from words found once and twice.
@@ -307,8 +335,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     spare = (discount * known + 1) / (tokens + 1)
     tree = documents.sparkSession.sparkContext.broadcast(learn(words.select("words", "counts"), n_bytes))
 
-    def ask(table: pa.Table) -> pa.Table:
-        return send(table.column("part")[0].as_py(), table.column("text").combine_chunks(), np.zeros(table.num_rows, np.int64), parts).drop("counts")
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
+                texts = unpacked(rows.as_buffer()).column("text").combine_chunks()
+                yield from send(part, texts, np.zeros(len(texts), np.int64), parts).drop("counts").to_batches()
 
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         blob = table.column("words")[0].as_py() if table.num_rows else b""
@@ -337,12 +368,14 @@ def score_texts(documents: DataFrame) -> DataFrame:
             hear(reader, told.filter(pa.array(length == k)))
         return rows, counts[word], beyond[word], reader
 
-    def ask_contexts(table: pa.Table, told: pa.Table) -> pa.Table:
+    def ask_contexts(group: pa.Table, told: pa.Table) -> pa.Table:
+        table = unpacked(group.column("rows")[0].as_buffer())
         rows, _, _, reader = read(table, told)
         learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
-        return messages(table.column("part")[0].as_py(), reader, np.repeat(learnt, np.diff(rows)), -(-parts // GROUPS_PER_BUCKET))
+        return messages(group.column("part")[0].as_py(), reader, np.repeat(learnt, np.diff(rows)), -(-parts // GROUPS_PER_BUCKET))
 
-    def add_up(table: pa.Table, told: pa.Table) -> pa.Table:
+    def add_up(group: pa.Table, told: pa.Table) -> pa.Table:
+        table = unpacked(group.column("rows")[0].as_buffer())
         rows, counts, beyond, reader = read(table, told)
         base = np.log10((counts + 0.5) / (tokens + 0.5 * (known + 1)))
         kinds = ((counts > 0).astype(np.int64), base, np.log10(reader.chance) + beyond)
@@ -359,8 +392,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
             }
         )
 
-    grouped = texts.groupBy("part")
-    asked = grouped.applyInArrow(ask, "bucket int, part int, words binary").groupBy("bucket")
+    grouped = groups.groupBy("part")
+    asked = groups.mapInArrow(ask, "bucket int, part long, words binary").groupBy("bucket")
     told = asked.cogroup(words.select("bucket", "words", "counts").groupBy("bucket")).applyInArrow(answer, TOLD)
     told = stored(told.withColumn("length", F.lit(0)), "answers")
     for k in range(1, DEPTH + 1):

@@ -30,8 +30,8 @@ SPLIT = 1 << 20
 #: Asked of every bucket of a dealt-out context, so that all of them tell their share of its totals.
 NOBODY = 0xFFFFFFFF
 
-SENT = "bucket int, part int, nodes binary, sizes binary, followers binary, counts binary, chances binary"
-TOLD = "part int, bucket int, counts binary, totals binary"
+SENT = "bucket int, part long, nodes binary, sizes binary, followers binary, counts binary, chances binary"
+TOLD = "part long, bucket int, counts binary, totals binary"
 
 
 @dataclass
@@ -137,7 +137,7 @@ def messages(part: int, reader: Reader, learnt: np.ndarray, buckets: int) -> pa.
             "chances": chances[own].astype(np.float16),
         }
         rows.append({"bucket": int(number), "part": part} | {name: column.tobytes() for name, column in values.items()})
-    kinds = [("bucket", pa.int32()), ("part", pa.int32()), *((n, pa.binary()) for n in ("nodes", "sizes", "followers", "counts", "chances"))]
+    kinds = [("bucket", pa.int32()), ("part", pa.int64()), *((n, pa.binary()) for n in ("nodes", "sizes", "followers", "counts", "chances"))]
     return pa.Table.from_pylist(rows, pa.schema(kinds))
 
 
