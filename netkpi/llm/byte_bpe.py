@@ -4,7 +4,7 @@ A long text is cut into chunks that overlap. The chunks are pre-tokenised in par
 its own start, which may lie inside a token. Two neighbours are stitched at the first boundary
 that both have in their overlap: from there on they agree. Where a token is longer than the
 overlap, the left chunk is carried on until it meets a boundary of the right one. Then the pieces
-are encoded. A text of one chunk needs no stitching. Decoding joins the bytes of the tokens.
+are encoded, several at a time. A text of one chunk needs no stitching. Decoding joins the bytes of the tokens.
 """
 
 from __future__ import annotations
@@ -64,14 +64,36 @@ def stitched(chunks: list[tuple[int, str, np.ndarray]], size: int) -> Iterator[s
     yield from (text[i:j] for i, j in zip(cuts, [*cuts[1:], len(text)], strict=True))
 
 
+def encode_pieces(pieces: Iterable[str], own: tiktoken.Encoding) -> Iterator[int]:
+    """The ids of a text's pieces.
+
+    Pieces are joined up to the next blank after an ASCII character, where the encoder splits for certain. It then
+    finds the pieces anew, so that its own tables decide what a letter is. Blanks alone are a piece to everybody,
+    and are encoded as they are, since there may be millions of them.
+    """
+    held: list[str] = []
+    for piece in pieces:
+        blank = not piece.strip(" \t\r\n")
+        if held and (blank or (piece[0] == " " and "!" <= held[-1][-1] <= "~")):
+            yield from own.encode_ordinary("".join(held))
+            held = []
+        if blank:
+            yield from own._encode_single_piece(piece)
+        else:
+            held.append(piece)
+    yield from own.encode_ordinary("".join(held))
+
+
 def encode(
     documents: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", chunk_chars: int = 1 << 16, overlap: int = 1 << 10
 ) -> DataFrame:
     """Add the column `tokens`, the ids of each whole text; a null text has none.
 
     All rows and columns are kept, repeated rows too. Texts of up to `chunk_chars` characters are encoded where
-    they are; only the chunks of longer ones are shuffled.
+    they are; only the chunks of longer ones are shuffled. A column that is already called `tokens` is replaced;
+    all others stay, whatever their names.
     """
+    documents = documents.drop(tokens)
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     place = documents.columns.index("text")
     kind = ArrayType(IntegerType(), False)
@@ -93,12 +115,13 @@ def encode(
         own = encoder(shared.value)
         chunks = chunks.sort_values("start")
         parts = [(s, t, np.frombuffer(c, np.int64)) for s, t, c in zip(chunks["start"], chunks["text"], chunks["cuts"], strict=True)]
-        ids = [i for piece in stitched(parts, int(chunks["size"].iloc[0])) for i in own._encode_single_piece(piece)]
+        pieces = stitched(parts, int(chunks["size"].iloc[0]))
+        ids = list(encode_pieces(pieces, own))
         return pd.DataFrame({"key": [chunks["key"].iloc[0]], "ids": [np.array(ids, np.int32)]})
 
     short = documents.filter(~long).mapInArrow(whole, schema)
     starts = F.sequence(F.lit(0), F.char_length("text") - 1, F.lit(chunk_chars))
-    key = unused_name(documents, "text_key")
+    key, found = unused_name(documents, "text_key"), unused_name(documents, "text_ids")
     ids = (
         documents.filter(long)
         .select(F.sha2("text", 256).alias("key"), "text", F.explode(starts).alias("start"))
@@ -108,8 +131,8 @@ def encode(
         .groupBy("key")
         .applyInPandas(join, "key string, ids array<int>")
     )
-    rest = documents.filter(long).withColumn(key, F.sha2("text", 256)).join(ids, F.col(key) == F.col("key"))
-    return short.unionByName(rest.select(*documents.columns, F.col("ids").alias(tokens)))
+    rest = documents.filter(long).withColumn(key, F.sha2("text", 256)).join(ids.toDF(key, found), key)
+    return short.unionByName(rest.select(*documents.columns, F.col(found).alias(tokens)))
 
 
 def _lists(ids: list[np.ndarray]) -> pa.Array:

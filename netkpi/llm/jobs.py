@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,8 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def surrogate_key() -> bytes:
-    """The secret that surrogates depend on: SURROGATE_KEY, or a fixed one that suits trials only."""
-    return os.environ.get("SURROGATE_KEY", "trial key").encode()[:64]
+    """The secret that surrogates depend on: SURROGATE_KEY, or one made up for this run, which nobody can repeat."""
+    return os.environ.get("SURROGATE_KEY", "").encode()[:64] or token_bytes(32)
 
 
 def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +98,6 @@ def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
     return prefix_trie.conversation_trie(table(spark, folder, "conversations"))
 
 
-def secrets(spark: SparkSession, folder: str) -> DataFrame:
+def secret_places(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets stand in every document, by patterns and by formats learnt from them."""
     return secret_scan.secret_spans(table(spark, folder, "documents"))

@@ -194,6 +194,8 @@ def drop_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Only ids and keys are gathered; the smallest id of each class then picks its row.
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(node).alias("key"))
     least = keyed.groupBy(node).agg(F.min(order).alias("least")).join(classes, node, "left")
-    least = least.groupBy(F.coalesce(component, node)).agg(F.min("least").alias("least")).select("least.id", "least.key")
-    match = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col(node) == F.col("key"))
+    least = least.groupBy(F.coalesce(component, node)).agg(F.min("least").alias("least"))
+    least_id, least_key = unused_name(keyed, "least_id"), unused_name(keyed, "least_key")
+    least = least.select(F.col("least.id").alias(least_id), F.col("least.key").alias(least_key))
+    match = F.col("doc_id").eqNullSafe(F.col(least_id)) & (F.col(node) == F.col(least_key))
     return keyed.join(least, match, "left_semi").dropDuplicates(["doc_id", node]).select(*documents.columns)

@@ -3,17 +3,19 @@
 A surrogate comes from a keyed one-to-one mapping of all strings of the same form onto each other:
 a character becomes one of its own class (a digit, a letter of its script; in names a vowel or a
 consonant, the last letter stays, as it often tells the gender). So equal entities get equal
-surrogates in all documents, different ones different surrogates, none stays as it is, and no
-table of replacements has to be gathered. `surrogate_collisions` checks this on a corpus.
+surrogates in all documents, different ones different surrogates, none stays as it is (where it has
+letters or digits to change), and no table of replacements has to be gathered. `surrogate_collisions` checks this on a corpus.
 
 Names are found after titles and phrases that introduce them. Each word of a name has a surrogate of
-its own, so all other mentions of the name in the text, whole or in part, get the same one.
+its own, so all other mentions of the name in the text, whole or in part, get the same one. An ordinary word
+that is spelled like a part of a name, capital included, changes with it. Long texts and long lines are read whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -29,11 +31,19 @@ ALPHABETS = (
     ("aeiou", "bcdfghjklmnpqrstvwxyz"),
     ("àáâäåèéêëìíîïòóôöùúûü", "çñß"),
     ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
-    ("аеиоуыэюя", "бвгдзклмнпрстфхцчш"),
+    ("аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ"),
 )
+KNOWN_LETTERS = {letter for both in ALPHABETS for letters in both for letter in letters}
+#: Letters of other scripts stand for one another within blocks of this many code points.
+BLOCK = 128
+#: Characters that are changed as one; longer strings are changed piece by piece.
+PIECE = 512
 #: A letter that can start a name: a capital, or one of a script without case.
 START = rf"[^\W\d_{''.join(c for c in map(chr, range(0x530)) if c.islower())}]"
-NAME_WORD = rf"{START}(?:[^\W\d_]|['’]{START})+"
+#: Signs that some scripts write vowels with.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x1100)) if unicodedata.category(c) in ("Mn", "Mc"))
+LETTERS = rf"(?:[^\W\d_]|[{MARKS}])+"
+NAME_WORD = rf"{START}(?:[^\W\d_]|[{MARKS}]|['’]{START})+"
 #: What may stand before each word of a name: particles and initials.
 LINKS = rf"(?:(?:van|von|der|den|de|la|di|da|del|bin) |{START}\. ?)*"
 NAME = rf"{LINKS}{NAME_WORD}(?:[ -]{LINKS}{NAME_WORD}){{0,3}}"
@@ -47,7 +57,8 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is looked for, the first match first; a group, if there is one, is the part to replace.
 PATTERNS = {
     "secret": r"""(?i:\b(?:password|passwd|secret|token|api_?key)\b *[=:] *["']?)([^\s"']{8,})|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|(?<![\w-])(?!AKIA|ASIA)""" + KEY_START + r"[\w-]{20,}",
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    # Runs without an @ are passed over at once.
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d[\d -]{7,15}\d(?!\w)",
     # With the leading zero of calls within a country: pairs of digits, or an area code and a number.
@@ -93,11 +104,19 @@ def _class_of(char: str, by_sound: bool) -> str:
     for vowels, consonants in ALPHABETS:
         if char in vowels or char in consonants:
             return vowels + consonants if not by_sound else vowels if char in vowels else consonants
-    return ""
+    if not char.isalpha():
+        return ""
+    start, kind = ord(char) // BLOCK * BLOCK, unicodedata.category(char)
+    # Of letters with capitals, only pairs that change into each other.
+    alike = [c for c in map(chr, range(start, start + BLOCK)) if unicodedata.category(c) == kind and c not in KNOWN_LETTERS and c.upper().lower() == c]
+    return "".join(alike) if char in alike else ""
 
 
 def same_form(text: str, key: bytes, by_sound: bool = False) -> str:
     """Another text of the same form: digits for digits, letters for letters of their script and case."""
+    if len(text) > PIECE:
+        keys = (hashlib.blake2b(b"piece %d" % i, key=key[:64], digest_size=32).digest() for i in range(0, len(text), PIECE))
+        return "".join(same_form(text[i : i + PIECE], own, by_sound) for i, own in zip(range(0, len(text), PIECE), keys))
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
     classes = [_class_of(c, by_sound) for c in low]
     value, size = 0, 1
@@ -131,14 +150,19 @@ def _digits_in(form: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in form)
 
 
+def _name_word(word: str, key: bytes) -> str:
+    """Another name; its last letter stays in scripts with capitals, where it often tells the gender."""
+    end = len(word) - (word[-1].upper() != word[-1].lower())
+    return same_form(word[:end], key, by_sound=True) + word[end:]
+
+
 def surrogate(kind: str, entity: str, key: bytes) -> str:
     """The replacement of an entity; spellings of one number, or of one address in other case, stay alike."""
-    key = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
+    key = hashlib.blake2b(kind.removeprefix("local_").encode(), key=key, digest_size=32).digest()
     digits = "".join(c for c in entity if c.isdigit())
-    if kind == "phone":
-        return _digits_in(entity, digits[:-10] + same_form(digits[-10:], key))
-    if kind == "local_phone":
-        return _digits_in(entity, digits[0] + same_form(digits[1:], key))
+    if kind in ("phone", "local_phone"):
+        # Calls from abroad and from within the country share these digits.
+        return _digits_in(entity, digits[:-8] + same_form(digits[-8:], key))
     if kind == "card":
         off = int(digits[-1]) - luhn(digits[:-1])
         body = same_form(digits[:-1], key)
@@ -151,7 +175,7 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         host, _, top = host.rpartition(".")
         return f"{same_form(name, key)}@{same_form(host, key)}.{top}"
     if kind == "name":
-        return re.sub(rf"{START}[^\W\d_]+", lambda m: same_form(m[0][:-1], key, by_sound=True) + m[0][-1], entity)
+        return re.sub(START + LETTERS, lambda m: _name_word(m[0], key), entity)
     if start := re.match(KEY_START + "(?=.{4})", entity):
         return start[0] + same_form(entity[start.end() :], key)
     if re.fullmatch("[0-9a-f]{16,}", entity):
@@ -161,7 +185,7 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
 
 def mentions(names: list[str]) -> re.Pattern | None:
     """Finds these names and their parts, also in capitals."""
-    words = {word for name in names for word in re.findall(rf"{START}[^\W\d_]+", name)}
+    words = {word for name in names for word in re.findall(START + LETTERS, name)}
     if not words:
         return None
     any_word = "|".join(map(re.escape, sorted(words | {w.upper() for w in words}, key=lambda w: (-len(w), w))))
@@ -212,7 +236,8 @@ def replace(text: str, key: bytes) -> tuple[str, list[dict]]:
                 parts.extend((part[at : match.start()], entity("name", match[0])))
                 at = match.end()
             parts.append(part[at:] if isinstance(part, str) else part)
-    return "".join(x if isinstance(x, str) else x["surrogate"] for x in parts), [x for x in parts if isinstance(x, dict)]
+    changed = [x for x in parts if isinstance(x, dict) and x["surrogate"] != x["entity"]]
+    return "".join(x if isinstance(x, str) else x["surrogate"] for x in parts), changed
 
 
 NAMED = set(ANY.groupindex.values())

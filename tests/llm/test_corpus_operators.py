@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -197,6 +198,37 @@ def test_local_phones_and_bare_keys_are_replaced():
     assert surrogates.replace(same, key) == (same, [])
 
 
+def test_names_of_every_script_are_replaced():
+    # Made-up people.
+    key = b"key of the test"
+    for name in ("王伟", "שרה לוי", "محمد علي", "राम शर्मा", "Żaneta Łęcka", "Жанна Щукина", "Ñandú Ørsted"):
+        new, found = surrogates.replace(f"Mr. {name} came. {name}!", key)
+        assert len(found) == 2 and not any(part in new for part in name.split()) and len(new) == len(f"Mr. {name} came. {name}!")
+
+
+def test_spellings_of_a_phone_number_agree():
+    # Made-up phone numbers.
+    new, found = surrogates.replace("06 12 34 56 78 or +33 6 12 34 56 78", b"key of the test")
+    assert len(found) == 2 and new[3:14] == new[-11:] != "12 34 56 78"
+
+
+def test_long_unbroken_lines_take_seconds():
+    begin = time.monotonic()
+    for text in ("a1" * 500_000, "a1" * 500_000 + "@", "password=" + "aB3" * 300_000, "ab" * 300_000 + "@mail.example.org", "a@" * 300_000):
+        new, found = surrogates.replace(text, b"key of the test")
+        assert len(new) == len(text) and len(found) == ("=" in text or "mail" in text)
+    assert time.monotonic() - begin < 60
+
+
+def test_collisions_are_looked_for_in_personal_data(spark):
+    # Made-up people, addresses and numbers.
+    texts = [f"Mr. A{a}b{b}ert wrote to {a}{b}{k}@mail.example.com, 020 7946 {k}{k + 1}{k}{k + 2}" for a in "aeiou" for b in "bdlmn" for k in range(8)]
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert surrogates.surrogate_collisions(documents, b"key of the test").count() == 0
+    found = [e for t in texts for e in surrogates.replace(t, b"key of the test")[1]]
+    assert len({e["surrogate"] for e in found}) == len({e["entity"] for e in found}) > 200
+
+
 def test_toxicity_on_held_out_documents(spark):
     dice = random.Random(3)
     words = ["".join(dice.choices("abcde", k=6)) for _ in range(300)]
