@@ -69,3 +69,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = shared_folder(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once the JVM has collected their plans."""
+    spark.sparkContext._jvm.System.gc()
