@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netkpi.llm.tables import free_shuffles, stored
+from netkpi.llm.tables import shuffles_freed, stored
 from netkpi.llm.word_contexts import SENT as ASKED
 from netkpi.llm.word_contexts import TOLD, Reader, count_followers, hear, messages
 from netkpi.llm.words import BYTE_VALUES, WHITE_SPACE, blocks, byte_classes, find_words, text_bytes, window_hashes
@@ -316,6 +316,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     score is the model's log10 probability of the text. A null text has no words; a null doc_id is learnt from. Long
     texts are scored whole. Other columns are ignored, whatever their names.
     """
+    with shuffles_freed(documents.sparkSession):
+        return _score_texts(documents)
+
+
+def _score_texts(documents: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     groups = stored(documents.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(packed, "part long, rows binary"), "groups")
     parts = max(1, groups.count())
@@ -397,11 +402,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     told = asked.cogroup(words.select("bucket", "words", "counts").groupBy("bucket")).applyInArrow(answer, TOLD)
     told = stored(told.withColumn("length", F.lit(0)), "answers")
     for k in range(1, DEPTH + 1):
-        free_shuffles(documents.sparkSession)
         questions = grouped.cogroup(told.groupBy("part")).applyInArrow(ask_contexts, ASKED)
         answers = questions.groupBy("bucket").applyInArrow(count_followers, TOLD).withColumn("length", F.lit(k))
         told = told.unionByName(stored(answers, "answers"))
-    free_shuffles(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return grouped.cogroup(told.groupBy("part")).applyInArrow(add_up, fields)
