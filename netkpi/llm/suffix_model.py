@@ -28,7 +28,17 @@ from pyspark.sql import functions as F
 from netkpi.llm.tables import shuffles_freed, stored
 from netkpi.llm.word_contexts import SENT as ASKED
 from netkpi.llm.word_contexts import TOLD, Reader, count_followers, hear, messages
-from netkpi.llm.words import BYTE_VALUES, WHITE_SPACE, blocks, byte_classes, find_words, text_bytes, window_hashes
+from netkpi.llm.words import (
+    BYTE_VALUES,
+    WHITE_SPACE,
+    all_restored,
+    blocks,
+    byte_classes,
+    find_words,
+    squeezed,
+    text_bytes,
+    window_hashes,
+)
 
 #: Words with A-Z lower-cased. Zero bytes, which texts hardly have, count as 0xFF.
 LOWER = byte_classes([0, *WHITE_SPACE], lower=True)
@@ -352,7 +362,7 @@ def _score_texts(documents: DataFrame) -> DataFrame:
         hashes, scores = hashes_of(blob), tree.value.score(blob).astype(np.float32)
         order = np.argsort(hashes)
         found = [order[np.searchsorted(hashes[order], hashes_of(words))] for words in asked.column("words").to_pylist()]
-        kinds = {"counts": [counts[x].tobytes() for x in found], "totals": [scores[x].tobytes() for x in found]}
+        kinds = {"counts": [squeezed(counts[x]) for x in found], "totals": [squeezed(scores[x]) for x in found]}
         return pa.table({"part": asked.column("part"), "bucket": asked.column("bucket")} | {k: pa.array(v, pa.binary()) for k, v in kinds.items()})
 
     def read(table: pa.Table, told: pa.Table) -> tuple:
@@ -363,8 +373,8 @@ def _score_texts(documents: DataFrame) -> DataFrame:
         order = np.argsort((hashes % np.uint64(parts)).astype(np.int64), kind="stable")
         first = told.filter(pa.array(length == 0)).sort_by("bucket")
         counts, scores = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-        counts[order] = np.frombuffer(b"".join(first.column("counts").to_pylist()), np.int64)
-        scores[order] = np.frombuffer(b"".join(first.column("totals").to_pylist()), np.float32)
+        counts[order] = all_restored(first.column("counts"), np.int64)[0]
+        scores[order] = all_restored(first.column("totals"), np.float32)[0]
         scores += math.log10(spare)
         chance = np.maximum(counts - discount, 0) / (tokens + 1) + 10 ** np.maximum(scores, SMALLEST)
         beyond = np.where(counts > 0, 0, np.minimum(scores - SMALLEST, 0))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from netkpi.llm.words import mixed
+from netkpi.llm.words import all_restored, mixed, sorted_pairs, squeezed
 
 #: Occurrences from which on a context is looked at.
 LEAST = 8
@@ -86,7 +86,7 @@ class Reader:
         context = np.concatenate([context, np.repeat(context[split], total)])
         follower = np.concatenate([follower, np.full(len(every), NOBODY, np.uint32)])
         node = mixed(context + np.concatenate([share, every]).astype(np.uint64))
-        order = np.lexsort((follower, node))
+        order = sorted_pairs(node, follower)
         node, follower = node[order], follower[order]
         new_node = np.diff(node, prepend=~node[:1]) != 0
         new = new_node | (np.diff(follower, prepend=follower[:1]) != 0)
@@ -136,7 +136,7 @@ def messages(part: int, reader: Reader, learnt: np.ndarray, buckets: int) -> pa.
             "counts": counts[own],
             "chances": chances[own].astype(np.float16),
         }
-        rows.append({"bucket": int(number), "part": part} | {name: column.tobytes() for name, column in values.items()})
+        rows.append({"bucket": int(number), "part": part} | {name: squeezed(column) for name, column in values.items()})
     kinds = [("bucket", pa.int32()), ("part", pa.int64()), *((n, pa.binary()) for n in ("nodes", "sizes", "followers", "counts", "chances"))]
     return pa.Table.from_pylist(rows, pa.schema(kinds))
 
@@ -147,31 +147,29 @@ def count_followers(sent: pa.Table) -> pa.Table:
     Per node: occurrences, followers, followers seen once, and the gain over the shorter context from all others,
     up to terms that need the whole context's totals.
     """
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(sent.column(name).to_pylist()), kind)
-
-    nodes, sizes, followers = joined("nodes", np.uint64), joined("sizes", np.uint32), joined("followers", np.uint32)
+    nodes, heads = all_restored(sent.column("nodes"), np.uint64)
+    followers, entries = all_restored(sent.column("followers"), np.uint32)
+    sizes, asked = (all_restored(sent.column(name), np.uint32)[0] for name in ("sizes", "counts"))
+    chances = all_restored(sent.column("chances"), np.float16)[0]
     names, node = np.unique(nodes, return_inverse=True)
     of = np.repeat(node, sizes)
-    order = np.lexsort((followers, of))
+    order = sorted_pairs(of, followers)
     new = (np.diff(of[order], prepend=-1) != 0) | (np.diff(followers[order].astype(np.int64), prepend=-1) != 0)
     entry = np.empty(len(order), np.int64)
     entry[order] = np.cumsum(new) - 1
     at = order[new]
-    total = np.bincount(entry, joined("counts", np.uint32), minlength=len(at))
+    total = np.bincount(entry, asked, minlength=len(at))
     often = total > 1
-    told = np.where(often, total * (np.log(np.where(often, total - 1 - DISCOUNT, 1)) - joined("chances", np.float16)[at]), 0)
+    told = np.where(often, total * (np.log(np.where(often, total - 1 - DISCOUNT, 1)) - chances[at]), 0)
     kinds = [total, total > 0, total == 1, told]
     totals = np.stack([np.bincount(of[at], values, minlength=len(names)) for values in kinds], axis=1)[node]
     counts = total[entry].astype(np.uint32)
-    entries = np.cumsum([0, *(len(x) // 4 for x in sent.column("followers").to_pylist())])
-    heads = np.cumsum([0, *(len(x) // 8 for x in sent.column("nodes").to_pylist())])
     return pa.table(
         {
             "part": sent.column("part"),
             "bucket": sent.column("bucket"),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(entries, entries[1:])], pa.binary()),
-            "totals": pa.array([totals[a:b].astype(np.float32).tobytes() for a, b in zip(heads, heads[1:])], pa.binary()),
+            "counts": pa.array([squeezed(counts[a:b]) for a, b in zip(entries, entries[1:])], pa.binary()),
+            "totals": pa.array([squeezed(totals[a:b].astype(np.float32).ravel()) for a, b in zip(heads, heads[1:])], pa.binary()),
         }
     )
 
@@ -179,6 +177,6 @@ def count_followers(sent: pa.Table) -> pa.Table:
 def hear(reader: Reader, told: pa.Table) -> None:
     """Pass a group the answers of all buckets to its last questions."""
     told = told.sort_by("bucket")
-    counts = np.frombuffer(b"".join(told.column("counts").to_pylist()), np.uint32).astype(np.int64)
-    totals = np.frombuffer(b"".join(told.column("totals").to_pylist()), np.float32).reshape(-1, 4).astype(np.float64)
+    counts = all_restored(told.column("counts"), np.uint32)[0].astype(np.int64)
+    totals = all_restored(told.column("totals"), np.float32)[0].reshape(-1, 4).astype(np.float64)
     reader.listen(reader.ask(), counts, totals)

@@ -157,6 +157,31 @@ def window_starts(words: Words, width: int) -> np.ndarray:
     return left >= width
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones and so on, of which the high ones are mostly alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(blob: bytes, kind: type) -> np.ndarray:
+    """The numbers that `squeezed` made these bytes from."""
+    size, width = int.from_bytes(blob[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(blob[8:], size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
+
+
+def all_restored(blobs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a column of `squeezed` blobs in one array, and where each row's begin (and the end)."""
+    rows = [restored(blob, kind) for blob in blobs.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *rows]), np.cumsum([0, *map(len, rows)])
+
+
+def sorted_pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The order of pairs by `major`, then by `minor`, an unsigned 32-bit number. Equal pairs come in any order."""
+    _, rank = np.unique(major, return_inverse=True)
+    return np.argsort(rank.astype(np.uint64) << np.uint64(32) | minor)
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
     """Which of `size` positions lie in at least one of the spans."""
     steps = np.bincount(starts, minlength=size + 1)[: size + 1].astype(np.int64)
