@@ -35,6 +35,7 @@ from netkpi.llm.words import (
     blocks,
     byte_classes,
     find_words,
+    restored,
     squeezed,
     text_bytes,
     window_hashes,
@@ -72,12 +73,11 @@ def spelled(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def distinct_words(texts: pa.Array, counted: np.ndarray) -> tuple:
-    """Words of a group of texts, each text with END at its end.
+def number_words(texts: pa.Array, counted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of a group of texts, each text with END at its end, numbered from the most to the least frequent.
 
-    Returns the first word number of each text (and the end), each word's number among the distinct ones, their
-    hashes, the word number of each one's first occurrence, how often they come in the texts to be counted, the
-    joined texts and all words.
+    Returns how many each text has, the number of each, how often each number comes in the texts to be counted, and
+    the distinct words in this order as `spelled` bytes.
     """
     data, bounds = text_bytes(texts)
     kinds = LOWER[data]
@@ -89,27 +89,37 @@ def distinct_words(texts: pa.Array, counted: np.ndarray) -> tuple:
     joined[to - 2] = END
     words = find_words(joined, np.concatenate([[0], to]))
     hashes, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    order = np.argsort(-np.bincount(word, minlength=len(hashes)), kind="stable")
+    number = np.empty(len(order), np.uint32)
+    number[order] = np.arange(len(order))
     counts = np.bincount(word, np.repeat(counted, words.counts), minlength=len(hashes)).astype(np.int64)
-    return words.rows, word, hashes, first, counts, joined, words
+    spelling = spelled(joined, words.starts[first[order]], words.ends[first[order]])
+    return words.counts, number[word], counts[order], np.frombuffer(spelling, np.uint8)
 
 
-def send(part: int, texts: pa.Array, counted: np.ndarray, buckets: int) -> pa.Table:
-    """The distinct words of a group of texts by bucket, in the order of their hashes, with their counts."""
-    _, _, hashes, first, counts, joined, words = distinct_words(texts, counted)
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word, and an order of the words in which buckets ascend."""
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    return bucket, np.argsort(bucket, kind="stable")
+
+
+def send(part: int, counts: np.ndarray, spelling: np.ndarray, buckets: int) -> pa.Table:
+    """The distinct words of a group of texts by bucket, with their counts."""
+    bucket, order = by_bucket(hashes_of(spelling), buckets)
+    ends = np.flatnonzero(spelling == BLANK)
+    starts = np.concatenate([[0], ends[:-1] + 1])
     rows = []
-    order = np.argsort(bucket, kind="stable")
     numbers, begins = np.unique(bucket[order], return_index=True)
     for number, own in zip(numbers, np.split(order, begins[1:]), strict=len(numbers) > 0):
-        spelling = spelled(joined, words.starts[first[own]], words.ends[first[own]])
-        rows.append({"bucket": int(number), "part": part, "words": spelling, "counts": counts[own].tobytes()})
+        words = spelled(spelling, starts[own], ends[own])
+        rows.append({"bucket": int(number), "part": part, "words": words, "counts": counts[own].tobytes()})
     return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
 
 
 SENT = "bucket int, part long, words binary, counts binary"
 
 
-def hashes_of(blob: bytes) -> np.ndarray:
+def hashes_of(blob: bytes | np.ndarray) -> np.ndarray:
     data = np.frombuffer(blob, np.uint8)
     return find_words(data, np.array([0, len(data)])).hashes
 
@@ -293,15 +303,21 @@ def _spellings(levels: list[Level]):
 
 
 def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in groups of about GROUP_BYTES of text; a group is one compressed value, which is cheap to move."""
+    """Documents in groups of about GROUP_BYTES of text, with their words as numbers, which are cheap to move and to read."""
     task, number = TaskContext.get().partitionId(), 0
     waiting: list[pa.RecordBatch] = []
 
     def group() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
+        sizes, *words = number_words(table.column("text").combine_chunks(), learnt)
+        documents = table.drop("text").append_column("n_tokens", pa.array(sizes, pa.int64()))
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_table(pa.Table.from_batches(waiting).combine_chunks())
-        return pa.RecordBatch.from_pydict({"part": pa.array([(task << 32) + number], pa.int64()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+        with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(documents)
+        values = [sink.getvalue().to_pybytes(), *map(squeezed, words)]
+        columns = [pa.array([(task << 32) + number], pa.int64()), *(pa.array([x], pa.binary()) for x in values)]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "documents", "numbers", "counts", "spelling"])
 
     size = 0
     for block in blocks(batches, "text", GROUP_BYTES):
@@ -314,8 +330,7 @@ def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield group()
 
 
-def unpacked(rows: bytes) -> pa.Table:
-    return pa.ipc.open_stream(rows).read_all().combine_chunks()
+PACKED = "part long, documents binary, numbers binary, counts binary, spelling binary"
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -332,17 +347,17 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
 def _score_texts(documents: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    groups = stored(documents.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(packed, "part long, rows binary"), "groups")
+    groups = stored(documents.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(packed, PACKED), "groups")
     parts = max(1, groups.count())
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batch.column("rows"):
-                table = unpacked(rows.as_buffer())
-                learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
-                yield from send(0, table.column("text").combine_chunks(), learnt, parts).to_batches()
+            for row in batch.to_pylist():
+                counts, spelling = restored(row["counts"], np.int64), restored(row["spelling"], np.uint8)
+                yield from send(row["part"], counts, spelling, parts).to_batches()
 
-    words = stored(groups.mapInArrow(count, SENT).groupBy("bucket").applyInArrow(merged, MERGED), "words")
+    distinct = groups.select("part", "counts", "spelling").mapInArrow(tell, SENT)
+    words = stored(distinct.groupBy("bucket").applyInArrow(merged, MERGED), "words")
     totals = words.agg(*(F.sum(name) for name in ("tokens", "known", "once", "twice", "bytes"))).first()
     tokens, known, once, twice, n_bytes = (x or 0 for x in totals)
     # The usual estimate of how much a count overstates a word's frequency, from words found once and twice.
@@ -350,12 +365,6 @@ def _score_texts(documents: DataFrame) -> DataFrame:
     spare = (discount * known + 1) / (tokens + 1)
     tree = documents.sparkSession.sparkContext.broadcast(learn(words.select("words", "counts"), n_bytes))
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
-                texts = unpacked(rows.as_buffer()).column("text").combine_chunks()
-                yield from send(part, texts, np.zeros(len(texts), np.int64), parts).drop("counts").to_batches()
-
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         blob = table.column("words")[0].as_py() if table.num_rows else b""
         counts = np.frombuffer(table.column("counts")[0].as_py(), np.int64) if table.num_rows else np.zeros(0, np.int64)
@@ -365,12 +374,15 @@ def _score_texts(documents: DataFrame) -> DataFrame:
         kinds = {"counts": [squeezed(counts[x]) for x in found], "totals": [squeezed(scores[x]) for x in found]}
         return pa.table({"part": asked.column("part"), "bucket": asked.column("bucket")} | {k: pa.array(v, pa.binary()) for k, v in kinds.items()})
 
-    def read(table: pa.Table, told: pa.Table) -> tuple:
-        """A group's first token numbers, counts and plain scores of its tokens, and its reader after all answers so far."""
-        rows, word, hashes, *_ = distinct_words(table.column("text").combine_chunks(), np.zeros(table.num_rows, np.int64))
+    def read(group: pa.Table, told: pa.Table) -> tuple:
+        """A group's documents, the first token of each (and the end), counts and what `SMALLEST` cuts off, and its reader after all answers."""
+        documents = pa.ipc.open_stream(group.column("documents")[0].as_buffer()).read_all().combine_chunks()
+        rows = np.concatenate([[0], np.cumsum(documents.column("n_tokens").to_numpy())])
+        word = restored(group.column("numbers")[0].as_py(), np.uint32)
+        hashes = hashes_of(restored(group.column("spelling")[0].as_py(), np.uint8))
         length = told.column("length").to_numpy()
-        # Answers come in the order of the hashes within each bucket.
-        order = np.argsort((hashes % np.uint64(parts)).astype(np.int64), kind="stable")
+        # Words were sent, and are answered, in this order.
+        _, order = by_bucket(hashes, parts)
         first = told.filter(pa.array(length == 0)).sort_by("bucket")
         counts, scores = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
         counts[order] = all_restored(first.column("counts"), np.int64)[0]
@@ -381,17 +393,15 @@ def _score_texts(documents: DataFrame) -> DataFrame:
         reader = Reader(rows, hashes[word], counts[word], chance[word])
         for k in range(1, int(length.max(initial=0)) + 1):
             hear(reader, told.filter(pa.array(length == k)))
-        return rows, counts[word], beyond[word], reader
+        return documents, rows, counts[word], beyond[word], reader
 
     def ask_contexts(group: pa.Table, told: pa.Table) -> pa.Table:
-        table = unpacked(group.column("rows")[0].as_buffer())
-        rows, _, _, reader = read(table, told)
+        table, rows, _, _, reader = read(group, told)
         learnt = 1 - table.column("held_out").to_numpy().astype(np.int64)
         return messages(group.column("part")[0].as_py(), reader, np.repeat(learnt, np.diff(rows)), -(-parts // GROUPS_PER_BUCKET))
 
     def add_up(group: pa.Table, told: pa.Table) -> pa.Table:
-        table = unpacked(group.column("rows")[0].as_buffer())
-        rows, counts, beyond, reader = read(table, told)
+        table, rows, counts, beyond, reader = read(group, told)
         base = np.log10((counts + 0.5) / (tokens + 0.5 * (known + 1)))
         kinds = ((counts > 0).astype(np.int64), base, np.log10(reader.chance) + beyond)
         sums = [np.add.reduceat(x, rows[:-1]) if len(counts) else [] for x in kinds]
@@ -399,7 +409,7 @@ def _score_texts(documents: DataFrame) -> DataFrame:
             {
                 "doc_id": table.column("doc_id"),
                 "held_out": table.column("held_out"),
-                "n_tokens": pa.array(np.diff(rows), pa.int64()),
+                "n_tokens": table.column("n_tokens"),
                 "n_known": pa.array(sums[0], pa.int64()),
                 "train_tokens": pa.array(np.full(table.num_rows, tokens), pa.int64()),
                 "base_score": pa.array(sums[1], pa.float64()),
@@ -407,8 +417,8 @@ def _score_texts(documents: DataFrame) -> DataFrame:
             }
         )
 
-    grouped = groups.groupBy("part")
-    asked = groups.mapInArrow(ask, "bucket int, part long, words binary").groupBy("bucket")
+    grouped = groups.select("part", "documents", "numbers", "spelling").groupBy("part")
+    asked = distinct.drop("counts").groupBy("bucket")
     told = asked.cogroup(words.select("bucket", "words", "counts").groupBy("bucket")).applyInArrow(answer, TOLD)
     told = stored(told.withColumn("length", F.lit(0)), "answers")
     for k in range(1, DEPTH + 1):

@@ -51,6 +51,13 @@ class Asked:
     node_context: np.ndarray
 
 
+def gains(totals: np.ndarray) -> np.ndarray:
+    """Nats by which whole contexts describe their followers better than shorter ones do, from a row of totals for each."""
+    seen, followers, once, told = totals.T
+    size = np.maximum(seen, 1)
+    return told - (seen - once) * np.log(size) + once * np.log(np.maximum(DISCOUNT * followers, 1e-9) / size)
+
+
 class Reader:
     """The tokens of a group of texts, each with its chance in the longest context known so far.
 
@@ -102,10 +109,9 @@ class Reader:
     def listen(self, asked: Asked, counts: np.ndarray, totals: np.ndarray) -> None:
         """Take in what the buckets tell: each entry's count, and each node's totals as `count_followers` returns them."""
         whole = np.stack([np.bincount(asked.node_context, t) for t in totals.T], axis=1) if len(totals) else totals
-        seen, followers, once, gain = whole.T
+        seen, followers = whole.T[:2]
         size = np.maximum(seen, 1)
-        gain = gain - (seen - once) * np.log(size) + once * np.log(np.maximum(DISCOUNT * followers, 1e-9) / size)
-        good = ((seen >= LEAST) & (gain >= DIVERGENCE))[asked.context]
+        good = ((seen >= LEAST) & (gains(whole) >= DIVERGENCE))[asked.context]
         self.kept[:] = False
         self.kept[asked.live] = good
         at, own = asked.live[good], asked.context[good]
@@ -145,7 +151,8 @@ def count_followers(sent: pa.Table) -> pa.Table:
     """Add up a bucket's counts and answer each group.
 
     Per node: occurrences, followers, followers seen once, and the gain over the shorter context from all others,
-    up to terms that need the whole context's totals.
+    up to terms that need the whole context's totals. Of a whole context that isn't kept, all totals are 0, and the
+    gain of one that is kept is rounded up: neither changes what groups make of the answer, which so takes less space.
     """
     nodes, heads = all_restored(sent.column("nodes"), np.uint64)
     followers, entries = all_restored(sent.column("followers"), np.uint32)
@@ -162,8 +169,12 @@ def count_followers(sent: pa.Table) -> pa.Table:
     often = total > 1
     told = np.where(often, total * (np.log(np.where(often, total - 1 - DISCOUNT, 1)) - chances[at]), 0)
     kinds = [total, total > 0, total == 1, told]
-    totals = np.stack([np.bincount(of[at], values, minlength=len(names)) for values in kinds], axis=1)[node]
-    counts = total[entry].astype(np.uint32)
+    totals = np.stack([np.bincount(of[at], values, minlength=len(names)) for values in kinds], axis=1)
+    whole = np.bincount(of[at], followers[at] == NOBODY, minlength=len(names)) == 0
+    good = (totals[:, 0] >= LEAST) & (gains(totals) >= DIVERGENCE)
+    totals[whole & good, 3] = np.ceil(totals[whole & good, 3])
+    totals[whole & ~good] = 0
+    totals, counts = totals[node], total[entry].astype(np.uint32)
     return pa.table(
         {
             "part": sent.column("part"),
