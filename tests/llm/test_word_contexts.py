@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pytest
 
 from netkpi.llm import suffix_model, word_contexts
+from netkpi.llm.words import all_restored, restored, sorted_pairs, squeezed
 
 
 def plain_chances(texts, learnt, seen, chance, depth):
@@ -104,3 +105,27 @@ def test_word_order_and_spelling_matter(spark):
     assert found[2].score > found[3].score
     assert found[4].score < -1000 and math.isfinite(found[4].score)
     assert found[5].n_tokens == found[6].n_tokens == 1 and found[5].score == found[6].score
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.float16, np.uint32, np.float32, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_squeezed_numbers_come_back(kind, size):
+    values = (np.arange(size) * 7 % 251).astype(kind)
+    assert restored(squeezed(values), kind).tobytes() == values.tobytes()
+
+
+def test_sorted_pairs_equal_plain_order():
+    pick = np.random.default_rng(5)
+    major, minor = pick.integers(0, 2**64, 40, np.uint64)[pick.integers(0, 40, 500)], pick.integers(0, 2**32, 500, np.uint32)
+    order = sorted_pairs(major, minor)
+    assert list(zip(major[order], minor[order])) == sorted(zip(major, minor))
+
+
+def test_answers_keep_counts_of_contexts_without_gain():
+    # The second word after the context tells nothing new, but longer contexts need to know how often it came.
+    words = np.array([11, 22] * 20, np.uint64) << np.uint64(32)
+    reader = word_contexts.Reader(np.arange(0, 41, 2), words, np.full(40, 20), np.full(40, 0.99))
+    sent = word_contexts.messages(1, reader, np.ones(40, np.int64), 1)
+    told = word_contexts.count_followers(sent)
+    assert all_restored(told.column("counts"), np.uint32)[0].tolist() == [20]
+    assert not all_restored(told.column("totals"), np.float32)[0].any()
