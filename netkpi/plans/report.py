@@ -3,9 +3,9 @@
 One row per spine row with availability figures, the week's network complaint count and
 outage counts by fault type. The plan is one lazy DataFrame:
 
-    complaints -> period, class, generation -> join sites -> per (week, city, generation) -\
-    outages -> cities, generations -> per (week, city, generation) x 14 types -------------> left joins
-    availability -> generations, first week  (the spine)  --------------------------------/  onto spine
+    complaints -> period, class, generation -> join sites -> per (week, city, generation) -+
+    outages -> cities, generations -> per (week, city, generation) x 14 types -------------+-> left joins
+    availability -> generations, first week  (the spine)  --------------------------------+   onto spine
 
 Both fact tables are reduced to one row per key before they meet the spine, and
 their scans carry a lower time bound derived from the first report week, so Parquet row
