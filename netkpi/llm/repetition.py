@@ -28,14 +28,17 @@ class RepetitionRules:
     A text fails the base rules with fewer than `least_words` words, or when more than
     `most_repeated_percent` of them lie in three-word windows found twice or more. It fails the
     repetition rules when repeats of `min_words` words or more cover over the share `most_covered`
-    of its words, or when one repeat alone is longer than the share `longest_repeat`.
+    of its words, or when one of them alone is longer than the share `longest_repeat`, as where a phrase
+    follows itself over and over. 0.12 is the limit commonly set for repeated eight-word windows. Both shares
+    must stay below `most_repeated_percent`: a long repeat is made of repeated three-word windows, so higher
+    ones would only find texts that fail the base rules anyway.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
     min_words: int = 8
-    most_covered: float = 0.6
-    longest_repeat: float = 0.5
+    most_covered: float = 0.12
+    longest_repeat: float = 0.1
 
 
 def suffix_array(keys: np.ndarray, row_end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -122,7 +125,7 @@ def measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
 
     base_failed = (n_words < rules.least_words) | (100 * repeat_words > rules.most_repeated_percent * n_words)
     share = covered_words / np.maximum(n_words, 1)
-    too_long = longest_repeat > rules.longest_repeat * n_words
+    too_long = (longest_repeat >= rules.min_words) & (longest_repeat > rules.longest_repeat * n_words)
     return {
         "n_words": n_words,
         "word_chars": per_row(in_words & ((data & 0xC0) != 0x80), bounds),

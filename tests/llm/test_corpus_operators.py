@@ -93,6 +93,21 @@ def test_repetition(documents, rows):
     assert found[7].kept and repetition.keep_varied(documents).columns == documents.columns
 
 
+def test_long_repeats_are_rejected_where_the_base_rules_pass(spark):
+    """Made-up texts of 120 words: few of their words repeat, but some repeats are long."""
+    plain = [f"w{i}" for i in range(120)]
+    made = {
+        "plain": plain,
+        "short repeats": plain[:90] + plain[:6] + plain[96:114] + plain[10:16],
+        "long repeat": plain[:108] + plain[:12],
+        "one word over and over": plain[:106] + ["so"] * 14,
+    }
+    rows = [(name, " ".join(words)) for name, words in made.items()]
+    found = repetition.repetition_report(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {"plain", "short repeats"}
+
+
 def test_encoding_and_token_counts(documents, rows):
     ranks = byte_bpe.read_ranks(rank_file(os.environ["TOKENIZER_DIR"]))
     own = byte_bpe.encoder(ranks)
