@@ -1,9 +1,9 @@
 """Streaming maintenance of weekly counts and of the report.
 
 Complaint and outage extracts land as Parquet files in landing folders; each job reads
-its folder as a file stream, one file per micro-batch by default so rows are consumed in
-landing order. No watermark is set: a row that arrives months after its event still
-updates its own week. Progress (offsets and aggregation state) lives in the query's
+its folder as a file stream, oldest files first. A micro-batch takes files up to a
+number of bytes, so that small files don't each cost one. No watermark is set: a row that
+arrives months after its event still updates its own week. Progress (offsets and aggregation state) lives in the query's
 checkpoint folder, so a restarted query resumes exactly where the last committed batch
 ended, neither losing nor recounting rows.
 
@@ -37,15 +37,19 @@ from netkpi.operators.outages import listed_outages
 from netkpi.plans.incremental import refresh_report
 from netkpi.plans.parts import PART, PartTable, week_part
 
+#: Bytes of landed files in a micro-batch.
+BATCH_BYTES = 1 << 30
 
-def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """File stream over a landing folder of Parquet extracts, oldest files first.
 
+    A micro-batch takes files of up to ``batch_bytes`` together, or a single larger one.
     A file counts however old it is: Spark would skip those a week older than the newest one.
     """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(folder)

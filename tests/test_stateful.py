@@ -280,6 +280,21 @@ def test_fault_pivot_stream_equals_batch_pivot(spark, scratch):
     assert multiset_diff(rows_of_spark(got), rows_of_spark(weekly_fault_pivot(i["outages"]))) == ""
 
 
+def test_small_landed_files_share_a_micro_batch(spark, scratch):
+    i, _, outages = _golden_batches(spark)
+    landing = scratch("small")
+    _land(outages, landing, [("2026-01-01", "2026-02-01")] * 3)
+
+    def batches(**limit):
+        pivot = streams.streaming_fault_pivot(streams.read_landing(spark, landing, schemas.OUTAGES, **limit))
+        query = streams.start_counts(pivot, scratch("small_out"), scratch("small_state"))
+        query.awaitTermination()
+        return len([p for p in query.recentProgress if p["numInputRows"]])
+
+    assert batches() == 1
+    assert batches(batch_bytes=1) == 3
+
+
 def test_resumable_write_of_empty_report(spark, scratch):
     i = golden.inputs(spark)
     empty = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"].where(F.lit(False)), sort=False)
