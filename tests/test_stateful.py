@@ -295,6 +295,16 @@ def test_small_landed_files_share_a_micro_batch(spark, scratch):
     assert batches(batch_bytes=1) == 3
 
 
+def test_complaint_stream_takes_small_files_together(spark, scratch):
+    i, complaints, _ = _golden_batches(spark)
+    landing = scratch("few")
+    _land(complaints, landing, [("2026-01-01", "2026-02-01")] * 3)
+    counts = streams.streaming_weekly_complaints(streams.read_landing(spark, landing, schemas.COMPLAINTS), i["sites"])
+    query = streams.start_counts(counts, scratch("few_out"), scratch("few_state"))
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+
+
 def test_resumable_write_of_empty_report(spark, scratch):
     i = golden.inputs(spark)
     empty = weekly_report(i["complaints"], i["sites"], i["outages"], i["availability"].where(F.lit(False)), sort=False)
