@@ -35,6 +35,7 @@ from netkpi.llm.words import (
     blocks,
     byte_classes,
     find_words,
+    ranked,
     restored,
     squeezed,
     text_bytes,
@@ -88,7 +89,9 @@ def number_words(texts: pa.Array, counted: np.ndarray) -> tuple[np.ndarray, ...]
     joined[np.arange(len(data)) + np.repeat(3 * np.arange(len(texts)), np.diff(bounds))] = np.where(kinds == 0, BLANK, kinds)
     joined[to - 2] = END
     words = find_words(joined, np.concatenate([[0], to]))
-    hashes, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    hashes, word = ranked(words.hashes)
+    first = np.empty(len(hashes), np.int64)
+    first[word] = np.arange(len(word))
     order = np.argsort(-np.bincount(word, minlength=len(hashes)), kind="stable")
     number = np.empty(len(order), np.uint32)
     number[order] = np.arange(len(order))

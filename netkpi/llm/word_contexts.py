@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from netkpi.llm.words import all_restored, mixed, sorted_pairs, squeezed
+from netkpi.llm.words import all_restored, mixed, ranked, sorted_pairs, squeezed
 
 #: Occurrences from which on a context is looked at.
 LEAST = 8
@@ -101,10 +101,12 @@ class Reader:
         entry[order] = np.cumsum(new) - 1
         at = np.flatnonzero(new)
         heads = np.flatnonzero(new_node)
-        contexts, node_context = np.unique(context[order[heads]], return_inverse=True)
+        _, node_context = ranked(context[order[heads]])
+        node_of = np.empty(len(order), np.int64)
+        node_of[order] = np.cumsum(new_node) - 1
         sizes = np.diff(np.cumsum(new)[heads] - 1, append=len(at))
         first = np.minimum(order[at], len(live) - 1) if len(at) else at
-        return Asked(live, entry[: len(live)], node[heads], sizes, follower[at], first, np.searchsorted(contexts, context[: len(live)]), node_context)
+        return Asked(live, entry[: len(live)], node[heads], sizes, follower[at], first, node_context[node_of[: len(live)]], node_context)
 
     def listen(self, asked: Asked, counts: np.ndarray, totals: np.ndarray) -> None:
         """Take in what the buckets tell: each entry's count, and each node's totals as `count_followers` returns them."""
@@ -158,7 +160,7 @@ def count_followers(sent: pa.Table) -> pa.Table:
     followers, entries = all_restored(sent.column("followers"), np.uint32)
     sizes, asked = (all_restored(sent.column(name), np.uint32)[0] for name in ("sizes", "counts"))
     chances = all_restored(sent.column("chances"), np.float16)[0]
-    names, node = np.unique(nodes, return_inverse=True)
+    names, node = ranked(nodes)
     of = np.repeat(node, sizes)
     order = sorted_pairs(of, followers)
     new = (np.diff(of[order], prepend=-1) != 0) | (np.diff(followers[order].astype(np.int64), prepend=-1) != 0)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 #: Bytes of text that are worked on together.
@@ -176,9 +177,18 @@ def all_restored(blobs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.nda
     return np.concatenate([np.zeros(0, kind), *rows]), np.cumsum([0, *map(len, rows)])
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order and each value's place among them; quick where values repeat, as only distinct ones are sorted."""
+    found, distinct = pd.factorize(values)
+    order = np.argsort(distinct)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[found]
+
+
 def sorted_pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     """The order of pairs by `major`, then by `minor`, an unsigned 32-bit number. Equal pairs come in any order."""
-    _, rank = np.unique(major, return_inverse=True)
+    _, rank = ranked(major)
     return np.argsort(rank.astype(np.uint64) << np.uint64(32) | minor)
 
 

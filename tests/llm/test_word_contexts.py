@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pytest
 
 from netkpi.llm import suffix_model, word_contexts
-from netkpi.llm.words import all_restored, restored, sorted_pairs, squeezed
+from netkpi.llm.words import all_restored, ranked, restored, sorted_pairs, squeezed
 
 
 def plain_chances(texts, learnt, seen, chance, depth):
@@ -129,3 +129,11 @@ def test_answers_keep_counts_of_contexts_without_gain():
     told = word_contexts.count_followers(sent)
     assert all_restored(told.column("counts"), np.uint32)[0].tolist() == [20]
     assert not all_restored(told.column("totals"), np.float32)[0].any()
+
+
+def test_ranked_values_are_those_that_sorting_finds():
+    values = np.random.default_rng(5).integers(0, 2**64, 300, np.uint64)
+    for some in (np.repeat(values, 4)[::-1], np.append(values, values[:9]), values[:1], values[:0]):
+        distinct, place = np.unique(some, return_inverse=True)
+        found = ranked(some)
+        assert np.array_equal(found[0], distinct) and np.array_equal(found[1], place)
