@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from netkpi.llm.words import all_restored, mixed, ranked, sorted_pairs, squeezed
+from netkpi.llm.words import all_restored, mixed, ranked, ranked_by_number, sorted_places, squeezed
 
 #: Occurrences from which on a context is looked at.
 LEAST = 8
@@ -67,22 +67,27 @@ class Reader:
 
     def __init__(self, rows: np.ndarray, words: np.ndarray, seen: np.ndarray, chance: np.ndarray) -> None:
         self.words, self.chance = words, chance.copy()
+        self.follower = (words >> np.uint64(32)).astype(np.uint32)
+        self.follower[self.follower == NOBODY] = 0
+        found, self.place = ranked(words)
+        self.n_words = len(found)
         self.starts = np.zeros(len(words) + 1, bool)
         self.starts[rows] = True
         self.context, self.size = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
         self.kept = np.ones(len(words), bool)
-        self._move(seen)
+        self.number = np.zeros(len(words), np.int64)
+        self._move(seen, self.place)
 
-    def _move(self, seen: np.ndarray) -> None:
-        """Lengthen the contexts by one word; `seen` tells how often each token followed its context."""
+    def _move(self, seen: np.ndarray, pairs: np.ndarray) -> None:
+        """Lengthen the contexts by one word; `seen` tells how often each token followed its context, `pairs` numbers both together."""
         longer = mixed(self.context * np.uint64(3) + self.words)
         self.context[1:], self.size[1:] = longer[:-1], seen[:-1]
+        self.number[1:] = pairs[:-1]
         self.size[self.starts[:-1]] = 0
 
     def ask(self) -> Asked:
         live = np.flatnonzero(self.kept & (self.size >= LEAST))
-        follower = (self.words[live] >> np.uint64(32)).astype(np.uint32)
-        follower[follower == NOBODY] = 0
+        follower, place = self.follower[live], self.place[live]
         shares = self.size[live] // SPLIT + 1
         share, context = follower % shares, self.context[live]
         split = np.flatnonzero(shares > 1)
@@ -92,16 +97,19 @@ class Reader:
         every = np.arange(total.sum()) - np.repeat(np.cumsum(total) - total, total)
         context = np.concatenate([context, np.repeat(context[split], total)])
         follower = np.concatenate([follower, np.full(len(every), NOBODY, np.uint32)])
+        place = np.concatenate([place, np.full(len(every), self.n_words)])
         node = mixed(context + np.concatenate([share, every]).astype(np.uint64))
-        order = sorted_pairs(node, follower)
-        node, follower = node[order], follower[order]
+        # Unless contexts are dealt out, each has one node.
+        rank = ranked(node)[1] if len(split) else ranked_by_number(node, self.number[live])
+        order = sorted_places(rank, place)
+        node, follower, place = node[order], follower[order], place[order]
         new_node = np.diff(node, prepend=~node[:1]) != 0
-        new = new_node | (np.diff(follower, prepend=follower[:1]) != 0)
+        new = new_node | (np.diff(place, prepend=place[:1]) != 0)
         entry = np.empty(len(order), np.int64)
         entry[order] = np.cumsum(new) - 1
         at = np.flatnonzero(new)
         heads = np.flatnonzero(new_node)
-        _, node_context = ranked(context[order[heads]])
+        node_context = ranked(context[order[heads]])[1] if len(split) else np.arange(len(heads))
         node_of = np.empty(len(order), np.int64)
         node_of[order] = np.cumsum(new_node) - 1
         sizes = np.diff(np.cumsum(new)[heads] - 1, append=len(at))
@@ -120,9 +128,9 @@ class Reader:
         count = counts[asked.entry]
         left = np.maximum(count[good] - DISCOUNT, 0)
         self.chance[at] = (left + DISCOUNT * followers[own] * self.chance[at]) / size[own]
-        after = np.zeros(len(self.words), np.int64)
-        after[asked.live] = count
-        self._move(after)
+        after, pairs = np.zeros(len(self.words), np.int64), np.zeros(len(self.words), np.int64)
+        after[asked.live], pairs[asked.live] = count, asked.entry
+        self._move(after, pairs)
 
 
 def messages(part: int, reader: Reader, learnt: np.ndarray, buckets: int) -> pa.Table:
@@ -162,7 +170,7 @@ def count_followers(sent: pa.Table) -> pa.Table:
     chances = all_restored(sent.column("chances"), np.float16)[0]
     names, node = ranked(nodes)
     of = np.repeat(node, sizes)
-    order = sorted_pairs(of, followers)
+    order = sorted_places(of, followers)
     new = (np.diff(of[order], prepend=-1) != 0) | (np.diff(followers[order].astype(np.int64), prepend=-1) != 0)
     entry = np.empty(len(order), np.int64)
     entry[order] = np.cumsum(new) - 1

@@ -186,10 +186,31 @@ def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], place[found]
 
 
+def ranked_by_number(values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones, where small numbers already tell which values are equal."""
+    at = np.full(int(numbers.max(initial=-1)) + 1, -1)
+    at[numbers] = np.arange(len(numbers))
+    used = np.flatnonzero(at >= 0)
+    at[used[np.argsort(values[at[used]])]] = np.arange(len(used))
+    return at[numbers]
+
+
 def sorted_pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """The order of pairs by `major`, then by `minor`, an unsigned 32-bit number. Equal pairs come in any order."""
-    _, rank = ranked(major)
-    return np.argsort(rank.astype(np.uint64) << np.uint64(32) | minor)
+    """The order of pairs by `major`, then by `minor`, an unsigned number of up to 32 bits. Equal pairs come in any order."""
+    return sorted_places(ranked(major)[1], minor)
+
+
+def sorted_places(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Like `sorted_pairs`, where `major` holds places such as `ranked` returns.
+
+    Where both are small, pairs and their positions fit into single numbers, which sort much faster than positions alone.
+    """
+    of_minor, of_position = int(minor.max(initial=0)).bit_length(), len(minor).bit_length()
+    pairs = major.astype(np.uint64) << np.uint64(of_minor) | minor.astype(np.uint64)
+    if int(pairs.max(initial=0)).bit_length() + of_position > 64:
+        return np.argsort(pairs)
+    pairs = np.sort(pairs << np.uint64(of_position) | np.arange(len(pairs), dtype=np.uint64))
+    return (pairs & np.uint64((1 << of_position) - 1)).astype(np.int64)
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pytest
 
 from netkpi.llm import suffix_model, word_contexts
-from netkpi.llm.words import all_restored, ranked, restored, sorted_pairs, squeezed
+from netkpi.llm.words import all_restored, ranked, ranked_by_number, restored, sorted_pairs, squeezed
 
 
 def plain_chances(texts, learnt, seen, chance, depth):
@@ -119,6 +119,25 @@ def test_sorted_pairs_equal_plain_order():
     major, minor = pick.integers(0, 2**64, 40, np.uint64)[pick.integers(0, 40, 500)], pick.integers(0, 2**32, 500, np.uint32)
     order = sorted_pairs(major, minor)
     assert list(zip(major[order], minor[order])) == sorted(zip(major, minor))
+    small = minor % np.uint32(50)
+    order = sorted_pairs(major, small)
+    assert list(zip(major[order], small[order])) == sorted(zip(major, small))
+
+
+def test_numbered_values_rank_like_any_others():
+    pick = np.random.default_rng(5)
+    values, numbers = pick.integers(0, 2**64, 60, np.uint64), pick.integers(0, 60, 500)
+    for some in (numbers, numbers[:1], numbers[:0]):
+        assert np.array_equal(ranked_by_number(values[some], some), ranked(values[some])[1])
+
+
+def test_contexts_are_found_without_hashing_them_again(monkeypatch):
+    words = np.random.default_rng(5).integers(0, 2**64, 30, np.uint64)[np.arange(3000) % 7 * np.arange(3000) % 30]
+    reader = word_contexts.Reader(np.array([0, 3000]), words, np.full(3000, 100), np.full(3000, 0.01))
+    monkeypatch.setattr(word_contexts, "ranked", None)
+    asked = reader.ask()
+    pairs = set(zip(words[:-1].tolist(), words[1:].tolist()))
+    assert (len(asked.nodes), len(asked.followers)) == (len({before for before, _ in pairs}), len(pairs))
 
 
 def test_answers_keep_counts_of_contexts_without_gain():
