@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netkpi.plans.storage import child_names, delete, file_ages, read_text, write_text
+from netkpi.plans.storage import child_names, delete, file_ages, open_files, read_text, write_text
 
 PART = "part"
 # A reader that hasn't finished after a day is taken for dead.
@@ -86,15 +86,17 @@ class PartTable:
         known = self.spark.createDataFrame(pairs, T.StructType([T.StructField("_place", T.StringType()), *schema.fields]))
         return rows.join(known, "_place").select(column, *self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, names: Collection[str], notes: dict | None = None) -> int:
+    def replace(self, rows: DataFrame, names: Collection[str], notes: dict | None = None, in_place: bool = False) -> int:
         """Replace the parts ``names`` by ``rows``, which name their part in column ``part``; returns the new version.
 
-        A part without rows disappears. Every part is written by one task.
+        A part without rows disappears. Every part is written by one task, or, if ``in_place``, by all tasks
+        that hold rows of it, so that no row moves.
         """
         folder = f"data/{uuid.uuid4().hex}"
         if names:
-            rows = rows.select(*self.schema.fieldNames(), PART).repartition(PART)
-            rows.write.partitionBy(PART).parquet(f"{self.store}/{folder}")
+            rows = rows.select(*self.schema.fieldNames(), PART)
+            with open_files(self.spark, 64) if in_place else nullcontext():
+                (rows if in_place else rows.repartition(PART)).write.partitionBy(PART).parquet(f"{self.store}/{folder}")
         found = [name for name in child_names(self.spark, f"{self.store}/{folder}") if name.startswith(f"{PART}=")]
         new = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in found}
         if not new.keys() <= set(names):

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -128,3 +130,15 @@ def delete(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the caller made itself."""
     fs, hadoop_path = _fs_path(spark, path)
     fs.delete(hadoop_path, True)
+
+
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """While the block runs, a task that writes partitions keeps up to ``most`` files open instead of sorting its rows."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

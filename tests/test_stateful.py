@@ -217,6 +217,26 @@ def test_merge_rewrites_only_touched_ranges_and_splits_large_ones(spark, scratch
     assert read_state(spark, store, schemas.COMPLAINTS).count() == len(state)
 
 
+def test_merge_moves_only_rows_of_the_extract_and_skips_repeated_ones(spark, scratch):
+    store = scratch("moves")
+
+    def merge(ids, month):
+        batch = spark.createDataFrame([_ticket(i, datetime(2025, month, 1), "Covered") for i in ids], schemas.COMPLAINTS)
+        return merge_extract(spark, store, batch, "complaint_id", schemas.COMPLAINTS, merges_apart=2)
+
+    def files():
+        rows = read_state(spark, store, schemas.COMPLAINTS).groupBy("_metadata.file_path").agg(F.sort_array(F.collect_list("complaint_id")))
+        return sorted(row[1] for row in rows.collect())
+
+    merge([1, 2, 3, 4], 1)
+    merge([2, 5], 2)
+    assert files() == [[1, 3, 4], [2, 5]]  # rows that the extract leaves alone stay together
+    before = _files(store)
+    assert merge([5, 2], 2) == 2 and _files(store) == before  # a repeated extract writes nothing
+    merge([6], 3)
+    assert files() == [[1, 2, 3, 4, 5, 6]]  # after some merges, a range is gathered again
+
+
 def test_range_of_finds_every_place(spark):
     for starts in ([], [5], [5, 9, 12], list(range(10, 80, 10))):
         rows = spark.range(-1, 90).select("id", range_of("id", starts).alias("place")).collect()
